@@ -31,10 +31,20 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_seconds(e) - F.unix_seconds(s)
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """``end - start`` in microseconds (bigint)."""
+    s = F.col(start) if isinstance(start, str) else start
+    e = F.col(end) if isinstance(end, str) else end
+    return F.unix_micros(e) - F.unix_micros(s)
+
+
 def floor_days(start: Column | str, end: Column | str) -> Column:
-    """floor((end - start) in seconds / 86,400), exact integer arithmetic."""
-    secs = seconds_between(start, end)
-    return ((secs - F.pmod(secs, F.lit(SECONDS_PER_DAY))) / SECONDS_PER_DAY).cast("bigint")
+    """floor((end - start) / 1 day), exact integer arithmetic (negative when end < start)."""
+    us = micros_between(start, end)
+    return ((us - F.pmod(us, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("bigint")
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:

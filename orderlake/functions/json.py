@@ -54,7 +54,7 @@ def _kind(v: Column) -> Column:
 
 
 def _field(obj: Column, name: str) -> Column:
-    return F.variant_get(obj, f"$.{name}")
+    return F.variant_get(obj, f"$.{name}", "variant")
 
 
 def typed_field(obj: Column, name: str, dtype: T.DataType) -> Column:
