@@ -248,3 +248,154 @@ def duplicate_user_emails(users: DataFrame) -> DataFrame:
             .agg(F.count_distinct("user_id").alias("users"),
                  F.min("user_id").alias("min_user_id"), F.max("user_id").alias("max_user_id"))
             .where(F.col("users") >= 2))
+
+
+# DuckDB statements stating what the reports return, over the store tables
+# registered as views.  Timestamps are returned as naive UTC.
+
+_MONTH = "date_trunc('month', {} AT TIME ZONE 'UTC')"
+_DAYS = "CAST(floor((epoch_us({end}) - epoch_us({start})) / 86400000000.0) AS BIGINT)"
+
+USER_LIFETIME_VALUE_SQL = """
+SELECT u.user_id, u.loyalty_status, count(o.order_id) AS orders_cnt,
+       CAST(coalesce(sum(CASE WHEN o.status <> 'Aborted' THEN o.total_amount END), 0)
+            AS DECIMAL(29,2)) AS revenue,
+       min(o.order_date) AT TIME ZONE 'UTC' AS first_order_date,
+       max(o.order_date) AT TIME ZONE 'UTC' AS last_order_date
+FROM shop_users u LEFT JOIN shop_orders o ON o.user_id = u.user_id
+GROUP BY u.user_id, u.loyalty_status
+"""
+
+MONTHLY_REVENUE_ROLLUP_SQL = """
+SELECT CASE GROUPING(order_month, loyalty_status) WHEN 0 THEN 'tier' WHEN 1 THEN 'month'
+            ELSE 'all' END AS level,
+       order_month, loyalty_status, count(*) AS orders_cnt, count(DISTINCT user_id) AS unique_users,
+       CAST(sum(CASE WHEN status <> 'Aborted' THEN total_amount END) AS DECIMAL(29,2)) AS revenue
+FROM (SELECT o.user_id, o.status, o.total_amount, u.loyalty_status,
+             """ + _MONTH.format("o.order_date") + """ AS order_month
+      FROM shop_orders o JOIN shop_users u ON o.user_id = u.user_id) j
+GROUP BY ROLLUP (order_month, loyalty_status)
+"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = """
+SELECT order_month, CAST(rnk AS INTEGER) AS rank, product_id, revenue, quantity FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_month ORDER BY revenue DESC, product_id) AS rnk
+  FROM (SELECT """ + _MONTH.format("o.order_date") + """ AS order_month, d.product_id,
+               CAST(sum(d.total_amount) AS DECIMAL(29,2)) AS revenue,
+               CAST(sum(d.quantity) AS BIGINT) AS quantity
+        FROM order_details d JOIN shop_orders o ON d.order_id = o.order_id
+        WHERE o.status <> 'Aborted' GROUP BY 1, 2) a) r
+WHERE rnk <= 10
+"""
+
+COHORT_RETENTION_SQL = """
+WITH u AS (SELECT user_id, """ + _MONTH.format("registration_date") + """ AS cohort_month
+           FROM shop_users),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM u GROUP BY 1),
+o AS (SELECT user_id, """ + _MONTH.format("order_date") + """ AS m FROM shop_orders),
+act AS (SELECT u.cohort_month,
+               CAST((year(o.m) * 12 + month(o.m)) - (year(u.cohort_month) * 12 + month(u.cohort_month))
+                    AS INTEGER) AS month_offset,
+               count(DISTINCT o.user_id) AS active_users
+        FROM o JOIN u ON o.user_id = u.user_id GROUP BY 1, 2)
+SELECT a.cohort_month, a.month_offset, s.cohort_size, a.active_users
+FROM act a JOIN sizes s ON a.cohort_month = s.cohort_month
+"""
+
+FREQUENT_PRODUCT_PAIRS_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_details),
+s AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1),
+tot AS (SELECT count(DISTINCT order_id) AS bn FROM b),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_together
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+      GROUP BY 1, 2 HAVING count(*) >= 3)
+SELECT p.product_a, p.product_b, p.orders_together,
+       CAST(p.orders_together * tot.bn AS DOUBLE) / (sa.n * sb.n) AS lift
+FROM p JOIN s sa ON sa.product_id = p.product_a JOIN s sb ON sb.product_id = p.product_b
+CROSS JOIN tot
+"""
+
+DELIVERY_TIME_PERCENTILES_SQL = """
+WITH h AS (SELECT order_id, """ + _MONTH.format("order_date") + """ AS order_month,
+                  (epoch_us(delivery_date) - epoch_us(order_date)) / 3.6e9 AS hours
+           FROM shop_orders),
+r AS (SELECT *, row_number() OVER (PARTITION BY order_month ORDER BY hours, order_id) AS pos,
+             count(*) OVER (PARTITION BY order_month) AS n FROM h)
+SELECT order_month, max(n) AS orders,
+       max(CASE WHEN pos = (n + 1) // 2 THEN hours END) AS p50_hours,
+       max(CASE WHEN pos = (9 * n + 9) // 10 THEN hours END) AS p90_hours,
+       max(hours) AS max_hours
+FROM r GROUP BY order_month
+"""
+
+STOCK_COVERAGE_SQL = """
+WITH t AS (SELECT max(order_date) AS mx FROM shop_orders),
+recent AS (SELECT d.product_id, sum(d.quantity) AS q
+           FROM order_details d JOIN shop_orders o ON d.order_id = o.order_id CROSS JOIN t
+           WHERE o.order_date > t.mx - INTERVAL 30 DAY AND o.order_date <= t.mx
+             AND o.status <> 'Aborted'
+           GROUP BY 1)
+SELECT p.product_id, p.stock_quantity, CAST(coalesce(r.q, 0) AS BIGINT) AS ordered_30d,
+       CASE WHEN coalesce(r.q, 0) > 0 THEN CAST(p.stock_quantity AS DOUBLE) * 30 / r.q END
+           AS cover_days
+FROM products p LEFT JOIN recent r ON p.product_id = r.product_id
+"""
+
+FIRST_ORDERS_SQL = """
+SELECT user_id, order_id, order_date AT TIME ZONE 'UTC' AS order_date,
+       """ + _DAYS.format(end="order_date", start="registration_date") + """ AS days_after_registration
+FROM (SELECT o.user_id, o.order_id, o.order_date, u.registration_date,
+             row_number() OVER (PARTITION BY o.user_id ORDER BY o.order_date, o.order_id) AS rn
+      FROM shop_orders o JOIN shop_users u ON o.user_id = u.user_id) x
+WHERE rn = 1
+"""
+
+USER_ORDER_GAPS_SQL = """
+SELECT order_id, user_id, row_number() OVER w AS order_seq,
+       (epoch_us(order_date) - epoch_us(lag(order_date) OVER w)) // 1000000 AS gap_seconds
+FROM shop_orders
+WINDOW w AS (PARTITION BY user_id ORDER BY order_date, order_id)
+"""
+
+RUNNING_MONTHLY_REVENUE_SQL = """
+SELECT order_month, orders_cnt, revenue,
+       CAST(sum(revenue) OVER (ORDER BY order_month ROWS UNBOUNDED PRECEDING) AS DECIMAL(38,2))
+           AS cumulative_revenue
+FROM (SELECT """ + _MONTH.format("order_date") + """ AS order_month, count(*) AS orders_cnt,
+             CAST(coalesce(sum(CASE WHEN status <> 'Aborted' THEN total_amount END), 0)
+                  AS DECIMAL(29,2)) AS revenue
+      FROM shop_orders GROUP BY 1) m
+"""
+
+RFM_SCORES_SQL = """
+WITH t AS (SELECT max(order_date) AS mx FROM shop_orders),
+u AS (SELECT user_id, """ + _DAYS.format(end="any_value(t.mx)", start="max(order_date)") + """
+             AS recency_days,
+             count(*) AS frequency, CAST(sum(total_amount) AS DECIMAL(29,2)) AS monetary
+      FROM shop_orders CROSS JOIN t WHERE status <> 'Aborted' GROUP BY user_id),
+n AS (SELECT count(*) AS n FROM u),
+r AS (SELECT u.*, row_number() OVER (ORDER BY recency_days, user_id) AS rr,
+             row_number() OVER (ORDER BY frequency DESC, user_id) AS fr,
+             row_number() OVER (ORDER BY monetary DESC, user_id) AS mr FROM u)
+SELECT user_id, recency_days, frequency, monetary,
+       CAST(5 - floor(5 * (rr - 1) / n.n) AS INTEGER) AS r_score,
+       CAST(5 - floor(5 * (fr - 1) / n.n) AS INTEGER) AS f_score,
+       CAST(5 - floor(5 * (mr - 1) / n.n) AS INTEGER) AS m_score
+FROM r CROSS JOIN n
+"""
+
+ORDERS_BEFORE_REGISTRATION_SQL = """
+SELECT o.order_id, o.user_id, o.order_date AT TIME ZONE 'UTC' AS order_date,
+       u.registration_date AT TIME ZONE 'UTC' AS registration_date,
+       """ + _DAYS.format(end="u.registration_date", start="o.order_date") + """ AS days_early
+FROM shop_orders o JOIN shop_users u ON o.user_id = u.user_id
+WHERE o.order_date < u.registration_date
+"""
+
+DUPLICATE_USER_EMAILS_SQL = """
+SELECT email_norm, count(DISTINCT user_id) AS users, min(user_id) AS min_user_id,
+       max(user_id) AS max_user_id
+FROM (SELECT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS email_norm, user_id
+      FROM shop_users) x
+GROUP BY email_norm HAVING count(DISTINCT user_id) >= 2
+"""

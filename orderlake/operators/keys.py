@@ -23,3 +23,11 @@ def assign_keys(rows: DataFrame, order: list[str], after: Column | int = 0,
     start = F.coalesce(F.lit(after) if isinstance(after, int) else after, F.lit(0))
     numbered = positions(rows, order, name="_seq")
     return numbered.withColumn(name, (start + F.col("_seq")).cast("bigint")).drop("_seq")
+
+
+# DuckDB statement stating the numbering of every stored order as new.
+ASSIGN_KEYS_SQL = """
+SELECT order_id, order_date AT TIME ZONE 'UTC' AS order_date,
+       row_number() OVER (ORDER BY order_date, order_id) AS new_id
+FROM shop_orders
+"""

@@ -153,3 +153,112 @@ def unpriced_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
 def marts_for_reconciliation(users, products, categories, orders, lines) -> DataFrame:
     return mart_reconciliation(marts.user_sales(orders, users),
                                marts.product_sales(lines, orders, products, categories))
+
+
+# DuckDB statements stating what the checks return, over the store tables
+# registered as views.
+
+def _violations_sql() -> str:
+    specs = {"product_categories": S.CATEGORIES, "products": S.PRODUCTS, "shop_users": S.USERS,
+             "shop_orders": S.ORDERS, "order_details": S.ORDER_DETAILS}
+    domains = {("shop_orders", "status"): S.ORDER_STATUSES,
+               ("shop_users", "loyalty_status"): S.LOYALTY_TIERS}
+    parts = []
+    for table, spec in specs.items():
+        k = spec.key
+        parts.append(f"SELECT '{table}' AS table_name, {k} AS row_key, '{k}' AS column_name, "
+                     f"'duplicate_key' AS reason FROM {table} WHERE {k} IS NOT NULL "
+                     f"GROUP BY {k} HAVING count(*) > 1")
+        for c in spec.columns:
+            if c.name != "parent_category_id":
+                parts.append(f"SELECT '{table}', {k}, '{c.name}', 'null' FROM {table} "
+                             f"WHERE {c.name} IS NULL")
+            if c.max_len:
+                parts.append(f"SELECT '{table}', {k}, '{c.name}', 'too_long' FROM {table} "
+                             f"WHERE length({c.name}) > {c.max_len}")
+            allowed = domains.get((table, c.name))
+            if allowed:
+                words = ", ".join(f"'{w}'" for w in allowed)
+                parts.append(f"SELECT '{table}', {k}, '{c.name}', 'unknown_value' FROM {table} "
+                             f"WHERE {c.name} IS NOT NULL AND {c.name} NOT IN ({words})")
+    return "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n) v"
+
+
+STORE_CONSTRAINT_VIOLATIONS_SQL = _violations_sql()
+
+ORPHAN_REFERENCES_SQL = """
+SELECT 'shop_orders.user_id' AS relation, user_id AS missing_id, count(*) AS referencing_rows
+FROM shop_orders WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM shop_users)
+GROUP BY user_id
+UNION ALL
+SELECT 'order_details.order_id', order_id, count(*) FROM order_details
+WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM shop_orders) GROUP BY order_id
+UNION ALL
+SELECT 'order_details.product_id', product_id, count(*) FROM order_details
+WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products)
+GROUP BY product_id
+UNION ALL
+SELECT 'products.category_id', category_id, count(*) FROM products
+WHERE category_id IS NOT NULL
+  AND category_id NOT IN (SELECT category_id FROM product_categories) GROUP BY category_id
+UNION ALL
+SELECT 'product_categories.parent_category_id', parent_category_id, count(*)
+FROM product_categories
+WHERE parent_category_id IS NOT NULL
+  AND parent_category_id NOT IN (SELECT category_id FROM product_categories)
+GROUP BY parent_category_id
+"""
+
+ORDER_TOTALS_SQL = """
+SELECT o.order_id, CAST(coalesce(sum(d.total_amount), 0) AS DECIMAL(29,2)) AS lines_total,
+       count(d.order_detail_id) AS line_count
+FROM shop_orders o LEFT JOIN order_details d ON d.order_id = o.order_id
+GROUP BY o.order_id
+"""
+
+ORDER_TOTAL_MISMATCHES_SQL = """
+SELECT o.order_id, o.total_amount, t.lines_total, t.line_count,
+       CAST(o.total_amount - t.lines_total AS DECIMAL(30,2)) AS difference
+FROM shop_orders o JOIN (""" + ORDER_TOTALS_SQL + """) t ON o.order_id = t.order_id
+WHERE o.total_amount <> t.lines_total
+"""
+
+PRICE_SNAPSHOT_DRIFT_SQL = """
+SELECT d.product_id, p.price AS current_price, count(*) AS lines,
+       count(CASE WHEN d.price_per_unit <> p.price THEN 1 END) AS drifted_lines,
+       count(CASE WHEN d.total_amount <> d.price_per_unit * d.quantity THEN 1 END) AS bad_total_lines,
+       min(d.price_per_unit) AS min_line_price, max(d.price_per_unit) AS max_line_price
+FROM order_details d JOIN products p ON d.product_id = p.product_id
+GROUP BY d.product_id, p.price
+"""
+
+MAX_KEYS_SQL = """
+SELECT 'product_categories' AS table_name, max(category_id) AS max_key, count(*) AS row_count
+FROM product_categories
+UNION ALL SELECT 'products', max(product_id), count(*) FROM products
+UNION ALL SELECT 'shop_users', max(user_id), count(*) FROM shop_users
+UNION ALL SELECT 'shop_orders', max(order_id), count(*) FROM shop_orders
+UNION ALL SELECT 'order_details', max(order_detail_id), count(*) FROM order_details
+"""
+
+LOOKUP_ORDERED_PRODUCTS_SQL = """
+SELECT product_id, name, description, category_id, price, stock_quantity,
+       creation_date AT TIME ZONE 'UTC' AS creation_date
+FROM products WHERE product_id IN (SELECT product_id FROM order_details)
+"""
+
+PRICE_ORDER_LINES_SQL = """
+SELECT d.order_detail_id, d.order_id, d.product_id, d.quantity, p.price AS price_per_unit,
+       CAST(p.price * d.quantity AS DECIMAL(19,2)) AS total_amount
+FROM order_details d JOIN products p ON d.product_id = p.product_id
+"""
+
+MART_RECONCILIATION_SQL = """
+WITH u AS (SELECT order_month, CAST(sum(total_order_amount) AS DECIMAL(38,2)) AS user_amount
+           FROM (""" + marts.USER_SALES_SQL + """) us GROUP BY 1),
+p AS (SELECT order_month, CAST(sum(total_amount) AS DECIMAL(38,2)) AS line_amount
+      FROM (""" + marts.PRODUCT_SALES_SQL + """) ps GROUP BY 1)
+SELECT coalesce(u.order_month, p.order_month) AS order_month, u.user_amount, p.line_amount,
+       CAST(u.user_amount - p.line_amount AS DECIMAL(38,2)) AS difference
+FROM u FULL OUTER JOIN p ON u.order_month = p.order_month
+"""
