@@ -18,6 +18,8 @@ from orderlake.operators import (analytics, approx, categories, keys, marts, mes
                                  replication)
 from orderlake.plans import backlog, refresh
 from orderlake.sources import store, topics
+from orderlake.streaming import marts as live_marts
+from orderlake.streaming import monitor
 from orderlake.streaming import replicate as replicate_stream
 
 
@@ -402,3 +404,36 @@ def assign_keys(spark: SparkSession, store_dir: str) -> DataFrame:
     _ready(spark)
     o = store.orders(spark, store_dir).select("order_id", "order_date")
     return keys.assign_keys(o, ["order_date", "order_id"], after=0, name="new_id")
+
+
+# ------------------------------------------------------------------ streaming jobs
+
+def _source(store_dir: str) -> topics.TopicSource:
+    return topics.TopicSource(path=store.table_path(store_dir, store.BACKLOG))
+
+
+def stream_user_sales(spark: SparkSession, store_dir: str) -> DataFrame:
+    """user_sales kept current over the orders and users topics (stored users as base)."""
+    _ready(spark)
+    base = {S.USERS.name: store.users(spark, store_dir)}
+    return live_marts.run_live_mart(spark, _source(store_dir), _session.new_work_dir(spark, "live"),
+                                    "user_sales", base)
+
+
+def stream_product_sales(spark: SparkSession, store_dir: str) -> DataFrame:
+    """product_sales kept current over the orders, products and categories topics."""
+    _ready(spark)
+    base = {S.PRODUCTS.name: store.products(spark, store_dir),
+            S.CATEGORIES.name: store.categories(spark, store_dir)}
+    return live_marts.run_live_mart(spark, _source(store_dir), _session.new_work_dir(spark, "live"),
+                                    "product_sales", base)
+
+
+def stream_message_rate(spark: SparkSession, store_dir: str) -> DataFrame:
+    _ready(spark)
+    return monitor.run_message_rate(spark, _source(store_dir), _session.new_work_dir(spark, "rate"))
+
+
+def stream_dedupe_messages(spark: SparkSession, store_dir: str) -> DataFrame:
+    _ready(spark)
+    return monitor.run_dedupe(spark, _source(store_dir), _session.new_work_dir(spark, "dedupe"))

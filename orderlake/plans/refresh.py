@@ -20,6 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlake.operators import marts
 from orderlake.sources import store
@@ -32,6 +33,28 @@ MART_KEYS = {
     "product_sales": ["order_month", "product_category", "product_name"],
 }
 MART_COLUMNS = {"user_sales": marts.USER_SALES_COLUMNS, "product_sales": marts.PRODUCT_SALES_COLUMNS}
+MART_SCHEMAS = {
+    "user_sales": T.StructType([
+        T.StructField("order_month", T.TimestampType()), T.StructField("loyalty_status", T.StringType()),
+        *[T.StructField(c, T.LongType()) for c in (
+            "orders_cnt", "paid_orders", "completed_orders", "pending_orders", "aborted_orders",
+            "unique_users")],
+        T.StructField("total_order_amount", T.DecimalType(29, 2)),
+        T.StructField("avg_order_amount", T.DecimalType(23, 6)),
+        T.StructField("total_revenue", T.DecimalType(29, 2)),
+        T.StructField("avg_delivery_period", T.DoubleType()),
+        T.StructField(MONTH_KEY, T.StringType())]),
+    "product_sales": T.StructType([
+        T.StructField("order_month", T.TimestampType()),
+        T.StructField("product_category", T.StringType()),
+        T.StructField("product_name", T.StringType()),
+        *[T.StructField(c, T.LongType()) for c in (
+            "order_cnt", "ordered_quantity", "aborted_quantity", "paid_quantity",
+            "pending_quantity", "completed_quantity")],
+        T.StructField("total_amount", T.DecimalType(29, 2)),
+        T.StructField("total_revenue", T.DecimalType(29, 2)),
+        T.StructField(MONTH_KEY, T.StringType())]),
+}
 
 
 def _with_month_key(df: DataFrame) -> DataFrame:
@@ -55,7 +78,7 @@ def overwrite_months(result: DataFrame, folder: str) -> None:
 
 def read_mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The stored mart in key order, with its own columns only."""
-    df = store.read_current(spark, folder)
+    df = spark.read.schema(MART_SCHEMAS[name]).parquet(store.current_version(folder))
     return df.select(*MART_COLUMNS[name]).orderBy(*MART_KEYS[name])
 
 
@@ -72,7 +95,7 @@ def refresh(spark: SparkSession, build: Callable[[], DataFrame], folder: str, na
     """Rebuild one mart from full history, replace it, preview it; returns its row count."""
     replace_mart(build(), folder, name)
     preview(spark, folder, name, preview_rows)
-    return store.read_current(spark, folder).count()
+    return read_mart(spark, folder, name).count()
 
 
 def with_retries(fn: Callable[[], int], retries: int = 2, delay_seconds: float = 0.0) -> int:

@@ -1,0 +1,96 @@
+"""Marts kept current while topics are consumed.
+
+One streaming query reads the topics a mart depends on.  Each micro-batch is
+first replicated into the warehouse (entity topics before orders, with the
+idempotent rules of ``streaming.replicate``), then every mart month the batch
+can change is recomputed whole from the replicated tables and only those month
+partitions of the stored mart are overwritten.
+
+Because touched months are recomputed rather than incremented, exact distinct
+counts hold across micro-batches, late orders update their own month (no
+watermark drops anything), a line whose order, product or category arrives in a
+later batch is counted once that batch lands, and replaying a batch after a
+restart changes nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from orderlake import schemas as S
+from orderlake.operators import marts
+from orderlake.operators import replication as R
+from orderlake.plans import backlog, refresh
+from orderlake.sources import store
+from orderlake.sources.topics import TopicSource, read_stream
+from orderlake.streaming.replicate import Warehouse, apply_batch, await_all
+
+MART_TOPICS = {
+    "user_sales": ["users", "orders"],
+    "product_sales": ["product_categories", "products", "orders"],
+}
+
+
+def _merged_view(wh: Warehouse, added: dict[str, DataFrame]) -> backlog.MergedStore:
+    spark = wh.spark
+
+    def m(spec):
+        new = added.get(spec.name)
+        if new is None:
+            new = spark.createDataFrame([], spec.schema)
+        return R.Merged(wh.table(spec), new, None)
+
+    return backlog.MergedStore(m(S.USERS), m(S.PRODUCTS), m(S.CATEGORIES), m(S.ORDERS),
+                               m(S.ORDER_DETAILS))
+
+
+def _empty_mart(spark: SparkSession, name: str) -> DataFrame:
+    if name == "user_sales":
+        o = spark.createDataFrame([], S.ORDERS.schema)
+        u = spark.createDataFrame([], S.USERS.schema)
+        return marts.user_sales(o, u)
+    return marts.product_sales(spark.createDataFrame([], S.ORDER_DETAILS.schema),
+                               spark.createDataFrame([], S.ORDERS.schema),
+                               spark.createDataFrame([], S.PRODUCTS.schema),
+                               spark.createDataFrame([], S.CATEGORIES.schema))
+
+
+def live_mart(spark: SparkSession, source: TopicSource, root: str, name: str,
+              base: dict[str, DataFrame] | None = None, available_now: bool = True,
+              processing_time: str | None = None):
+    """Start the live mart query; returns (query, mart folder)."""
+    wh = Warehouse(spark, f"{root}/tables", base or {}).ensure()
+    folder = f"{root}/marts/{name}"
+    if store.current_version(folder) is None:
+        refresh.replace_mart(_empty_mart(spark, name), folder, name)
+
+    def process(batch: DataFrame, epoch_id: int) -> None:
+        bwh = Warehouse(batch.sparkSession, wh.root, wh.base)
+        added: dict[str, DataFrame] = {}
+        for topic in MART_TOPICS[name]:
+            added.update(apply_batch(batch, bwh, topic))
+        view = _merged_view(bwh, added)
+        if name == "user_sales":
+            result = backlog.user_sales_for_months(view, backlog.user_sales_touched_months(view))
+        else:
+            result = backlog.product_sales_for_months(view,
+                                                      backlog.product_sales_touched_months(view))
+        refresh.overwrite_months(result, folder)
+
+    writer = (read_stream(spark, source, MART_TOPICS[name]).writeStream
+              .queryName(f"live_{name}_{root.rsplit('/', 1)[-1]}")
+              .option("checkpointLocation", f"{root}/_checkpoints/live_{name}")
+              .foreachBatch(process))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start(), folder
+
+
+def run_live_mart(spark: SparkSession, source: TopicSource, root: str, name: str,
+                  base: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Consume everything available now and return the stored mart."""
+    query, folder = live_mart(spark, source, root, name, base)
+    await_all([query])
+    return refresh.read_mart(spark, folder, name)

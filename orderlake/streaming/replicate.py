@@ -102,7 +102,9 @@ def apply_batch(batch: DataFrame, wh: Warehouse, topic: str) -> dict[str, DataFr
             else:
                 c = R.classify_entities(parsed, spec)
             merged = R.merge_into(wh.table(spec), c.accepted, spec)
-            new_rows = merged.added.persist(StorageLevel.MEMORY_AND_DISK)
+            # Materialized in the shared checkpoint folder before the append: the
+            # rows are defined against the table they are about to be added to.
+            new_rows = merged.added.checkpoint(eager=True)
             new_rows.write.mode("append").parquet(wh.path(spec.name))
             added[spec.name] = new_rows
             quarantined += [c.quarantine, merged.quarantine]
@@ -118,8 +120,6 @@ def _batch_writer(wh_root: str, base: dict[str, DataFrame], topic: str, after=No
         added = apply_batch(batch, wh, topic)
         if after is not None:
             after(batch.sparkSession, wh, topic, added, epoch_id)
-        for df in added.values():
-            df.unpersist()
     return process
 
 
