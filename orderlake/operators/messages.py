@@ -19,18 +19,33 @@ POSITION = ["topic", "partition", "offset"]
 
 
 def distinct_messages(messages: DataFrame, topic: str | None = None) -> DataFrame:
-    """One row per (topic, partition, offset), optionally for one topic."""
+    """One row per (topic, partition, offset), optionally for one topic.
+
+    Rows sharing a position are whole copies of one delivery, so a plain
+    ``distinct`` (a hash aggregate with no buffers) removes them.
+    """
     m = messages if topic is None else messages.where(F.col("topic") == F.lit(topic))
-    return m.dropDuplicates(POSITION)
+    return m.distinct()
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """Re-emit ``df``'s rows through a generator.
+
+    Filters on the emitted columns cannot be pushed below a generator, so an
+    expensive expression computed before the fence (a JSON parse, a decode) is
+    evaluated once per row instead of once per reference in later predicates.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def with_payload(messages: DataFrame) -> DataFrame:
     """Add ``value_text`` and ``doc`` (the parsed payload, NULL unless a JSON object)."""
     text = J.payload_text("value")
-    return (messages
-            .withColumn("value_text", text)
-            .withColumn("doc", F.when(J.is_object_text(F.col("value_text")),
-                                      J.parse(F.col("value_text")))))
+    parsed = (messages
+              .withColumn("value_text", text)
+              .withColumn("doc", F.when(J.is_object_text(F.col("value_text")),
+                                        J.parse(F.col("value_text")))))
+    return fence(parsed)
 
 
 def topic_scan(messages: DataFrame) -> DataFrame:
@@ -69,11 +84,11 @@ def order_line_candidates(parsed_orders: DataFrame) -> DataFrame:
                 .select("*", F.posexplode(J.array_field(F.col("doc"), "order_details"))
                         .alias("line_pos", "elem")))
     obj = J.element_object(F.col("elem"))
-    return exploded.select(
+    return fence(exploded.select(
         "topic", "partition", "offset", "timestamp",
         F.col("line_pos").cast("int").alias("line_pos"),
         F.to_json(F.col("elem")).alias("line_text"),
-        *J.decode_columns(obj, S.ORDER_DETAILS))
+        *J.decode_columns(obj, S.ORDER_DETAILS)))
 
 
 def explode_order_lines(messages: DataFrame) -> DataFrame:

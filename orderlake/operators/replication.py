@@ -114,9 +114,9 @@ def classify_entities(parsed: DataFrame, spec: S.TableSpec, target: str | None =
     ``parsed`` holds distinct messages of the topic with ``with_payload`` columns.
     """
     target = target or spec.name
-    decoded = parsed.select("topic", "partition", "offset", "timestamp", "value_text",
-                            F.col("doc").isNotNull().alias("parsed"),
-                            *J.decode_columns(F.col("doc"), spec))
+    decoded = M.fence(parsed.select("topic", "partition", "offset", "timestamp", "value_text",
+                                    F.col("doc").isNotNull().alias("parsed"),
+                                    *J.decode_columns(F.col("doc"), spec)))
     unparseable = _quarantine(decoded.where(~F.col("parsed")), target, UNPARSEABLE, None,
                               "value_text")
     ok = is_valid(spec)

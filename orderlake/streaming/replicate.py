@@ -27,6 +27,7 @@ from functools import reduce
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake import schemas as S
@@ -63,10 +64,16 @@ class Warehouse:
         """Create every target table (and the quarantine) if absent."""
         for spec in S.STORE_TABLES:
             self.spark.createDataFrame([], spec.schema).write.mode("ignore").parquet(self.path(spec.name))
-        self.spark.createDataFrame([], R.QUARANTINE_SCHEMA).write.mode("ignore") \
-            .parquet(self.path(QUARANTINE))
+        for topic in TOPIC_TARGETS:
+            self.spark.createDataFrame([], R.QUARANTINE_SCHEMA).write.mode("ignore") \
+                .parquet(self.quarantine_path(topic))
         return self
 
+    def quarantine_path(self, topic: str) -> str:
+        """Each topic's query writes its own quarantine folder: concurrent queries
+        never commit into the same output directory."""
+        return self.path(f"{QUARANTINE}/source={topic}")
+
     def delta(self, spec: S.TableSpec) -> DataFrame:
         """Rows replication has appended so far."""
         return self.spark.read.schema(spec.schema).parquet(self.path(spec.name))
@@ -77,17 +84,21 @@ class Warehouse:
         b = self.base.get(spec.name)
         return d if b is None else b.select(*spec.names).unionByName(d)
 
-    def quarantine(self) -> DataFrame:
-        return self.spark.read.schema(R.QUARANTINE_SCHEMA).parquet(self.path(QUARANTINE))
+    def quarantine(self, topic: str | None = None) -> DataFrame:
+        """Quarantined rows, of one topic's query or of all."""
+        if topic:
+            return self.spark.read.schema(R.QUARANTINE_SCHEMA).parquet(self.quarantine_path(topic))
+        schema = T.StructType([*R.QUARANTINE_SCHEMA.fields, T.StructField("source", T.StringType())])
+        return self.spark.read.schema(schema).parquet(self.path(QUARANTINE)).drop("source")
 
 
-def _append_quarantine(wh: Warehouse, rows: DataFrame) -> None:
-    have = wh.quarantine().select(*QUARANTINE_KEY)
+def _append_quarantine(wh: Warehouse, topic: str, rows: DataFrame) -> None:
+    have = wh.quarantine(topic).select(*QUARANTINE_KEY)
     cond = reduce(lambda a, b: a & b,
                   [F.col(f"n.{c}").eqNullSafe(F.col(f"h.{c}")) for c in QUARANTINE_KEY])
     fresh = (rows.dropDuplicates(QUARANTINE_KEY).alias("n")
              .join(have.alias("h"), cond, "left_anti"))
-    fresh.select(*R.QUARANTINE_COLUMNS).write.mode("append").parquet(wh.path(QUARANTINE))
+    fresh.select(*R.QUARANTINE_COLUMNS).write.mode("append").parquet(wh.quarantine_path(topic))
 
 
 def apply_batch(batch: DataFrame, wh: Warehouse, topic: str) -> dict[str, DataFrame]:
@@ -108,7 +119,7 @@ def apply_batch(batch: DataFrame, wh: Warehouse, topic: str) -> dict[str, DataFr
             new_rows.write.mode("append").parquet(wh.path(spec.name))
             added[spec.name] = new_rows
             quarantined += [c.quarantine, merged.quarantine]
-        _append_quarantine(wh, reduce(DataFrame.unionByName, quarantined))
+        _append_quarantine(wh, topic, reduce(DataFrame.unionByName, quarantined))
     finally:
         parsed.unpersist()
     return added

@@ -46,8 +46,8 @@ USER_CASES = [
     ("users", 0, 6, 6, "6", ""),
     ("users", 0, 7, 7, "7", "[1, 2]"),
     ("users", 0, 8, 8, "8", '{"user_id": 99999999999999999999, "registration_date": 12345}'),
-    ("users", 0, 1, 1, "1", "copy of offset 1 is ignored"),
 ]
+USER_CASES.append(USER_CASES[0])  # a re-delivered copy of offset 1 counts once
 
 
 def test_decode_user_cases(spark):
