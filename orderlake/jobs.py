@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from orderlake import schemas as S
 from orderlake import session as _session
-from orderlake.operators import (analytics, approx, categories, keys, marts, messages, quality,
-                                 replication)
+from orderlake.operators import (analytics, approx, categories, keys, marts, messages, models,
+                                 quality, replication)
 from orderlake.plans import backlog, refresh
 from orderlake.sources import store, topics
 from orderlake.streaming import marts as live_marts
@@ -437,3 +437,20 @@ def stream_message_rate(spark: SparkSession, store_dir: str) -> DataFrame:
 def stream_dedupe_messages(spark: SparkSession, store_dir: str) -> DataFrame:
     _ready(spark)
     return monitor.run_dedupe(spark, _source(store_dir), _session.new_work_dir(spark, "dedupe"))
+
+
+# ------------------------------------------------------------------ models
+
+def order_abort_risk(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Abort probability of each order arriving in the backlog, learned from the store."""
+    u, _, _, o, d = _tables(spark, store_dir)
+    classified = backlog.classify_backlog(store.backlog(spark, store_dir))
+    new_orders = classified[S.ORDERS.name].accepted.select(*S.ORDERS.names)
+    new_lines = classified[S.ORDER_DETAILS.name].accepted.select(*S.ORDER_DETAILS.names)
+    users = backlog.merge_backlog(spark, store_dir, classified).users.table
+    return models.order_abort_risk(o, users, d, new_orders, new_lines)
+
+
+def product_demand_forecast(spark: SparkSession, store_dir: str) -> DataFrame:
+    _, p, _, o, d = _tables(spark, store_dir)
+    return models.product_demand_forecast(d, o, p)
