@@ -100,22 +100,33 @@ def cohort_retention(users: DataFrame, orders: DataFrame) -> DataFrame:
             .select("cohort_month", "month_offset", "cohort_size", "active_users"))
 
 
-def frequent_product_pairs(lines: DataFrame, min_orders: int = 3) -> DataFrame:
+def frequent_product_pairs(lines: DataFrame, min_orders: int = 3, chunk: int = 1000) -> DataFrame:
     """Product pairs bought together in at least ``min_orders`` baskets, with lift.
 
     Baskets are distinct (order, product) pairs.  A product in fewer than
     ``min_orders`` baskets cannot be in a frequent pair, so such products are
-    pruned before baskets are self-joined on the order (a-priori pruning).
-    Adaptive execution splits the join of an oversized basket across tasks.
+    pruned first (a-priori pruning).  Co-occurrences are then counted by joining
+    baskets with themselves on the order -- but an order with more than
+    ``chunk`` remaining products is cut into hash chunks of about that size and
+    each pair of chunks is joined under its own key, so no task ever holds more
+    than two chunks of one basket, however large the basket.
     """
     baskets = lines.select("order_id", "product_id").distinct()
     support = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders_n"))
     total = baskets.select(F.count_distinct("order_id")).scalar()
     frequent = support.where(F.col("orders_n") >= min_orders).select("product_id")
     pruned = baskets.join(frequent, "product_id", "left_semi")
-    a = pruned.select("order_id", F.col("product_id").alias("product_a"))
-    b = pruned.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = (a.join(b, "order_id", "inner").where(F.col("product_a") < F.col("product_b"))
+    sizes = pruned.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
+    items = (pruned.join(sizes, "order_id")
+             .withColumn("m", F.greatest(F.ceil(F.col("n") / F.lit(chunk)), F.lit(1)).cast("int"))
+             .withColumn("c", F.pmod(F.xxhash64("product_id"), F.col("m")).cast("int")))
+    left = items.select("order_id", F.col("product_id").alias("x"), F.col("c").alias("lo"),
+                        F.explode(F.sequence(F.col("c"), F.col("m") - 1)).alias("hi"))
+    right = items.select("order_id", F.col("product_id").alias("y"), F.col("c").alias("hi"),
+                         F.explode(F.sequence(F.lit(0), F.col("c"))).alias("lo"))
+    joined = (left.join(right, ["order_id", "lo", "hi"], "inner")
+              .where((F.col("lo") < F.col("hi")) | (F.col("x") < F.col("y"))))
+    pairs = (joined.select(F.least("x", "y").alias("product_a"), F.greatest("x", "y").alias("product_b"))
              .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
              .where(F.col("orders_together") >= min_orders))
     sa = support.select(F.col("product_id").alias("product_a"), F.col("orders_n").alias("na"))

@@ -17,6 +17,10 @@ def store_constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     ``tables`` maps ``product_categories, products, shop_users, shop_orders,
     order_details`` to their DataFrames.  Reasons: duplicate_key, null,
     too_long (characters), unknown_value (order status, loyalty tier).
+
+    Each table is scanned once for its row checks (every failing check becomes
+    one element of an array that is then exploded) and once more for the
+    duplicate-key aggregate.
     """
     specs = {"product_categories": S.CATEGORIES, "products": S.PRODUCTS, "shop_users": S.USERS,
              "shop_orders": S.ORDERS, "order_details": S.ORDER_DETAILS}
@@ -26,23 +30,29 @@ def store_constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     for table_name, spec in specs.items():
         df = tables[table_name]
         key = spec.key
-
-        def violation(cond, column, reason, source=df, k=key, t=table_name):
-            return source.where(cond).select(
-                F.lit(t).alias("table_name"), F.col(k).cast("bigint").alias("row_key"),
-                F.lit(column).alias("column_name"), F.lit(reason).alias("reason"))
-
-        dup = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-        parts.append(violation(F.col(key).isNotNull(), key, "duplicate_key", source=dup))
+        checks = []
         for c in spec.columns:
             if c.name != "parent_category_id":
-                parts.append(violation(F.col(c.name).isNull(), c.name, "null"))
+                checks.append((F.col(c.name).isNull(), c.name, "null"))
             if c.max_len:
-                parts.append(violation(F.char_length(c.name) > c.max_len, c.name, "too_long"))
+                checks.append((F.char_length(c.name) > c.max_len, c.name, "too_long"))
             allowed = domains.get((table_name, c.name))
             if allowed:
-                parts.append(violation(F.col(c.name).isNotNull() & ~F.col(c.name).isin(*allowed),
-                                       c.name, "unknown_value"))
+                checks.append((F.col(c.name).isNotNull() & ~F.col(c.name).isin(*allowed),
+                               c.name, "unknown_value"))
+        found = F.filter(F.array(*[F.when(cond, F.struct(F.lit(col).alias("column_name"),
+                                                          F.lit(reason).alias("reason")))
+                                   for cond, col, reason in checks]),
+                         lambda x: x.isNotNull())
+        row_checks = (df.select(F.col(key).cast("bigint").alias("row_key"),
+                                F.explode(found).alias("v"))
+                      .select(F.lit(table_name).alias("table_name"), "row_key",
+                              "v.column_name", "v.reason"))
+        dup = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+               .where(F.col("_n") > 1)
+               .select(F.lit(table_name).alias("table_name"), F.col(key).cast("bigint").alias("row_key"),
+                       F.lit(key).alias("column_name"), F.lit("duplicate_key").alias("reason")))
+        parts += [row_checks, dup]
     return reduce(DataFrame.unionByName, parts).distinct()
 
 

@@ -95,17 +95,20 @@ def pick_first(valid: DataFrame, spec: S.TableSpec, order: list[str], target: st
     """
     key = spec.key
     ordering = F.struct(*[F.col(c) for c in order])
-    winners = (valid.withColumn("_src", _source(raw, line_pos))
-               .groupBy(key)
-               .agg(F.min_by(F.struct(*spec.names, *order, "_src"), ordering).alias("w"))
-               .select("w.*"))
-    a, b = valid.alias("a"), winners.alias("b")
-    not_winner = ~reduce(lambda x, y: x & y, [F.col(f"a.{c}") == F.col(f"b.{c}") for c in order])
+    accepted = (valid.withColumn("_src", _source(raw, line_pos))
+                .groupBy(key)
+                .agg(F.min_by(F.struct(*spec.names, "_src"), ordering).alias("w"))
+                .select("w.*"))
+    a, b = valid.alias("a"), accepted.alias("b")
+    same_position = (F.col("a.partition").eqNullSafe(F.col("b._src.partition"))
+                     & F.col("a.offset").eqNullSafe(F.col("b._src.offset")))
+    if line_pos:
+        same_position = same_position & F.col(f"a.{line_pos}").eqNullSafe(F.col("b._src.line_pos"))
     losers = (a.join(b, F.col(f"a.{key}") == F.col(f"b.{key}"), "inner")
-              .where(not_winner & ~same_row(spec.names))
+              .where(~same_position & ~same_row(spec.names))
               .select("a.*"))
     conflicts = _quarantine(losers, target, CONFLICT, key, raw, line_pos)
-    return Classified(winners.select(*spec.names, "_src"), conflicts)
+    return Classified(accepted, conflicts)
 
 
 def classify_entities(parsed: DataFrame, spec: S.TableSpec, target: str | None = None) -> Classified:

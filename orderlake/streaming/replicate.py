@@ -60,11 +60,13 @@ class Warehouse:
     def checkpoint(self, query: str) -> str:
         return self.path(f"_checkpoints/{query}")
 
-    def ensure(self) -> "Warehouse":
-        """Create every target table (and the quarantine) if absent."""
-        for spec in S.STORE_TABLES:
-            self.spark.createDataFrame([], spec.schema).write.mode("ignore").parquet(self.path(spec.name))
-        for topic in TOPIC_TARGETS:
+    def ensure(self, topics: list[str] | None = None) -> "Warehouse":
+        """Create the target tables of ``topics`` (default: all) and their quarantine if absent."""
+        topics = topics or list(TOPIC_TARGETS)
+        for topic in topics:
+            for spec in TOPIC_TARGETS[topic]:
+                self.spark.createDataFrame([], spec.schema).write.mode("ignore") \
+                    .parquet(self.path(spec.name))
             self.spark.createDataFrame([], R.QUARANTINE_SCHEMA).write.mode("ignore") \
                 .parquet(self.quarantine_path(topic))
         return self
@@ -105,6 +107,7 @@ def apply_batch(batch: DataFrame, wh: Warehouse, topic: str) -> dict[str, DataFr
     """Apply one micro-batch of ``topic`` to the warehouse; returns rows added per table."""
     parsed = R.parsed_topic(batch, topic).persist(StorageLevel.MEMORY_AND_DISK)
     added: dict[str, DataFrame] = {}
+    cached = [parsed]
     try:
         quarantined = []
         for spec in TOPIC_TARGETS[topic]:
@@ -112,7 +115,9 @@ def apply_batch(batch: DataFrame, wh: Warehouse, topic: str) -> dict[str, DataFr
                 c = R.classify_lines(parsed)
             else:
                 c = R.classify_entities(parsed, spec)
-            merged = R.merge_into(wh.table(spec), c.accepted, spec)
+            accepted = c.accepted.persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(accepted)
+            merged = R.merge_into(wh.table(spec), accepted, spec)
             # Materialized in the shared checkpoint folder before the append: the
             # rows are defined against the table they are about to be added to.
             new_rows = merged.added.checkpoint(eager=True)
@@ -121,7 +126,8 @@ def apply_batch(batch: DataFrame, wh: Warehouse, topic: str) -> dict[str, DataFr
             quarantined += [c.quarantine, merged.quarantine]
         _append_quarantine(wh, topic, reduce(DataFrame.unionByName, quarantined))
     finally:
-        parsed.unpersist()
+        for df in cached:
+            df.unpersist()
     return added
 
 
@@ -139,7 +145,7 @@ def start(spark: SparkSession, source: TopicSource, wh: Warehouse,
           processing_time: str | None = None, after=None,
           name_prefix: str = "replicate") -> list[StreamingQuery]:
     """Start one streaming query per topic; ``after`` runs after each micro-batch."""
-    wh.ensure()
+    wh.ensure(topics)
     queries = []
     for topic in topics or list(TOPIC_TARGETS):
         stream = read_stream(spark, source, [topic])
