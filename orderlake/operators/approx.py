@@ -3,8 +3,10 @@
 All of them are mergeable sketches evaluated with partial aggregation, so each
 task keeps a bounded buffer whatever a group's size:
 
-* distinct counts use HyperLogLog++ (``approx_count_distinct``) at 1 % relative
-  standard deviation;
+* distinct counts use the DataSketches HLL sketch (``hll_sketch_agg``) with
+  2^14 buckets: small groups stay in its exact list/set modes (no register
+  collisions), large ones have about 0.8 % relative standard error, and the
+  sketches can be stored and unioned across periods;
 * quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``) with a
   rank error of 1/accuracy.
 """
@@ -16,15 +18,19 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import hours_between, month_start
 
-DISTINCT_RSD = 0.01
+HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 
 
+def _approx_distinct(col: str):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, HLL_LG_K)).cast("double")
+
+
 def approx_unique_buyers(orders: DataFrame) -> DataFrame:
     """Orders and approximate distinct buyers per order month."""
     return (orders.groupBy(month_start("order_date").alias("order_month"))
             .agg(F.count(F.lit(1)).alias("orders_cnt"),
-                 F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("approx_buyers")))
+                 _approx_distinct("user_id").alias("approx_buyers")))
 
 
 def approx_distinct_orders_per_product(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -32,7 +38,7 @@ def approx_distinct_orders_per_product(lines: DataFrame, orders: DataFrame) -> D
     o = orders.select("order_id", month_start("order_date").alias("order_month"))
     return (lines.select("order_id", "product_id", "quantity").join(o, "order_id", "inner")
             .groupBy("order_month", "product_id")
-            .agg(F.approx_count_distinct("order_id", DISTINCT_RSD).cast("double").alias("approx_orders"),
+            .agg(_approx_distinct("order_id").alias("approx_orders"),
                  F.sum(F.col("quantity").cast("bigint")).alias("quantity")))
 
 
