@@ -162,17 +162,26 @@ class Merged:
 
 
 def merge_into(stored: DataFrame, accepted: DataFrame, spec: S.TableSpec,
-               target: str | None = None) -> Merged:
+               target: str | None = None, prune: bool = False) -> Merged:
     """Idempotently apply accepted backlog rows to a stored table.
 
     Only stored rows whose keys occur in the backlog are compared (a semi join
     that adaptive execution turns into a broadcast when the backlog's keys are
     small); the table itself is the stored rows plus the new ones, a union with
-    no shuffle of the stored side.
+    no shuffle of the stored side.  With ``prune`` the backlog's key range is
+    computed first (two numbers) and applied to the stored side as a literal
+    range, so a table appended in key order is read only where the keys can match.
     """
     key = spec.key
     target = target or spec.name
     touched = stored.join(accepted.select(key), key, "left_semi")
+    if prune:
+        lo, hi = accepted.agg(F.min(key), F.max(key)).first()
+        if lo is not None:
+            # literal bounds reach the Parquet reader: files and row groups whose key
+            # statistics fall outside the backlog's key range are skipped
+            touched = stored.where(F.col(key).between(lo, hi)).join(
+                accepted.select(key), key, "left_semi")
     a, s = accepted.alias("a"), touched.alias("b")
     j = a.join(s, F.col(f"a.{key}") == F.col(f"b.{key}"), "left")
     added = j.where(F.col(f"b.{key}").isNull()).select(*[F.col(f"a.{c}") for c in spec.names])

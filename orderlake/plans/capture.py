@@ -72,9 +72,12 @@ def capture_orders(requests: DataFrame, request_lines: DataFrame, products: Data
     return Captured(headers, priced.select(*S.ORDER_DETAILS.names), rejected)
 
 
-def store_and_publish(captured: Captured, store_root: str, topic_path: str) -> None:
-    """Append headers and lines to the store tables, then publish nested orders."""
+def store_and_publish(captured: Captured, store_root: str, topic_path: str,
+                      rejected_path: str | None = None) -> None:
+    """Append headers and lines to the store tables, publish nested orders, and
+    write the rejected requests with their unknown products."""
     headers = captured.headers.select(*S.ORDERS.names)
+    captured.rejected.write.mode("append").parquet(rejected_path or f"{store_root}/_rejected_requests")
     headers.write.mode("append").parquet(f"{store_root}/{S.ORDERS.store_name}")
     captured.lines.write.mode("append").parquet(f"{store_root}/{S.ORDER_DETAILS.store_name}")
     write_messages(M.publish_order_documents(headers, captured.lines), topic_path)

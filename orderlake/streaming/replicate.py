@@ -117,7 +117,7 @@ def apply_batch(batch: DataFrame, wh: Warehouse, topic: str) -> dict[str, DataFr
                 c = R.classify_entities(parsed, spec)
             accepted = c.accepted.persist(StorageLevel.MEMORY_AND_DISK)
             cached.append(accepted)
-            merged = R.merge_into(wh.table(spec), accepted, spec)
+            merged = R.merge_into(wh.table(spec), accepted, spec, prune=True)
             # Materialized in the shared checkpoint folder before the append: the
             # rows are defined against the table they are about to be added to.
             new_rows = merged.added.checkpoint(eager=True)
