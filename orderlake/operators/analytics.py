@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import floor_days, hours_between, micros_between, month_start
-from orderlake.operators.marts import ABORTED
+from orderlake.operators.marts import ABORTED, FACT_JOIN
 from orderlake.operators.ranking import nearest_rank, positions
 
 
@@ -56,7 +56,7 @@ def monthly_revenue_rollup(orders: DataFrame, users: DataFrame) -> DataFrame:
     """Orders, buyers and revenue per (month, tier), per month, and overall."""
     j = (orders.select("user_id", "status", "total_amount",
                        month_start("order_date").alias("order_month"))
-         .join(users.select("user_id", "loyalty_status"), "user_id", "inner"))
+         .join(users.select("user_id", "loyalty_status").hint(FACT_JOIN), "user_id", "inner"))
     agg = j.rollup("order_month", "loyalty_status").agg(
         F.grouping_id().alias("_g"),
         F.count(F.lit(1)).alias("orders_cnt"),
@@ -71,7 +71,7 @@ def top_products_by_revenue(lines: DataFrame, orders: DataFrame, k: int = 10) ->
     """The ``k`` products with most non-aborted revenue per month (ties: lower id)."""
     paid = orders.where(_not_aborted()).select("order_id", month_start("order_date").alias("order_month"))
     per_product = (lines.select("order_id", "product_id", "quantity", "total_amount")
-                   .join(paid, "order_id", "inner")
+                   .join(paid.hint(FACT_JOIN), "order_id", "inner")
                    .groupBy("order_month", "product_id")
                    .agg(F.sum("total_amount").alias("revenue"),
                         F.sum(F.col("quantity").cast("bigint")).alias("quantity")))
@@ -90,7 +90,7 @@ def cohort_retention(users: DataFrame, orders: DataFrame) -> DataFrame:
     u = users.select("user_id", month_start("registration_date").alias("cohort_month"))
     sizes = u.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     active = (orders.select("user_id", month_start("order_date").alias("order_month"))
-              .join(u, "user_id", "inner")
+              .join(u.hint(FACT_JOIN), "user_id", "inner")
               .select("user_id", "cohort_month",
                       (_month_index(F.col("order_month")) - _month_index(F.col("cohort_month")))
                       .cast("int").alias("month_offset"))
@@ -124,7 +124,7 @@ def frequent_product_pairs(lines: DataFrame, min_orders: int = 3, chunk: int = 1
                         F.explode(F.sequence(F.col("c"), F.col("m") - 1)).alias("hi"))
     right = items.select("order_id", F.col("product_id").alias("y"), F.col("c").alias("hi"),
                          F.explode(F.sequence(F.lit(0), F.col("c"))).alias("lo"))
-    joined = (left.join(right, ["order_id", "lo", "hi"], "inner")
+    joined = (left.join(right.hint(FACT_JOIN), ["order_id", "lo", "hi"], "inner")
               .where((F.col("lo") < F.col("hi")) | (F.col("x") < F.col("y"))))
     pairs = (joined.select(F.least("x", "y").alias("product_a"), F.greatest("x", "y").alias("product_b"))
              .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
@@ -182,7 +182,8 @@ def first_orders(users: DataFrame, orders: DataFrame) -> DataFrame:
               .agg(F.min_by(F.struct("order_id", "order_date"),
                             F.struct("order_date", "order_id")).alias("f"))
               .select("user_id", "f.order_id", "f.order_date"))
-    return (firsts.join(users.select("user_id", "registration_date"), "user_id", "inner")
+    return (firsts.join(users.select("user_id", "registration_date").hint(FACT_JOIN), "user_id",
+                        "inner")
             .select("user_id", "order_id", "order_date",
                     floor_days("registration_date", "order_date").alias("days_after_registration")))
 
@@ -245,7 +246,7 @@ def rfm_scores(orders: DataFrame) -> DataFrame:
 def orders_before_registration(orders: DataFrame, users: DataFrame) -> DataFrame:
     """Orders dated strictly before their buyer registered, with whole days early."""
     return (orders.select("order_id", "user_id", "order_date")
-            .join(users.select("user_id", "registration_date"), "user_id", "inner")
+            .join(users.select("user_id", "registration_date").hint(FACT_JOIN), "user_id", "inner")
             .where(F.col("order_date") < F.col("registration_date"))
             .select("order_id", "user_id", "order_date", "registration_date",
                     floor_days("order_date", "registration_date").alias("days_early")))

@@ -36,7 +36,7 @@ def approx_unique_buyers(orders: DataFrame) -> DataFrame:
 def approx_distinct_orders_per_product(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Approximate distinct orders and exact quantity per (order month, product)."""
     o = orders.select("order_id", month_start("order_date").alias("order_month"))
-    return (lines.select("order_id", "product_id", "quantity").join(o, "order_id", "inner")
+    return (lines.select("order_id", "product_id", "quantity").join(o.hint("merge"), "order_id", "inner")
             .groupBy("order_month", "product_id")
             .agg(_approx_distinct("order_id").alias("approx_orders"),
                  F.sum(F.col("quantity").cast("bigint")).alias("quantity")))

@@ -29,6 +29,12 @@ from orderlake.functions.dates import calendar_days, month_start
 
 ABORTED = "Aborted"
 
+#: Join strategy for two tables that both grow with the data (lines and orders,
+#: orders and users): a shuffle join, whose skewed keys adaptive execution
+#: splits.  Dimension tables of bounded size are left to adaptive execution,
+#: which broadcasts them once their runtime size is known.
+FACT_JOIN = "merge"
+
 USER_SALES_COLUMNS = [
     "order_month", "loyalty_status", "orders_cnt", "paid_orders", "completed_orders",
     "pending_orders", "aborted_orders", "unique_users", "total_order_amount",
@@ -53,7 +59,7 @@ def orders_with_users(orders: DataFrame, users: DataFrame) -> DataFrame:
     """Orders joined to their buyer (inner), projected to the user_sales inputs."""
     cal = order_calendar(orders.select("order_id", "user_id", "order_date", "delivery_date",
                                        "status", "total_amount"))
-    return (cal.join(users.select("user_id", "loyalty_status"), "user_id", "inner")
+    return (cal.join(users.select("user_id", "loyalty_status").hint(FACT_JOIN), "user_id", "inner")
             .select("order_id", "user_id", "order_month", "delivery_period", "status",
                     "total_amount", "loyalty_status"))
 
@@ -68,7 +74,7 @@ def order_lines_enriched(lines: DataFrame, orders: DataFrame, products: DataFram
     p = products.select("product_id", F.col("name").alias("product_name"), "category_id")
     c = categories.select("category_id", F.col("name").alias("product_category"))
     return (lines.select("order_detail_id", "order_id", "product_id", "quantity", "total_amount")
-            .join(o, "order_id", "inner")
+            .join(o.hint(FACT_JOIN), "order_id", "inner")
             .join(p, "product_id", "inner")
             .join(c, "category_id", "inner")
             .select("order_detail_id", "order_id", "order_month", "status", "product_category",

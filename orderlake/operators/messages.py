@@ -113,7 +113,7 @@ def nest_order_documents(orders: DataFrame, lines: DataFrame) -> DataFrame:
               .agg(F.sort_array(F.collect_list(F.struct(*S.ORDER_DETAILS.names)))
                    .alias("order_details")))
     empty = F.array().cast(T.ArrayType(LINE_STRUCT))
-    return (orders.join(nested, "order_id", "left")
+    return (orders.join(nested.hint("merge"), "order_id", "left")
             .select(*S.ORDERS.names,
                     F.coalesce(F.col("order_details"), empty).alias("order_details")))
 
