@@ -68,7 +68,7 @@ def live_mart(spark: SparkSession, source: TopicSource, root: str, name: str,
         bwh = Warehouse(batch.sparkSession, wh.root, wh.base)
         added: dict[str, DataFrame] = {}
         for topic in MART_TOPICS[name]:
-            added.update(apply_batch(batch, bwh, topic))
+            added.update(apply_batch(batch, bwh, topic, keep_added=True))
         view = _merged_view(bwh, added)
         if name == "user_sales":
             result = backlog.user_sales_for_months(view, backlog.user_sales_touched_months(view))

@@ -103,8 +103,15 @@ def _append_quarantine(wh: Warehouse, topic: str, rows: DataFrame) -> None:
     fresh.select(*R.QUARANTINE_COLUMNS).write.mode("append").parquet(wh.quarantine_path(topic))
 
 
-def apply_batch(batch: DataFrame, wh: Warehouse, topic: str) -> dict[str, DataFrame]:
-    """Apply one micro-batch of ``topic`` to the warehouse; returns rows added per table."""
+def apply_batch(batch: DataFrame, wh: Warehouse, topic: str,
+                keep_added: bool = False) -> dict[str, DataFrame]:
+    """Apply one micro-batch of ``topic`` to the warehouse.
+
+    With ``keep_added`` the rows appended to each table are returned (for
+    callers that refresh what depends on them); they are first materialized in
+    the shared checkpoint folder, because they are defined against the very
+    table they are appended to.
+    """
     parsed = R.parsed_topic(batch, topic).persist(StorageLevel.MEMORY_AND_DISK)
     added: dict[str, DataFrame] = {}
     cached = [parsed]
@@ -118,11 +125,12 @@ def apply_batch(batch: DataFrame, wh: Warehouse, topic: str) -> dict[str, DataFr
             accepted = c.accepted.persist(StorageLevel.MEMORY_AND_DISK)
             cached.append(accepted)
             merged = R.merge_into(wh.table(spec), accepted, spec, prune=True)
-            # Materialized in the shared checkpoint folder before the append: the
-            # rows are defined against the table they are about to be added to.
-            new_rows = merged.added.checkpoint(eager=True)
+            if keep_added:
+                new_rows = merged.added.checkpoint(eager=True)
+                added[spec.name] = new_rows
+            else:
+                new_rows = merged.added
             new_rows.write.mode("append").parquet(wh.path(spec.name))
-            added[spec.name] = new_rows
             quarantined += [c.quarantine, merged.quarantine]
         _append_quarantine(wh, topic, reduce(DataFrame.unionByName, quarantined))
     finally:
@@ -134,7 +142,7 @@ def apply_batch(batch: DataFrame, wh: Warehouse, topic: str) -> dict[str, DataFr
 def _batch_writer(wh_root: str, base: dict[str, DataFrame], topic: str, after=None):
     def process(batch: DataFrame, epoch_id: int) -> None:
         wh = Warehouse(batch.sparkSession, wh_root, base)
-        added = apply_batch(batch, wh, topic)
+        added = apply_batch(batch, wh, topic, keep_added=after is not None)
         if after is not None:
             after(batch.sparkSession, wh, topic, added, epoch_id)
     return process
