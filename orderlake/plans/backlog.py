@@ -104,8 +104,15 @@ def only_months(orders: DataFrame, months: DataFrame) -> DataFrame:
     whatever the data volume, so it is broadcast.
     """
     months = F.broadcast(months.select("order_month").distinct())
-    return orders.join(months, month_start(orders["order_date"]) == months["order_month"],
-                       "left_semi")
+    lo, hi = months.agg(F.min("order_month"), F.max("order_month")).first()
+    if lo is None:
+        return orders.where(F.lit(False))
+    # literal bounds reach the Parquet reader, so a store clustered by order date
+    # is read only around the touched months
+    in_range = (F.col("order_date") >= F.lit(lo)) & \
+        (F.col("order_date") < F.add_months(F.lit(hi), 1).cast("timestamp"))
+    return orders.where(in_range).join(
+        months, month_start(orders["order_date"]) == months["order_month"], "left_semi")
 
 
 def user_sales_for_months(m: MergedStore, months: DataFrame) -> DataFrame:
