@@ -69,7 +69,7 @@ def replace_mart(result: DataFrame, folder: str, name: str) -> str:
 
 def overwrite_months(result: DataFrame, folder: str) -> None:
     """Replace only the month partitions present in ``result`` in the current version."""
-    current = store.current_version(folder)
+    current = store.current_version(folder, result.sparkSession)
     if current is None:
         raise FileNotFoundError(f"no stored mart at {folder}")
     (_with_month_key(result).repartition(MONTH_KEY)
@@ -78,7 +78,7 @@ def overwrite_months(result: DataFrame, folder: str) -> None:
 
 def read_mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The stored mart in key order, with its own columns only."""
-    df = spark.read.schema(MART_SCHEMAS[name]).parquet(store.current_version(folder))
+    df = spark.read.schema(MART_SCHEMAS[name]).parquet(store.current_version(folder, spark))
     return df.select(*MART_COLUMNS[name]).orderBy(*MART_KEYS[name])
 
 

@@ -5,16 +5,19 @@ live under ``shop_users`` and ``shop_orders``; the other tables under their own
 names; the raw topic backlog under ``topic_messages``.
 
 Marts are replaced atomically: each write goes to a new version folder and a
-small pointer file is switched only after the write committed, so readers never
-see a half-written mart and a failed run leaves the previous version readable.
+row naming it is appended to the table's version log only after the write
+committed, so readers never see a half-written mart and a failed run leaves
+the previous version readable.
 """
 
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake import schemas as S
 
@@ -71,40 +74,46 @@ def _local(path: str) -> str:
     return path[5:] if path.startswith("file:") else path
 
 
-def _pointer(folder: str) -> str:
-    return f"{_local(folder)}/_CURRENT"
+def _log(folder: str) -> str:
+    return f"{folder.rstrip('/')}/_versions"
 
 
 def replace_table(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version of the table at ``folder`` and switch to it.
+    """Write ``df`` as a new version of the table at ``folder`` and make it current.
 
-    The pointer is switched with an atomic rename only after Spark committed the
-    new version.  Old versions are left in place for readers still using them.
+    The data goes to a fresh version folder; only after that write committed is
+    one row naming the version appended to the table's version log.  Appends
+    commit atomically on any file system, so readers see either the previous
+    version or the complete new one.  Old versions stay for readers still
+    using them.
     """
-    version = f"v-{uuid.uuid4().hex[:12]}"
+    spark = df.sparkSession
+    version = f"v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     target = f"{folder.rstrip('/')}/{version}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    if _is_local(folder):
-        os.makedirs(_local(folder), exist_ok=True)
-        tmp = _pointer(folder) + f".{version}.tmp"
-        with open(tmp, "w") as fh:
-            fh.write(version)
-        os.replace(tmp, _pointer(folder))
+    (spark.createDataFrame([(version,)], "version string")
+     .coalesce(1).write.mode("append").parquet(_log(folder)))
     return target
 
 
-def current_version(folder: str) -> str | None:
+def current_version(folder: str, spark: SparkSession | None = None) -> str | None:
     """Folder of the table's current version, or None before the first write."""
-    ptr = _pointer(folder)
-    if not os.path.exists(ptr):
+    spark = spark or SparkSession.getActiveSession()
+    if _is_local(folder) and not os.path.isdir(_local(_log(folder))):
         return None
-    with open(ptr) as fh:
-        return f"{folder.rstrip('/')}/{fh.read().strip()}"
+    try:
+        row = spark.read.schema("version string").parquet(_log(folder)) \
+            .agg(F.max("version")).first()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return None
+        raise
+    return f"{folder.rstrip('/')}/{row[0]}" if row and row[0] else None
 
 
 def read_current(spark: SparkSession, folder: str) -> DataFrame | None:
-    path = current_version(folder)
+    path = current_version(folder, spark)
     return spark.read.parquet(path) if path else None

@@ -61,7 +61,7 @@ def live_mart(spark: SparkSession, source: TopicSource, root: str, name: str,
     """Start the live mart query; returns (query, mart folder)."""
     wh = Warehouse(spark, f"{root}/tables", base or {}).ensure()
     folder = f"{root}/marts/{name}"
-    if store.current_version(folder) is None:
+    if store.current_version(folder, spark) is None:
         refresh.replace_mart(_empty_mart(spark, name), folder, name)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
