@@ -27,7 +27,9 @@ BACKLOG = "topic_messages"
 def table_path(root: str, name: str) -> str:
     """Path of a table inside a store folder (``name.parquet`` if it exists)."""
     plain = f"{root.rstrip('/')}/{name}"
-    if _is_local(root) and os.path.exists(_local(plain)):
+    if not _is_local(root):
+        return f"{root.rstrip('/')}/{{{name},{name}.parquet}}"   # either name, by glob
+    if os.path.exists(_local(plain)):
         return plain
     return plain + ".parquet"
 
