@@ -31,10 +31,20 @@ MART_TOPICS = {
 }
 
 
-def _merged_view(wh: Warehouse, added: dict[str, DataFrame]) -> backlog.MergedStore:
+#: Tables each mart reads; the others stay empty in the merged view.
+MART_TABLES = {
+    "user_sales": {S.USERS.name, S.ORDERS.name},
+    "product_sales": {S.CATEGORIES.name, S.PRODUCTS.name, S.ORDERS.name, S.ORDER_DETAILS.name},
+}
+
+
+def _merged_view(wh: Warehouse, added: dict[str, DataFrame], name: str) -> backlog.MergedStore:
     spark = wh.spark
 
     def m(spec):
+        if spec.name not in MART_TABLES[name]:
+            empty = spark.createDataFrame([], spec.schema)
+            return R.Merged(empty, empty, None)
         new = added.get(spec.name)
         if new is None:
             new = spark.createDataFrame([], spec.schema)
@@ -59,7 +69,7 @@ def live_mart(spark: SparkSession, source: TopicSource, root: str, name: str,
               base: dict[str, DataFrame] | None = None, available_now: bool = True,
               processing_time: str | None = None):
     """Start the live mart query; returns (query, mart folder)."""
-    wh = Warehouse(spark, f"{root}/tables", base or {}).ensure()
+    wh = Warehouse(spark, f"{root}/tables", base or {}).ensure(MART_TOPICS[name])
     folder = f"{root}/marts/{name}"
     if store.current_version(folder, spark) is None:
         refresh.replace_mart(_empty_mart(spark, name), folder, name)
@@ -69,7 +79,7 @@ def live_mart(spark: SparkSession, source: TopicSource, root: str, name: str,
         added: dict[str, DataFrame] = {}
         for topic in MART_TOPICS[name]:
             added.update(apply_batch(batch, bwh, topic, keep_added=True))
-        view = _merged_view(bwh, added)
+        view = _merged_view(bwh, added, name)
         if name == "user_sales":
             result = backlog.user_sales_for_months(view, backlog.user_sales_touched_months(view))
         else:
