@@ -341,10 +341,11 @@ FROM r GROUP BY order_month
 """
 
 STOCK_COVERAGE_SQL = """
-WITH t AS (SELECT max(order_date) AS mx FROM shop_orders),
+WITH t AS (SELECT max(order_date) AT TIME ZONE 'UTC' AS mx FROM shop_orders),
 recent AS (SELECT d.product_id, sum(d.quantity) AS q
            FROM order_details d JOIN shop_orders o ON d.order_id = o.order_id CROSS JOIN t
-           WHERE o.order_date > t.mx - INTERVAL 30 DAY AND o.order_date <= t.mx
+           WHERE o.order_date AT TIME ZONE 'UTC' > t.mx - INTERVAL 30 DAY
+             AND o.order_date AT TIME ZONE 'UTC' <= t.mx
              AND o.status <> 'Aborted'
            GROUP BY 1)
 SELECT p.product_id, p.stock_quantity, CAST(coalesce(r.q, 0) AS BIGINT) AS ordered_30d,
