@@ -120,3 +120,38 @@ def test_failed_rebuild_keeps_previous_mart(spark, sf001):
     except Exception:
         pass
     assert _rows(refresh.read_mart(spark, folder, "user_sales")) == before
+
+
+def test_refresh_retries_then_gives_up():
+    from orderlake.plans import refresh
+    calls = []
+
+    def flaky():
+        calls.append(1)
+        if len(calls) < 3:
+            raise RuntimeError("made-up transient failure for the test")
+        return 7
+    assert refresh.with_retries(flaky, retries=2) == 7 and len(calls) == 3
+
+    def broken():
+        raise RuntimeError("made-up permanent failure for the test")
+    try:
+        refresh.with_retries(broken, retries=2)
+    except RuntimeError:
+        pass
+    else:
+        raise AssertionError("expected the last failure to propagate")
+
+
+def test_product_sales_skipped_when_user_sales_fails(spark, sf001, monkeypatch):
+    from orderlake.operators import marts as mart_ops
+    from orderlake.plans import refresh
+    built = []
+    monkeypatch.setattr(mart_ops, "user_sales",
+                        lambda *a: (_ for _ in ()).throw(RuntimeError("made-up failure")))
+    monkeypatch.setattr(mart_ops, "product_sales", lambda *a: built.append(1))
+    try:
+        refresh.refresh_marts(spark, sf001, new_work_dir(spark, "marts"), retries=0)
+    except RuntimeError:
+        pass
+    assert built == []
