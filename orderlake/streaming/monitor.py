@@ -7,12 +7,13 @@ changes nothing:
 * every micro-batch appends the positions it has not seen before to a message
   store (an anti join against the store, restricted to the partitions the batch
   touches);
-* the result rows the batch can change are recomputed from the store and
-  written with dynamic partition overwrite, so each result row exists once.
+* results are derived from the store, so each result row exists once: the
+  message rate recomputes the days a batch touches and overwrites just those
+  day partitions; the copy report aggregates the store when it is read.
 
 ``message_rate`` partitions by day of broker time and recomputes the touched
-days; ``dedupe`` partitions by a hash bucket of (topic, key, value) and
-recomputes the touched buckets.
+days; ``dedupe`` keeps the position-deduplicated store and aggregates copies
+when the report is read.
 """
 
 from __future__ import annotations
@@ -25,9 +26,6 @@ from orderlake.operators.messages import POSITION
 from orderlake.sources.topics import TopicSource, read_stream
 from orderlake.streaming.replicate import await_all
 
-BUCKETS = 64
-
-
 def _append_new(batch: DataFrame, path: str, part: str) -> DataFrame:
     """Append batch rows whose position is not stored yet; returns the new rows."""
     spark = batch.sparkSession
@@ -79,10 +77,6 @@ def message_rate_query(spark: SparkSession, source: TopicSource, root: str,
     return writer.start(), out_path
 
 
-def _group_key() -> F.Column:
-    return F.xxhash64(F.col("topic"), F.col("key"), F.col("value"))
-
-
 def dedupe_messages(messages: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """One row per group of copies (same topic, key bytes and value bytes): the
     earliest copy by (timestamp, partition, offset) and its number of positions.
@@ -100,24 +94,31 @@ def dedupe_messages(messages: DataFrame, extra: list[str] | None = None) -> Data
 
 
 def dedupe_query(spark: SparkSession, source: TopicSource, root: str, available_now: bool = True):
-    store_path, out_path = f"{root}/messages", f"{root}/distinct_messages"
+    """Keep an exactly-once store of delivered messages (one row per position).
+
+    Each micro-batch appends only positions not stored yet; re-deliveries carry
+    the same broker time, so the check reads only the days the batch touches.
+    The per-group report is an aggregation over this store (``dedupe_report``),
+    so a group's earliest copy and its copy count stay exact whenever a later
+    copy arrives, and no micro-batch rewrites earlier results.
+    """
+    store_path = f"{root}/messages"
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        s = batch.sparkSession
-        b = batch.withColumn("bucket", F.pmod(_group_key(), F.lit(BUCKETS)).cast("int"))
-        new = _append_new(b, store_path, "bucket")
-        buckets = F.broadcast(new.select("bucket").distinct())
-        touched = s.read.parquet(store_path).join(buckets, "bucket", "left_semi")
-        out = dedupe_messages(touched, ["bucket"])
-        out.write.mode("overwrite").partitionBy("bucket").parquet(out_path)
-        new.unpersist()
+        b = batch.withColumn("day", F.date_format("timestamp", "yyyy-MM-dd"))
+        _append_new(b, store_path, "day").unpersist()
 
     writer = (read_stream(spark, source).writeStream
               .option("checkpointLocation", f"{root}/_checkpoints/dedupe")
               .foreachBatch(process))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start(), out_path
+    return writer.start(), store_path
+
+
+def dedupe_report(spark: SparkSession, store_path: str) -> DataFrame:
+    """One row per group of copies over the stored messages."""
+    return dedupe_messages(spark.read.parquet(store_path).drop("day"))
 
 
 def run_message_rate(spark: SparkSession, source: TopicSource, root: str) -> DataFrame:
@@ -127,6 +128,6 @@ def run_message_rate(spark: SparkSession, source: TopicSource, root: str) -> Dat
 
 
 def run_dedupe(spark: SparkSession, source: TopicSource, root: str) -> DataFrame:
-    q, out = dedupe_query(spark, source, root)
+    q, store_path = dedupe_query(spark, source, root)
     await_all([q])
-    return spark.read.parquet(out).drop("bucket")
+    return dedupe_report(spark, store_path)
