@@ -188,24 +188,29 @@ def _merged(spark: SparkSession, store_dir: str) -> backlog.MergedStore:
     return backlog.merge_backlog(spark, store_dir)
 
 
+def _applied(spark: SparkSession, store_dir: str, table: str) -> DataFrame:
+    _ready(spark)
+    return backlog.apply_backlog(spark, store_dir, _session.new_work_dir(spark, "merge"), table)
+
+
 def merge_users_backlog(spark: SparkSession, store_dir: str) -> DataFrame:
-    return _merged(spark, store_dir).users.table
+    return _applied(spark, store_dir, S.USERS.name)
 
 
 def merge_products_backlog(spark: SparkSession, store_dir: str) -> DataFrame:
-    return _merged(spark, store_dir).products.table
+    return _applied(spark, store_dir, S.PRODUCTS.name)
 
 
 def merge_categories_backlog(spark: SparkSession, store_dir: str) -> DataFrame:
-    return _merged(spark, store_dir).categories.table
+    return _applied(spark, store_dir, S.CATEGORIES.name)
 
 
 def merge_orders_backlog(spark: SparkSession, store_dir: str) -> DataFrame:
-    return _merged(spark, store_dir).orders.table
+    return _applied(spark, store_dir, S.ORDERS.name)
 
 
 def merge_order_details_backlog(spark: SparkSession, store_dir: str) -> DataFrame:
-    return _merged(spark, store_dir).order_details.table
+    return _applied(spark, store_dir, S.ORDER_DETAILS.name)
 
 
 # ------------------------------------------------------------------ mart refresh

@@ -37,15 +37,6 @@ class MergedStore:
     orders: R.Merged
     order_details: R.Merged
 
-    def quarantine(self, backlog: dict[str, R.Classified]) -> DataFrame:
-        parts = [c.quarantine for c in backlog.values()]
-        parts += [m.quarantine for m in (self.users, self.products, self.categories,
-                                         self.orders, self.order_details)]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
 
 def classify_backlog(messages: DataFrame) -> dict[str, R.Classified]:
     """Accepted rows and quarantine per target table."""
@@ -123,3 +114,45 @@ def product_sales_for_months(m: MergedStore, months: DataFrame) -> DataFrame:
     orders = only_months(m.orders.table, months)
     return marts.product_sales(m.order_details.table, orders, m.products.table,
                                m.categories.table)
+
+
+#: Tables applied together: an order's header and lines come from one message.
+APPLIED_TOGETHER = {
+    S.USERS.name: (S.USERS,), S.PRODUCTS.name: (S.PRODUCTS,), S.CATEGORIES.name: (S.CATEGORIES,),
+    S.ORDERS.name: (S.ORDERS, S.ORDER_DETAILS), S.ORDER_DETAILS.name: (S.ORDERS, S.ORDER_DETAILS),
+}
+
+
+def apply_backlog(spark, store_dir: str, out_root: str, table: str) -> DataFrame:
+    """Merge the backlog into ``table`` (and, for orders, headers and lines together).
+
+    The stored tables are the base; rows with new keys are appended to a delta
+    table under ``out_root`` and rejected or conflicting rows to its quarantine,
+    so running the merge again adds nothing.  Returns the table after the merge.
+    """
+    from orderlake.streaming.replicate import Warehouse
+    read = {S.USERS.name: store.users, S.PRODUCTS.name: store.products,
+            S.CATEGORIES.name: store.categories, S.ORDERS.name: store.orders,
+            S.ORDER_DETAILS.name: store.order_details}
+    specs = APPLIED_TOGETHER[table]
+    wh = Warehouse(spark, out_root, {s.name: read[s.name](spark, store_dir) for s in specs})
+    wh.ensure([s.topic for s in specs][:1])
+    messages = store.backlog(spark, store_dir)
+    quarantined = []
+    if S.ORDERS in specs:
+        parsed = R.parsed_topic(messages, S.ORDERS.topic)
+        classified = [(S.ORDERS, R.classify_entities(parsed, S.ORDERS)),
+                      (S.ORDER_DETAILS, R.classify_lines(parsed))]
+    else:
+        classified = [(specs[0], R.replicate(messages, specs[0]))]
+    for spec, c in classified:
+        accepted = c.accepted.persist()
+        merged = R.merge_into(wh.table(spec), accepted, spec, prune=True)
+        merged.added.write.mode("append").parquet(wh.path(spec.name))
+        quarantined += [c.quarantine, merged.quarantine]
+        accepted.unpersist()
+    q = quarantined[0]
+    for part in quarantined[1:]:
+        q = q.unionByName(part)
+    q.write.mode("append").parquet(wh.quarantine_path("backlog"))
+    return wh.table(S.BY_NAME[table])

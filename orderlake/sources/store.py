@@ -114,8 +114,3 @@ def current_version(folder: str, spark: SparkSession | None = None) -> str | Non
             return None
         raise
     return f"{folder.rstrip('/')}/{row[0]}" if row and row[0] else None
-
-
-def read_current(spark: SparkSession, folder: str) -> DataFrame | None:
-    path = current_version(folder, spark)
-    return spark.read.parquet(path) if path else None

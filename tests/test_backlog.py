@@ -174,3 +174,14 @@ def test_approximate_quantiles_within_rank_bounds(spark, sf01):
             hi = values[min(max(math.ceil((p + 0.01) * n), 1), n) - 1]
             exact = values[min(max(math.ceil(p * n), 1), n) - 1]
             assert lo <= got <= hi or abs(got - exact) <= 0.05 * abs(exact)
+
+
+def test_applying_the_backlog_twice_adds_nothing(spark, odd):
+    from orderlake.plans import backlog
+    from orderlake.session import new_work_dir
+    out = new_work_dir(spark, "merge-twice")
+    first = _rows(backlog.apply_backlog(spark, odd, out, "orders"))
+    lines = _rows(spark.read.parquet(f"{out}/order_details"))
+    second = _rows(backlog.apply_backlog(spark, odd, out, "orders"))
+    assert first == second
+    assert _rows(spark.read.parquet(f"{out}/order_details")) == lines
