@@ -155,3 +155,21 @@ def test_product_sales_skipped_when_user_sales_fails(spark, sf001, monkeypatch):
     except RuntimeError:
         pass
     assert built == []
+
+
+def test_replication_over_several_micro_batches(spark, odd):
+    """The backlog split by broker time into three files, one file per micro-batch,
+    replicates to exactly the tables one batch gives."""
+    folder = new_work_dir(spark, "split-backlog")
+    msgs = store.backlog(spark, odd)
+    ts = F.unix_micros("timestamp")
+    q1, q2 = [float(x) for x in msgs.select(ts.alias("t")).approxQuantile("t", [0.33, 0.66], 0.0)]
+    parts = [msgs.where(ts <= q1), msgs.where((ts > q1) & (ts <= q2)), msgs.where(ts > q2)]
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{folder}/in/part={i}")
+    source = TopicSource(path=f"{folder}/in", max_files_per_trigger=1)
+    wh = RS.replicate(spark, source, f"{folder}/out")
+    single = RS.replicate(spark, TopicSource(path=store.table_path(odd, store.BACKLOG)),
+                          f"{folder}/single")
+    for spec in S.STORE_TABLES:
+        assert _rows(wh.delta(spec)) == _rows(single.delta(spec)), spec.name
