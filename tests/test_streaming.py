@@ -173,3 +173,25 @@ def test_replication_over_several_micro_batches(spark, odd):
                           f"{folder}/single")
     for spec in S.STORE_TABLES:
         assert _rows(wh.delta(spec)) == _rows(single.delta(spec)), spec.name
+
+
+def test_incremental_user_sales_replay_and_batches(spark, odd):
+    """Several micro-batches, then a replayed epoch, give the batch mart exactly."""
+    from orderlake.streaming import incremental
+    folder = new_work_dir(spark, "incremental")
+    msgs = store.backlog(spark, odd)
+    ts = F.unix_micros("timestamp")
+    q1, q2 = [float(x) for x in msgs.select(ts.alias("t")).approxQuantile("t", [0.33, 0.66], 0.0)]
+    for i, part in enumerate([msgs.where(ts <= q1), msgs.where((ts > q1) & (ts <= q2)),
+                              msgs.where(ts > q2)]):
+        part.coalesce(1).write.parquet(f"{folder}/in/part={i}")
+    base = {S.USERS.name: store.users(spark, odd)}
+    job = incremental.IncrementalUserSales(spark, f"{folder}/live", base)
+    RS.await_all([job.start(TopicSource(path=f"{folder}/in", max_files_per_trigger=1))])
+    got = _rows(job.mart())
+    merged = backlog.merge_backlog(spark, odd)
+    want = marts.user_sales(jobs.replicate_orders(spark, odd), merged.users.table)
+    assert got == _rows(want.select(*job.mart().columns))
+    last = spark.read.parquet(f"{folder}/live/state").agg(F.max("epoch")).first()[0]
+    job.apply(msgs.where(ts > q2), last)       # replay of the last epoch
+    assert _rows(job.mart()) == got
