@@ -19,7 +19,6 @@ from orderlake.operators import (analytics, approx, categories, keys, marts, mes
 from orderlake.plans import backlog, refresh
 from orderlake.sources import store, topics
 from orderlake.streaming import incremental
-from orderlake.streaming import marts as live_marts
 from orderlake.streaming import monitor
 from orderlake.streaming import replicate as replicate_stream
 
@@ -422,8 +421,8 @@ def stream_user_sales(spark: SparkSession, store_dir: str) -> DataFrame:
     """user_sales kept current over the orders and users topics (stored users as base)."""
     _ready(spark)
     base = {S.USERS.name: store.users(spark, store_dir)}
-    return incremental.run_incremental_user_sales(spark, _source(store_dir),
-                                                  _session.new_work_dir(spark, "live"), base)
+    return incremental.run_incremental(spark, _source(store_dir), _session.new_work_dir(spark, "live"),
+                                       "user_sales", base)
 
 
 def stream_product_sales(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -431,8 +430,8 @@ def stream_product_sales(spark: SparkSession, store_dir: str) -> DataFrame:
     _ready(spark)
     base = {S.PRODUCTS.name: store.products(spark, store_dir),
             S.CATEGORIES.name: store.categories(spark, store_dir)}
-    return live_marts.run_live_mart(spark, _source(store_dir), _session.new_work_dir(spark, "live"),
-                                    "product_sales", base)
+    return incremental.run_incremental(spark, _source(store_dir), _session.new_work_dir(spark, "live"),
+                                       "product_sales", base)
 
 
 def stream_message_rate(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -1,17 +1,22 @@
-"""The user_sales mart maintained incrementally, exactly and replay-safely.
+"""The sales marts maintained incrementally, exactly and replay-safely.
 
-Every measure of user_sales is additive except the distinct buyer count, so the
-mart is kept as a small state table per (order month, loyalty tier) holding
-counts and sums, plus a membership table of (month, tier, buyer) triples that
-makes the distinct count additive too.  A micro-batch costs in proportion to
-its own rows and the buyers it touches, however many months late orders reach.
+Every measure of both marts is additive except one distinct count (buyers in
+user_sales, orders in product_sales), so a mart is kept as a state table per
+group holding counts and sums, plus a membership table of (group, member)
+pairs that makes the distinct count additive too.  A micro-batch costs in
+proportion to its own rows and the rows they complete, however many months
+late orders reach.
 
-An order contributes once both it and its buyer exist.  For epoch ``e``:
+A row contributes once everything it joins to exists.  For epoch ``e`` with
+the tables before the epoch (``X0``) and the rows the epoch adds (``dX``), the
+new contributions are the delta join, each term with its first new table:
 
-* contributions = new orders joined to all users, plus earlier orders joined to
-  the users that are new in ``e``;
-* new members = the contributions' distinct (month, tier, buyer) not yet in the
-  membership table.
+* user_sales: ``dO x U1`` and ``O0 x dU``;
+* product_sales: ``dL x O1 x P1 x C1``, ``L0 x dO x P1 x C1``,
+  ``L0 x O0 x dP x C1`` and ``L0 x O0 x P0 x dC``;
+
+and the new members are the contributions' distinct (group, member) pairs not
+yet in the membership table.
 
 Replay safety: the new rows, the increments and the new members of an epoch
 are first written to a write-ahead folder for that epoch; a replayed epoch
@@ -33,15 +38,6 @@ from orderlake.plans import refresh
 from orderlake.sources.topics import TopicSource, read_stream
 from orderlake.streaming.replicate import Warehouse, await_all
 
-KEYS = ["order_month", "loyalty_status"]
-COUNTS = ["orders_cnt", "paid_orders", "completed_orders", "pending_orders", "aborted_orders",
-          "unique_users", "total_cnt", "revenue_cnt", "period_sum", "period_cnt"]
-SUMS = ["total_sum", "revenue_sum"]
-STATE_SCHEMA = T.StructType(
-    [T.StructField("order_month", T.TimestampType()), T.StructField("loyalty_status", T.StringType())]
-    + [T.StructField(c, T.LongType()) for c in COUNTS]
-    + [T.StructField(c, T.DecimalType(38, 2)) for c in SUMS])
-
 
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
@@ -53,74 +49,181 @@ def _exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def contributions(orders: DataFrame, users: DataFrame) -> DataFrame:
-    """Per contributing order: its mart keys, buyer and measures."""
-    return marts.orders_with_users(orders, users)
-
-
-def increments(contrib: DataFrame, new_members: DataFrame) -> DataFrame:
-    """Per (month, tier): additive counts and sums of contributions and new buyers."""
-    not_aborted = F.col("status") != F.lit(marts.ABORTED)
-
-    def is_(word):
-        return F.count(F.when(F.col("status") == F.lit(word), 1))
-
-    per = contrib.groupBy(*KEYS).agg(
-        F.count(F.lit(1)).alias("orders_cnt"),
-        is_("Paid").alias("paid_orders"), is_("Completed").alias("completed_orders"),
-        is_("Pending").alias("pending_orders"), is_(marts.ABORTED).alias("aborted_orders"),
-        F.lit(0).cast("bigint").alias("unique_users"),
-        F.count("total_amount").alias("total_cnt"),
-        F.count(F.when(not_aborted, F.col("total_amount"))).alias("revenue_cnt"),
-        F.sum(F.col("delivery_period").cast("bigint")).alias("period_sum"),
-        F.count("delivery_period").alias("period_cnt"),
-        F.sum("total_amount").cast("decimal(38,2)").alias("total_sum"),
-        F.sum(F.when(not_aborted, F.col("total_amount"))).cast("decimal(38,2)").alias("revenue_sum"))
-    members = new_members.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("unique_users"))
-    zeros = [F.lit(0).cast("bigint").alias(c) for c in COUNTS if c != "unique_users"]
-    zero_sums = [F.lit(0).cast("decimal(38,2)").alias(c) for c in SUMS]
-    m = members.select(*KEYS, *zeros, "unique_users", *zero_sums)
-    return per.select(*STATE_SCHEMA.names).unionByName(m.select(*STATE_SCHEMA.names))
-
-
-def add(state: DataFrame, inc: DataFrame) -> DataFrame:
-    """State plus increments (both small: one row per month and tier)."""
-    both = state.unionByName(inc.select(*STATE_SCHEMA.names))
-    return both.groupBy(*KEYS).agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in COUNTS],
-        *[F.sum(c).cast("decimal(38,2)").alias(c) for c in SUMS])
-
-
-def mart_from_state(state: DataFrame) -> DataFrame:
-    """The user_sales columns derived from the additive state."""
-    # the same arithmetic as Spark's decimal average: the sum at its declared
-    # decimal(29,2), divided by the count as decimal(20,0), then rounded to 6 places
-    avg = (F.col("total_sum").cast("decimal(29,2)") / F.col("total_cnt").cast("decimal(20,0)")) \
-        .cast("decimal(23,6)")
-    return state.where(F.col("orders_cnt") > 0).select(
-        *KEYS, "orders_cnt", "paid_orders", "completed_orders", "pending_orders", "aborted_orders",
-        "unique_users",
-        F.when(F.col("total_cnt") > 0, F.col("total_sum")).cast("decimal(29,2)").alias("total_order_amount"),
-        F.when(F.col("total_cnt") > 0, avg).alias("avg_order_amount"),
-        F.when(F.col("revenue_cnt") > 0, F.col("revenue_sum")).cast("decimal(29,2)").alias("total_revenue"),
-        F.when(F.col("period_cnt") > 0, F.col("period_sum").cast("double") / F.col("period_cnt"))
-        .alias("avg_delivery_period"))
-
-
-class IncrementalUserSales:
-    """Tables under ``root``: replicated users and orders (over optional bases),
-    buyer memberships, per-epoch write-ahead folders and state versions."""
-
-    def __init__(self, spark: SparkSession, root: str, base: dict[str, DataFrame] | None = None):
+def _state_schema(keys: list[T.StructField], counts: list[str], sums: list[str]) -> T.StructType:
+    return T.StructType(keys + [T.StructField(c, T.LongType()) for c in counts]
+                        + [T.StructField(c, T.DecimalType(38, 2)) for c in sums])
+
+
+def _zeros(counts: list[str], sums: list[str], skip: str) -> list:
+    return ([F.lit(0).cast("bigint").alias(c) for c in counts if c != skip]
+            + [F.lit(0).cast("decimal(38,2)").alias(c) for c in sums])
+
+
+def _not_aborted():
+    return F.col("status") != F.lit(marts.ABORTED)
+
+
+def _status(word: str):
+    return F.col("status") == F.lit(word)
+
+
+class _Mart:
+    """What differs between the two marts."""
+    name: str
+    topics: list[str]
+    specs: tuple
+    keys: list[str]
+    member: str
+    distinct: str
+    counts: list[str]
+    sums: list[str]
+    schema: T.StructType
+
+    def contributions(self, before: dict, new: dict) -> DataFrame:
+        raise NotImplementedError
+
+    def partial(self, contrib: DataFrame) -> DataFrame:
+        raise NotImplementedError
+
+    def mart(self, state: DataFrame) -> DataFrame:
+        raise NotImplementedError
+
+    def increments(self, contrib: DataFrame, new_members: DataFrame) -> DataFrame:
+        per = self.partial(contrib)
+        members = new_members.groupBy(*self.keys).agg(F.count(F.lit(1)).alias(self.distinct))
+        m = members.select(*self.keys, self.distinct, *_zeros(self.counts, self.sums, self.distinct))
+        return per.select(*self.schema.names).unionByName(m.select(*self.schema.names))
+
+    def add(self, state: DataFrame, inc: DataFrame) -> DataFrame:
+        both = state.unionByName(inc.select(*self.schema.names))
+        return both.groupBy(*self.keys).agg(
+            *[F.sum(c).cast("bigint").alias(c) for c in self.counts],
+            *[F.sum(c).cast("decimal(38,2)").alias(c) for c in self.sums])
+
+
+class _UserSales(_Mart):
+    name = "user_sales"
+    topics = ["users", "orders"]
+    specs = (S.USERS, S.ORDERS)
+    keys = ["order_month", "loyalty_status"]
+    member = "user_id"
+    distinct = "unique_users"
+    counts = ["orders_cnt", "paid_orders", "completed_orders", "pending_orders", "aborted_orders",
+              "unique_users", "total_cnt", "revenue_cnt", "period_sum", "period_cnt"]
+    sums = ["total_sum", "revenue_sum"]
+    schema = _state_schema([T.StructField("order_month", T.TimestampType()),
+                            T.StructField("loyalty_status", T.StringType())], counts, sums)
+
+    def contributions(self, before, new):
+        users1 = before["users"].unionByName(new["users"])
+        return (marts.orders_with_users(new["orders"], users1)
+                .unionByName(marts.orders_with_users(before["orders"], new["users"])))
+
+    def partial(self, contrib):
+        return contrib.groupBy(*self.keys).agg(
+            F.count(F.lit(1)).alias("orders_cnt"),
+            F.count(F.when(_status("Paid"), 1)).alias("paid_orders"),
+            F.count(F.when(_status("Completed"), 1)).alias("completed_orders"),
+            F.count(F.when(_status("Pending"), 1)).alias("pending_orders"),
+            F.count(F.when(_status(marts.ABORTED), 1)).alias("aborted_orders"),
+            F.lit(0).cast("bigint").alias("unique_users"),
+            F.count("total_amount").alias("total_cnt"),
+            F.count(F.when(_not_aborted(), F.col("total_amount"))).alias("revenue_cnt"),
+            F.sum(F.col("delivery_period").cast("bigint")).alias("period_sum"),
+            F.count("delivery_period").alias("period_cnt"),
+            F.sum("total_amount").cast("decimal(38,2)").alias("total_sum"),
+            F.sum(F.when(_not_aborted(), F.col("total_amount"))).cast("decimal(38,2)")
+            .alias("revenue_sum"))
+
+    def mart(self, state):
+        # the same arithmetic as Spark's decimal average: the sum at its declared
+        # decimal(29,2), divided by the count as decimal(20,0), then rounded to 6 places
+        avg = (F.col("total_sum").cast("decimal(29,2)") / F.col("total_cnt").cast("decimal(20,0)")) \
+            .cast("decimal(23,6)")
+        return state.where(F.col("orders_cnt") > 0).select(
+            *self.keys, "orders_cnt", "paid_orders", "completed_orders", "pending_orders",
+            "aborted_orders", "unique_users",
+            F.when(F.col("total_cnt") > 0, F.col("total_sum")).cast("decimal(29,2)")
+            .alias("total_order_amount"),
+            F.when(F.col("total_cnt") > 0, avg).alias("avg_order_amount"),
+            F.when(F.col("revenue_cnt") > 0, F.col("revenue_sum")).cast("decimal(29,2)")
+            .alias("total_revenue"),
+            F.when(F.col("period_cnt") > 0, F.col("period_sum").cast("double") / F.col("period_cnt"))
+            .alias("avg_delivery_period"))
+
+
+STATUS_WORDS = (("aborted", marts.ABORTED), ("paid", "Paid"), ("pending", "Pending"),
+                ("completed", "Completed"))
+
+
+class _ProductSales(_Mart):
+    name = "product_sales"
+    topics = ["product_categories", "products", "orders"]
+    specs = (S.CATEGORIES, S.PRODUCTS, S.ORDERS, S.ORDER_DETAILS)
+    keys = ["order_month", "product_category", "product_name"]
+    member = "order_id"
+    distinct = "order_cnt"
+    counts = (["line_cnt", "order_cnt", "qty_sum", "revenue_cnt"]
+              + [f"{w}_{k}" for w, _ in STATUS_WORDS for k in ("sum", "cnt")])
+    sums = ["total_sum", "revenue_sum"]
+    schema = _state_schema([T.StructField("order_month", T.TimestampType()),
+                            T.StructField("product_category", T.StringType()),
+                            T.StructField("product_name", T.StringType())], counts, sums)
+
+    def contributions(self, before, new):
+        ln, o, p, c = "order_details", "orders", "products", "product_categories"
+        after = {k: before[k].unionByName(new[k]) for k in (o, p, c)}
+        e = marts.order_lines_enriched
+        return (e(new[ln], after[o], after[p], after[c])
+                .unionByName(e(before[ln], new[o], after[p], after[c]))
+                .unionByName(e(before[ln], before[o], new[p], after[c]))
+                .unionByName(e(before[ln], before[o], before[p], new[c])))
+
+    def partial(self, contrib):
+        qty = F.col("quantity").cast("bigint")
+        per_status = []
+        for w, word in STATUS_WORDS:
+            per_status += [F.sum(F.when(_status(word), qty)).alias(f"{w}_sum"),
+                           F.count(F.when(_status(word), 1)).alias(f"{w}_cnt")]
+        return contrib.groupBy(*self.keys).agg(
+            F.count(F.lit(1)).alias("line_cnt"), F.lit(0).cast("bigint").alias("order_cnt"),
+            F.sum(qty).alias("qty_sum"),
+            F.count(F.when(_not_aborted(), F.col("total_amount"))).alias("revenue_cnt"),
+            *per_status,
+            F.sum("total_amount").cast("decimal(38,2)").alias("total_sum"),
+            F.sum(F.when(_not_aborted(), F.col("total_amount"))).cast("decimal(38,2)")
+            .alias("revenue_sum"))
+
+    def mart(self, state):
+        return state.where(F.col("line_cnt") > 0).select(
+            *self.keys, "order_cnt", F.col("qty_sum").alias("ordered_quantity"),
+            *[F.when(F.col(f"{w}_cnt") > 0, F.col(f"{w}_sum")).alias(f"{w}_quantity")
+              for w, _ in STATUS_WORDS],
+            F.col("total_sum").cast("decimal(29,2)").alias("total_amount"),
+            F.when(F.col("revenue_cnt") > 0, F.col("revenue_sum")).cast("decimal(29,2)")
+            .alias("total_revenue"))
+
+
+MARTS = {"user_sales": _UserSales(), "product_sales": _ProductSales()}
+
+
+class IncrementalMart:
+    """Replicated tables (over optional bases), the membership table, per-epoch
+    write-ahead folders and state versions of one mart, under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, name: str,
+                 base: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.m = MARTS[name]
         self.wh = Warehouse(spark, f"{self.root}/tables", base or {})
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def members(self, spark: SparkSession) -> DataFrame:
-        schema = "order_month timestamp, loyalty_status string, user_id bigint"
+        schema = T.StructType([*self.m.schema.fields[:len(self.m.keys)],
+                               T.StructField(self.m.member, T.LongType())])
         if not _exists(spark, self.path("members")):
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(self.path("members"))
@@ -128,14 +231,14 @@ class IncrementalUserSales:
     def state(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """Latest state version (optionally the latest one older than ``before``)."""
         if not _exists(spark, self.path("state")):
-            return spark.createDataFrame([], STATE_SCHEMA)
+            return spark.createDataFrame([], self.m.schema)
         versions = spark.read.parquet(self.path("state"))
         if before is not None:
             versions = versions.where(F.col("epoch") < before)
         last = versions.agg(F.max("epoch")).first()[0]
         if last is None:
-            return spark.createDataFrame([], STATE_SCHEMA)
-        return versions.where(F.col("epoch") == last).select(*STATE_SCHEMA.names)
+            return spark.createDataFrame([], self.m.schema)
+        return versions.where(F.col("epoch") == last).select(*self.m.schema.names)
 
     def _write_ahead(self, batch: DataFrame, epoch: int) -> str:
         """Compute the epoch's new rows, increments and members once, before any
@@ -145,25 +248,28 @@ class IncrementalUserSales:
         if _exists(spark, f"{wal}/done"):
             return wal
         wh = Warehouse(spark, self.wh.root, self.wh.base)
-        users_acc = R.classify_entities(R.parsed_topic(batch, S.USERS.topic), S.USERS).accepted
-        orders_acc = R.classify_entities(R.parsed_topic(batch, S.ORDERS.topic), S.ORDERS).accepted
-        users_before, orders_before = wh.table(S.USERS), wh.table(S.ORDERS)
-        new_users = R.merge_into(users_before, users_acc, S.USERS, prune=True).added
-        new_orders = R.merge_into(orders_before, orders_acc, S.ORDERS, prune=True).added
-        new_users.write.mode("overwrite").parquet(f"{wal}/users")
-        new_orders.write.mode("overwrite").parquet(f"{wal}/orders")
-        new_users = spark.read.parquet(f"{wal}/users")
-        new_orders = spark.read.parquet(f"{wal}/orders")
-        contrib = (contributions(new_orders, users_before.unionByName(new_users))
-                   .unionByName(contributions(orders_before, new_users)))
-        contrib.write.mode("overwrite").parquet(f"{wal}/contrib")
+        parsed = {}
+        before, new = {}, {}
+        for spec in self.m.specs:
+            topic = spec.topic
+            if topic not in parsed:
+                parsed[topic] = R.parsed_topic(batch, topic)
+            if spec is S.ORDER_DETAILS:
+                accepted = R.classify_lines(parsed[topic]).accepted
+            else:
+                accepted = R.classify_entities(parsed[topic], spec).accepted
+            before[spec.name] = wh.table(spec)
+            added = R.merge_into(before[spec.name], accepted, spec, prune=True).added
+            added.write.mode("overwrite").parquet(f"{wal}/{spec.name}")
+            new[spec.name] = spark.read.schema(spec.schema).parquet(f"{wal}/{spec.name}")
+        self.m.contributions(before, new).write.mode("overwrite").parquet(f"{wal}/contrib")
         contrib = spark.read.parquet(f"{wal}/contrib")
-        triples = contrib.select(*KEYS, "user_id").distinct()
-        have = self.members(spark).join(F.broadcast(triples.select(*KEYS).distinct()), KEYS,
+        pairs = contrib.select(*self.m.keys, self.m.member).distinct()
+        have = self.members(spark).join(pairs.select(*self.m.keys).distinct(), self.m.keys,
                                         "left_semi")
-        new_members = triples.join(have, [*KEYS, "user_id"], "left_anti")
-        new_members.write.mode("overwrite").parquet(f"{wal}/members")
-        increments(contrib, spark.read.parquet(f"{wal}/members")) \
+        pairs.join(have, [*self.m.keys, self.m.member], "left_anti") \
+            .write.mode("overwrite").parquet(f"{wal}/members")
+        self.m.increments(contrib, spark.read.parquet(f"{wal}/members")) \
             .write.mode("overwrite").parquet(f"{wal}/increments")
         spark.createDataFrame([(epoch,)], "epoch long").write.mode("overwrite").parquet(f"{wal}/done")
         return wal
@@ -178,24 +284,24 @@ class IncrementalUserSales:
     def apply(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         wal = self._write_ahead(batch, epoch)
-        self._append_missing(spark.read.parquet(f"{wal}/users"), self.wh.path(S.USERS.name),
-                             [S.USERS.key])
-        self._append_missing(spark.read.parquet(f"{wal}/orders"), self.wh.path(S.ORDERS.name),
-                             [S.ORDERS.key])
+        for spec in self.m.specs:
+            self._append_missing(spark.read.schema(spec.schema).parquet(f"{wal}/{spec.name}"),
+                                 self.wh.path(spec.name), [spec.key])
         self._append_missing(spark.read.parquet(f"{wal}/members"), self.path("members"),
-                             [*KEYS, "user_id"])
+                             [*self.m.keys, self.m.member])
         target = self.path(f"state/epoch={epoch}")
         if not _exists(spark, target):
-            new_state = add(self.state(spark, before=epoch), spark.read.parquet(f"{wal}/increments"))
-            new_state.coalesce(1).write.parquet(target)
-        refresh.replace_mart(mart_from_state(self.state(spark)), self.path("mart/user_sales"),
-                             "user_sales")
+            new_state = self.m.add(self.state(spark, before=epoch),
+                                   spark.read.parquet(f"{wal}/increments"))
+            new_state.write.parquet(target)
+        refresh.replace_mart(self.m.mart(self.state(spark)), self.path(f"mart/{self.m.name}"),
+                             self.m.name)
 
     def start(self, source: TopicSource, available_now: bool = True,
               processing_time: str | None = None):
-        self.wh.ensure(["users", "orders"])
-        writer = (read_stream(self.spark, source, ["users", "orders"]).writeStream
-                  .option("checkpointLocation", self.path("_checkpoints/user_sales"))
+        self.wh.ensure(self.m.topics)
+        writer = (read_stream(self.spark, source, self.m.topics).writeStream
+                  .option("checkpointLocation", self.path(f"_checkpoints/{self.m.name}"))
                   .foreachBatch(lambda batch, epoch: self.apply(batch, epoch)))
         if available_now:
             writer = writer.trigger(availableNow=True)
@@ -204,11 +310,12 @@ class IncrementalUserSales:
         return writer.start()
 
     def mart(self) -> DataFrame:
-        return refresh.read_mart(self.spark, self.path("mart/user_sales"), "user_sales")
+        return refresh.read_mart(self.spark, self.path(f"mart/{self.m.name}"), self.m.name)
 
 
-def run_incremental_user_sales(spark: SparkSession, source: TopicSource, root: str,
-                               base: dict[str, DataFrame] | None = None) -> DataFrame:
-    job = IncrementalUserSales(spark, root, base)
+def run_incremental(spark: SparkSession, source: TopicSource, root: str, name: str,
+                    base: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Consume everything available now and return the stored mart."""
+    job = IncrementalMart(spark, root, name, base)
     await_all([job.start(source)])
     return job.mart()

@@ -3,6 +3,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlake import jobs
@@ -175,7 +176,8 @@ def test_replication_over_several_micro_batches(spark, odd):
         assert _rows(wh.delta(spec)) == _rows(single.delta(spec)), spec.name
 
 
-def test_incremental_user_sales_replay_and_batches(spark, odd):
+@pytest.mark.parametrize("name", ["user_sales", "product_sales"])
+def test_incremental_marts_replay_and_batches(spark, odd, name):
     """Several micro-batches, then a replayed epoch, give the batch mart exactly."""
     from orderlake.streaming import incremental
     folder = new_work_dir(spark, "incremental")
@@ -185,12 +187,19 @@ def test_incremental_user_sales_replay_and_batches(spark, odd):
     for i, part in enumerate([msgs.where(ts <= q1), msgs.where((ts > q1) & (ts <= q2)),
                               msgs.where(ts > q2)]):
         part.coalesce(1).write.parquet(f"{folder}/in/part={i}")
-    base = {S.USERS.name: store.users(spark, odd)}
-    job = incremental.IncrementalUserSales(spark, f"{folder}/live", base)
+    merged = backlog.merge_backlog(spark, odd)
+    if name == "user_sales":
+        base = {S.USERS.name: store.users(spark, odd)}
+        want = marts.user_sales(jobs.replicate_orders(spark, odd), merged.users.table)
+    else:
+        base = {S.PRODUCTS.name: store.products(spark, odd),
+                S.CATEGORIES.name: store.categories(spark, odd)}
+        want = marts.product_sales(jobs.replicate_order_details(spark, odd),
+                                   jobs.replicate_orders(spark, odd),
+                                   merged.products.table, merged.categories.table)
+    job = incremental.IncrementalMart(spark, f"{folder}/live", name, base)
     RS.await_all([job.start(TopicSource(path=f"{folder}/in", max_files_per_trigger=1))])
     got = _rows(job.mart())
-    merged = backlog.merge_backlog(spark, odd)
-    want = marts.user_sales(jobs.replicate_orders(spark, odd), merged.users.table)
     assert got == _rows(want.select(*job.mart().columns))
     last = spark.read.parquet(f"{folder}/live/state").agg(F.max("epoch")).first()[0]
     job.apply(msgs.where(ts > q2), last)       # replay of the last epoch
