@@ -136,15 +136,14 @@ def apply_backlog(spark, store_dir: str, out_root: str, table: str) -> DataFrame
             S.ORDER_DETAILS.name: store.order_details}
     specs = APPLIED_TOGETHER[table]
     wh = Warehouse(spark, out_root, {s.name: read[s.name](spark, store_dir) for s in specs})
-    wh.ensure([s.topic for s in specs][:1])
     messages = store.backlog(spark, store_dir)
     quarantined = []
+    parsed = R.parsed_topic(messages, specs[0].topic).persist()
     if S.ORDERS in specs:
-        parsed = R.parsed_topic(messages, S.ORDERS.topic)
         classified = [(S.ORDERS, R.classify_entities(parsed, S.ORDERS)),
                       (S.ORDER_DETAILS, R.classify_lines(parsed))]
     else:
-        classified = [(specs[0], R.replicate(messages, specs[0]))]
+        classified = [(specs[0], R.classify_entities(parsed, specs[0]))]
     for spec, c in classified:
         accepted = c.accepted.persist()
         merged = R.merge_into(wh.table(spec), accepted, spec, prune=True)
@@ -155,4 +154,5 @@ def apply_backlog(spark, store_dir: str, out_root: str, table: str) -> DataFrame
     for part in quarantined[1:]:
         q = q.unionByName(part)
     q.write.mode("append").parquet(wh.quarantine_path("backlog"))
+    parsed.unpersist()
     return wh.table(S.BY_NAME[table])

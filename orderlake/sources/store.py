@@ -76,6 +76,19 @@ def _local(path: str) -> str:
     return path[5:] if path.startswith("file:") else path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet dataset can be read at ``path``."""
+    if _is_local(path) and not os.path.exists(_local(path)):
+        return False
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return False
+        raise
+
+
 def _log(folder: str) -> str:
     return f"{folder.rstrip('/')}/_versions"
 

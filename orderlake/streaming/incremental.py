@@ -35,18 +35,13 @@ from orderlake import schemas as S
 from orderlake.operators import marts
 from orderlake.operators import replication as R
 from orderlake.plans import refresh
+from orderlake.sources import store
 from orderlake.sources.topics import TopicSource, read_stream
 from orderlake.streaming.replicate import Warehouse, await_all
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return False
-        raise
+    return store.exists(spark, path)
 
 
 def _state_schema(keys: list[T.StructField], counts: list[str], sums: list[str]) -> T.StructType:

@@ -21,6 +21,7 @@ replication resumes where it left off.  If one query fails, all are stopped.
 from __future__ import annotations
 
 import logging
+import os
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -32,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake import schemas as S
 from orderlake.operators import replication as R
+from orderlake.sources import store
 from orderlake.sources.topics import TopicSource, read_stream
 
 log = logging.getLogger(__name__)
@@ -77,7 +79,13 @@ class Warehouse:
         return self.path(f"{QUARANTINE}/source={topic}")
 
     def delta(self, spec: S.TableSpec) -> DataFrame:
-        """Rows replication has appended so far."""
+        """Rows replication has appended so far (none before the first append)."""
+        path = self.path(spec.name)
+        local = "://" not in path or path.startswith("file:")
+        present = (os.path.isdir(path[5:] if path.startswith("file:") else path) if local
+                   else store.exists(self.spark, path))
+        if not present:
+            return self.spark.createDataFrame([], spec.schema)
         return self.spark.read.schema(spec.schema).parquet(self.path(spec.name))
 
     def table(self, spec: S.TableSpec) -> DataFrame:
