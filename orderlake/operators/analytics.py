@@ -89,7 +89,8 @@ def cohort_retention(users: DataFrame, orders: DataFrame) -> DataFrame:
     """Distinct active users per (registration cohort month, months since cohort)."""
     u = users.select("user_id", month_start("registration_date").alias("cohort_month"))
     sizes = u.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    active = (orders.select("user_id", month_start("order_date").alias("order_month"))
+    # One row for each buyer and month: a buyer with many orders is no hot key of the join.
+    active = (orders.select("user_id", month_start("order_date").alias("order_month")).distinct()
               .join(u.hint(FACT_JOIN), "user_id", "inner")
               .select("user_id", "cohort_month",
                       (_month_index(F.col("order_month")) - _month_index(F.col("cohort_month")))
@@ -133,8 +134,8 @@ def frequent_product_pairs(lines: DataFrame, min_orders: int = 3, chunk: int = 1
     sb = support.select(F.col("product_id").alias("product_b"), F.col("orders_n").alias("nb"))
     return (pairs.join(sa, "product_a").join(sb, "product_b")
             .select("product_a", "product_b", "orders_together",
-                    (F.col("orders_together") * total / (F.col("na") * F.col("nb")))
-                    .cast("double").alias("lift")))
+                    (F.col("orders_together").cast("double") * total
+                     / (F.col("na").cast("double") * F.col("nb"))).alias("lift")))
 
 
 def delivery_time_percentiles(orders: DataFrame) -> DataFrame:
@@ -254,7 +255,9 @@ def orders_before_registration(orders: DataFrame, users: DataFrame) -> DataFrame
 
 def duplicate_user_emails(users: DataFrame) -> DataFrame:
     """Addresses (trimmed, lower-cased) shared by at least two users."""
-    norm = F.lower(F.regexp_replace(F.col("email"), r"(?U)^\s+|\s+$", ""))
+    # lower() maps these two letters by their place or to two characters.
+    simple = F.translate(F.col("email"), "Σİ", "σi")
+    norm = F.lower(F.regexp_replace(simple, r"(?U)^\s+|\s+$", ""))
     return (users.select(norm.alias("email_norm"), "user_id")
             .groupBy("email_norm")
             .agg(F.count_distinct("user_id").alias("users"),

@@ -14,10 +14,10 @@ Semantics kept on purpose:
 
 Plan shape: the only fact-to-fact join (lines to orders) is a shuffle join on
 ``order_id``; products and categories are small dimensions that adaptive
-execution broadcasts once their runtime size is known.  Both marts use a single
-``agg`` whose one exact distinct count is planned without ``Expand`` and whose
-first shuffle is keyed by (group keys, distinct column), so a hot buyer or a
-bestseller product does not land on one task.
+execution broadcasts once their runtime size is known.  user_sales adds orders up by buyer
+and month before it joins the buyers, so a hot buyer does not land on one task;
+product_sales joins on the order, and its distinct count is shuffled by (group
+keys, order).
 """
 
 from __future__ import annotations
@@ -102,8 +102,30 @@ def user_sales_from_enriched(enriched: DataFrame) -> DataFrame:
 
 
 def user_sales(orders: DataFrame, users: DataFrame) -> DataFrame:
-    """Ten order measures per calendar month of order date and buyer loyalty tier."""
-    return user_sales_from_enriched(orders_with_users(orders, users))
+    """Ten order measures per calendar month of order date and buyer loyalty tier.
+
+    Orders are first added up by buyer and month.  A buyer with very many orders is
+    then one row a month in the join, and distinct buyers are a count of rows.
+    """
+    amount = F.col("total_amount")
+    statuses = {"paid_orders": "Paid", "completed_orders": "Completed", "pending_orders": "Pending", "aborted_orders": ABORTED}
+    monthly = (order_calendar(orders.select("order_id", "user_id", "order_date", "delivery_date", "status", "total_amount"))
+               .groupBy("user_id", "order_month").agg(
+        F.count("order_id").alias("orders_cnt"),
+        *[F.count(F.when(_status_is(status), 1)).alias(name) for name, status in statuses.items()],
+        F.sum(amount).alias("total_order_amount"), F.count(amount).alias("amounts"),
+        F.sum(F.when(F.col("status") != F.lit(ABORTED), amount)).alias("total_revenue"),
+        F.sum("delivery_period").alias("days"), F.count("delivery_period").alias("deliveries")))
+    money = "decimal(29,2)"
+    return (monthly.join(users.select("user_id", "loyalty_status").hint(FACT_JOIN), "user_id", "inner")
+            .groupBy("order_month", "loyalty_status").agg(
+        *[F.sum(name).alias(name) for name in ("orders_cnt", *statuses)],
+        F.count(F.lit(1)).alias("unique_users"),
+        F.sum("total_order_amount").cast(money).alias("total_order_amount"),
+        (F.sum("total_order_amount").cast(money) / F.sum("amounts")).cast("decimal(23,6)").alias("avg_order_amount"),
+        F.sum("total_revenue").cast(money).alias("total_revenue"),
+        (F.sum("days") / F.sum("deliveries")).alias("avg_delivery_period"),
+    ).select(*USER_SALES_COLUMNS))
 
 
 def product_sales_from_enriched(enriched: DataFrame) -> DataFrame:

@@ -84,20 +84,22 @@ def order_abort_risk(stored_orders: DataFrame, users: DataFrame, stored_lines: D
 
 
 def product_demand_forecast(lines: DataFrame, orders: DataFrame, products: DataFrame,
-                            months: int = 6, alpha: float = 0.5) -> DataFrame:
-    """Next-month ordered quantity per product (exponentially weighted history)."""
+                            alpha: float = 0.2) -> DataFrame:
+    """Next-month ordered quantity per product: an average of all its months, months
+    without a sale included, in which each month weighs ``1 - alpha`` times the next."""
     monthly = (lines.select("order_id", "product_id", "quantity")
                .join(orders.select("order_id", month_start("order_date").alias("m")), "order_id")
                .groupBy("product_id", "m")
                .agg(F.sum(F.col("quantity").cast("bigint")).alias("q")))
     latest = orders.select(F.max(month_start("order_date"))).scalar()
+    earliest = orders.select(F.min(month_start("order_date"))).scalar()
     forecast_month = F.add_months(latest, 1).cast("timestamp")
     age = F.months_between(F.lit(forecast_month), F.col("m")).cast("int") - 1
-    norm = sum(alpha * (1 - alpha) ** k for k in range(months))
-    recent = monthly.where((age >= 0) & (age < months))
-    weighted = (recent.groupBy("product_id")
+    span = F.months_between(F.lit(forecast_month), earliest)
+    norm = 1 - F.pow(F.lit(1 - alpha), span)
+    weighted = (monthly.groupBy("product_id")
                 .agg(F.sum(F.col("q") * F.lit(alpha) * F.pow(F.lit(1 - alpha), age)).alias("wq")))
     return (products.select("product_id").join(weighted, "product_id", "left")
             .select("product_id", forecast_month.alias("forecast_month"),
-                    (F.coalesce("wq", F.lit(0.0)) / F.lit(norm)).cast("double")
+                    (F.coalesce("wq", F.lit(0.0)) / norm).cast("double")
                     .alias("forecast_quantity")))

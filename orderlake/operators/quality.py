@@ -142,7 +142,7 @@ def max_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 def lookup_ordered_products(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Catalogue rows of every product that appears on at least one line."""
-    return products.join(lines.select("product_id"), "product_id", "left_semi")
+    return products.join(lines.select("product_id").distinct(), "product_id", "left_semi")
 
 
 def price_order_lines(lines: DataFrame, products: DataFrame) -> DataFrame:

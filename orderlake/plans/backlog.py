@@ -130,14 +130,14 @@ def apply_backlog(spark, store_dir: str, out_root: str, table: str) -> DataFrame
     table under ``out_root`` and rejected or conflicting rows to its quarantine,
     so running the merge again adds nothing.  Returns the table after the merge.
     """
-    from orderlake.streaming.replicate import Warehouse
+    from orderlake.streaming.replicate import Warehouse, append_quarantine
     read = {S.USERS.name: store.users, S.PRODUCTS.name: store.products,
             S.CATEGORIES.name: store.categories, S.ORDERS.name: store.orders,
             S.ORDER_DETAILS.name: store.order_details}
     specs = APPLIED_TOGETHER[table]
     wh = Warehouse(spark, out_root, {s.name: read[s.name](spark, store_dir) for s in specs})
     messages = store.backlog(spark, store_dir)
-    quarantined = []
+    quarantined, held = [], []
     parsed = R.parsed_topic(messages, specs[0].topic).persist()
     if S.ORDERS in specs:
         classified = [(S.ORDERS, R.classify_entities(parsed, S.ORDERS)),
@@ -149,10 +149,12 @@ def apply_backlog(spark, store_dir: str, out_root: str, table: str) -> DataFrame
         merged = R.merge_into(wh.table(spec), accepted, spec, prune=True)
         merged.added.write.mode("append").parquet(wh.path(spec.name))
         quarantined += [c.quarantine, merged.quarantine]
-        accepted.unpersist()
+        held.append(accepted)  # the quarantine still reads it
     q = quarantined[0]
     for part in quarantined[1:]:
         q = q.unionByName(part)
-    q.write.mode("append").parquet(wh.quarantine_path("backlog"))
+    append_quarantine(wh, "backlog", q)
+    for rows in held:
+        rows.unpersist()
     parsed.unpersist()
     return wh.table(S.BY_NAME[table])

@@ -46,19 +46,20 @@ def capture_orders(requests: DataFrame, request_lines: DataFrame, products: Data
 
     ``requests``: source_order_id, user_id, order_date, status, delivery_date.
     ``request_lines``: source_order_id, source_line_id, product_id, quantity.
-    ``last_order_id`` / ``last_line_id``: the highest stored ids (Column or int).
+    ``last_order_id`` / ``last_line_id``: the highest stored ids (Column or int);
+    NULL, as for an empty store, starts at 1.
     """
     known = products.select("product_id")
     rejected = (request_lines.join(known, "product_id", "left_anti")
                 .select("source_order_id", "product_id"))
     accepted = requests.join(rejected.select("source_order_id"), "source_order_id", "left_anti")
     numbered = positions(accepted, ["source_order_id"], name="seq").checkpoint(eager=True)
-    headers_ids = numbered.select("source_order_id", (F.lit(last_order_id) + F.col("seq"))
+    headers_ids = numbered.select("source_order_id", (F.coalesce(F.lit(last_order_id), F.lit(0)) + F.col("seq"))
                                   .cast("bigint").alias("order_id"))
     lines_in = (request_lines.join(headers_ids, "source_order_id", "inner"))
     lines_seq = positions(lines_in, ["source_order_id", "source_line_id"], name="seq")
     with_ids = lines_seq.select(
-        (F.lit(last_line_id) + F.col("seq")).cast("bigint").alias("order_detail_id"),
+        (F.coalesce(F.lit(last_line_id), F.lit(0)) + F.col("seq")).cast("bigint").alias("order_detail_id"),
         "order_id", "product_id", "quantity", "source_order_id")
     priced = price_order_lines(with_ids, products)
     totals = priced.groupBy("order_id").agg(F.sum("total_amount").alias("t"),
@@ -92,7 +93,7 @@ def register_products(new_products: DataFrame, categories: DataFrame, last_produ
     their category was created, categories to store).
     """
     numbered = positions(new_products, ["source_product_id"], name="seq")
-    products = numbered.withColumn("product_id", (F.lit(last_product_id) + F.col("seq")).cast("bigint"))
+    products = numbered.withColumn("product_id", (F.coalesce(F.lit(last_product_id), F.lit(0)) + F.col("seq")).cast("bigint"))
     resolution, new_categories = resolve_categories(
         products.select("product_id", "category_id"), categories, last_category_id)
     out = (products.drop("category_id", "seq")

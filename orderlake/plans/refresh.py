@@ -63,8 +63,9 @@ def _with_month_key(df: DataFrame) -> DataFrame:
 
 def replace_mart(result: DataFrame, folder: str, name: str) -> str:
     """Write a complete mart as a new version (sorted by its keys) and switch to it."""
-    ordered = _with_month_key(result).sortWithinPartitions(*MART_KEYS[name])
-    return store.replace_table(ordered.repartition(MONTH_KEY), folder, partition_by=[MONTH_KEY])
+    # The month comes first, as the writer would otherwise sort by it and lose the order.
+    ordered = _with_month_key(result).repartition(MONTH_KEY).sortWithinPartitions(MONTH_KEY, *MART_KEYS[name])
+    return store.replace_table(ordered, folder, partition_by=[MONTH_KEY])
 
 
 def overwrite_months(result: DataFrame, folder: str) -> None:

@@ -82,7 +82,7 @@ def overwrite_table(df: DataFrame, db: JdbcStore, table: str,
     not atomic; use the Parquet mart store where readers must never see a
     partial table.
     """
-    w = df.write.mode("overwrite")
+    w = df.checkpoint(eager=True).write.mode("overwrite")
     types = column_types(df.schema, limits)
     if types:
         w = w.option("createTableColumnTypes", types)

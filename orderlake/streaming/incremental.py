@@ -227,7 +227,8 @@ class IncrementalMart:
         """Latest state version (optionally the latest one older than ``before``)."""
         if not _exists(spark, self.path("state")):
             return spark.createDataFrame([], self.m.schema)
-        versions = spark.read.parquet(self.path("state"))
+        schema = T.StructType([*self.m.schema.fields, T.StructField("epoch", T.LongType())])
+        versions = spark.read.schema(schema).parquet(self.path("state"))
         if before is not None:
             versions = versions.where(F.col("epoch") < before)
         last = versions.agg(F.max("epoch")).first()[0]
@@ -285,10 +286,10 @@ class IncrementalMart:
         self._append_missing(spark.read.parquet(f"{wal}/members"), self.path("members"),
                              [*self.m.keys, self.m.member])
         target = self.path(f"state/epoch={epoch}")
-        if not _exists(spark, target):
+        if not _exists(spark, f"{target}/_SUCCESS"):  # absent, or cut short by a crash
             new_state = self.m.add(self.state(spark, before=epoch),
                                    spark.read.parquet(f"{wal}/increments"))
-            new_state.write.parquet(target)
+            new_state.write.mode("overwrite").parquet(target)
         refresh.replace_mart(self.m.mart(self.state(spark)), self.path(f"mart/{self.m.name}"),
                              self.m.name)
 

@@ -63,7 +63,8 @@ def message_rate_query(spark: SparkSession, source: TopicSource, root: str,
         s = batch.sparkSession
         b = batch.withColumn("day", F.date_format("timestamp", "yyyy-MM-dd"))
         new = _append_new(b, store_path, "day")
-        days = F.broadcast(new.select("day").distinct())
+        # Days of the whole batch: a replay counts what was stored before a crash.
+        days = F.broadcast(b.select("day").distinct())
         touched = s.read.parquet(store_path).join(days, "day", "left_semi")
         counts = _window_counts(touched).withColumn("day", F.date_format("window_start", "yyyy-MM-dd"))
         counts.write.mode("overwrite").partitionBy("day").parquet(out_path)

@@ -97,12 +97,14 @@ class Warehouse:
     def quarantine(self, topic: str | None = None) -> DataFrame:
         """Quarantined rows, of one topic's query or of all."""
         if topic:
+            if not store.exists(self.spark, self.quarantine_path(topic)):
+                return self.spark.createDataFrame([], R.QUARANTINE_SCHEMA)
             return self.spark.read.schema(R.QUARANTINE_SCHEMA).parquet(self.quarantine_path(topic))
         schema = T.StructType([*R.QUARANTINE_SCHEMA.fields, T.StructField("source", T.StringType())])
         return self.spark.read.schema(schema).parquet(self.path(QUARANTINE)).drop("source")
 
 
-def _append_quarantine(wh: Warehouse, topic: str, rows: DataFrame) -> None:
+def append_quarantine(wh: Warehouse, topic: str, rows: DataFrame) -> None:
     have = wh.quarantine(topic).select(*QUARANTINE_KEY)
     cond = reduce(lambda a, b: a & b,
                   [F.col(f"n.{c}").eqNullSafe(F.col(f"h.{c}")) for c in QUARANTINE_KEY])
@@ -140,7 +142,7 @@ def apply_batch(batch: DataFrame, wh: Warehouse, topic: str,
                 new_rows = merged.added
             new_rows.write.mode("append").parquet(wh.path(spec.name))
             quarantined += [c.quarantine, merged.quarantine]
-        _append_quarantine(wh, topic, reduce(DataFrame.unionByName, quarantined))
+        append_quarantine(wh, topic, reduce(DataFrame.unionByName, quarantined))
     finally:
         for df in cached:
             df.unpersist()
@@ -180,11 +182,15 @@ def start(spark: SparkSession, source: TopicSource, wh: Warehouse,
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait until every query has ended; if one fails, stop the others and raise."""
     try:
-        for q in queries:
-            q.awaitTermination()
-            err = q.exception()
-            if err is not None:
-                raise RuntimeError(f"streaming query {q.name} failed: {err}")
+        running = list(queries)
+        while running:  # one that never ends doesn't hide the failure of another
+            for q in list(running):
+                if q.awaitTermination(1 if len(running) > 1 else None) is False:
+                    continue
+                running.remove(q)
+                err = q.exception()
+                if err is not None:
+                    raise RuntimeError(f"streaming query {q.name} failed: {err}")
     except BaseException:
         for q in queries:
             if q.isActive:
