@@ -58,7 +58,7 @@ class Vocabulary:
         return cls(plain, [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
 
     def lookup(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each length: a filter over hash prefixes, the sorted hashes, ids and log-probabilities."""
+        """For each length: the first hash of each 20-bit prefix, the sorted hashes, ids and log-probabilities."""
         if not self.tables:
             ranks = {i: r for r, i in enumerate(sorted(self.pieces.values()))}
             total = np.log(np.sum(1 / np.arange(10, len(ranks) + 10)))
@@ -66,10 +66,10 @@ class Vocabulary:
                 own = [(p, i) for p, i in self.pieces.items() if len(p) == size]
                 hashes = rolled(np.array([[ord(c) for c in p] for p, _ in own], np.uint64).reshape(-1, size))
                 ids = np.array([i for _, i in own], np.int32)
-                order, near = np.argsort(hashes), np.zeros(1 << 20, bool)
-                near[hashes >> np.uint64(44)] = True
+                order, near = np.argsort(hashes), np.full(1 << 20, -1, np.int32)
+                near[(hashes[order] >> np.uint64(44))[::-1]] = np.arange(len(order))[::-1]
                 logp = -np.log(np.array([ranks[i] + 10 for i in ids], float)) - total
-                self.tables.append((near, hashes[order], ids[order], logp[order]))
+                self.tables.append((near, np.append(hashes[order], np.uint64(2**64 - 1)), ids[order], logp[order]))
         return self.tables
 
 
@@ -96,25 +96,38 @@ class Lattice:
     def __init__(self, codes: np.ndarray, left: np.ndarray, vocabulary: Vocabulary):
         """``codes`` holds the words, each followed by END; ``left`` the characters left in its word."""
         n, value, self.left = len(codes), np.zeros(len(codes), np.uint64), left
-        known, found = np.zeros(n, bool), []
+        self.edges, found = np.zeros(n, np.int32), []
         for size, (near, hashes, ids, logp) in enumerate(vocabulary.lookup(), 1):
             value = _roll(value[:max(0, n - size + 1)], codes[size - 1:].astype(np.uint64))
-            at = np.flatnonzero(near[value >> np.uint64(44)])
-            at = at[left[at] >= size]
-            if len(at) and len(hashes):
-                slot = np.minimum(np.searchsorted(hashes, value[at]), len(hashes) - 1)
-                hit = hashes[slot] == value[at]
-                found.append((at[hit], np.full(hit.sum(), size), ids[slot[hit]], logp[slot[hit]]))
-                if size == 1:
-                    known[at[hit]] = True
-        alone = np.flatnonzero(~known & (left > 0))  # a character without a piece is written as bytes
-        found.append((alone, np.ones(len(alone), int), np.full(len(alone), -1), np.full(len(alone), -20.0)))
-        place, self.size, self.ids, score = map(np.concatenate, zip(*found))
-        order = np.lexsort((self.size, place, left[place]))  # word ends first
-        place, self.size, self.ids, score = place[order], self.size[order], self.ids[order].astype(np.int32), score[order]
-        self.first, self.log, self.upto = np.zeros(n, np.int64), np.empty(len(place)), np.empty(len(place))
-        starts = np.flatnonzero(np.append(True, place[1:] != place[:-1])) if len(place) else np.empty(0, int)
-        self.first[place[starts]] = starts
+            slot = near[value >> np.uint64(44)]
+            at = np.flatnonzero((slot >= 0) & (left[:len(slot)] >= size))
+            slot = slot[at]
+            behind = np.flatnonzero(hashes[slot] < value[at])
+            while len(behind):
+                slot[behind] += 1
+                behind = behind[hashes[slot[behind]] < value[at[behind]]]
+            hit = hashes[slot] == value[at]
+            at, slot = at[hit], slot[hit]
+            found.append((size, at, ids[slot], logp[slot]))
+            self.edges[at] += 1
+            if size == 1:  # a character without a piece is written as bytes
+                alone = np.flatnonzero((self.edges == 0) & (left > 0))
+                found.append((1, alone, np.full(len(alone), -1, np.int32), np.full(len(alone), -20.0)))
+                self.edges[alone] = 1
+        # Edges lie by place, places by the characters left, so that word ends come first.
+        order = np.argsort(left.astype(np.uint16) if left.max(initial=0) < 1 << 16 else left, kind="stable")
+        counts = self.edges[order]
+        self.first = np.zeros(n, np.int64)
+        self.first[order] = np.cumsum(counts) - counts
+        total = int(counts.sum())
+        place, self.size, self.ids, score = np.empty(total, np.int64), np.empty(total, np.int64), np.empty(total, np.int32), np.empty(total)
+        free = self.first.copy()
+        for size, at, ids, logp in found:
+            slot = free[at]
+            place[slot], self.size[slot], self.ids[slot], score[slot] = at, size, ids, logp
+            free[at] += 1
+        starts = self.first[order[counts > 0]]
+        self.log, self.upto = np.empty(total), np.empty(total)
         bounds = np.searchsorted(left[place[starts]], np.arange(1, left.max(initial=0) + 2))
         total, edges = np.zeros(n), np.append(starts, len(place))
         for low, high in zip(bounds[:-1], bounds[1:]):
@@ -132,7 +145,6 @@ class Lattice:
             self.upto[own] = sums - np.repeat(sums[begin] - chance[begin], counts)
             self.upto[edges[low + 1:high + 1] - 1] = 2.0  # the last edge takes what is left
             self.log[own] = ways - np.repeat(total[place[edges[low:high]]], counts)
-        self.edges = np.append(np.diff(edges), 0)[np.searchsorted(starts, self.first)] if len(starts) else np.zeros(n, int)
 
 
 def _uniform(key: np.ndarray) -> np.ndarray:
@@ -243,14 +255,15 @@ def search(low: int, high: int, key: int, draws: list[Draw], lattice: Lattice) -
         word = low + int((lattice.left[path.place[:at] + lattice.size[path.edge[:at]]] == 0).sum()) + 1
         here, new, spare = int(path.place[at]), [], 0.0
         while lattice.left[here]:  # another piece here, then the rest of the word
-            choice = np.arange(lattice.first[here], lattice.first[here] + lattice.edges[here])
+            first = int(lattice.first[here])
+            chance = np.exp(lattice.log[first:first + int(lattice.edges[here])])
             if not new:
-                choice = np.setdiff1d(choice, taken)
-            chance = np.exp(lattice.log[choice])
-            picked = int(random.choice(len(choice), p=chance / chance.sum()))
-            spare = spare if new else float(np.delete(chance, picked).sum())
-            new.append((here, choice[picked]))
-            here += int(lattice.size[choice[picked]])
+                chance[np.array(taken) - first] = 0
+            sums = chance.cumsum()
+            picked = int(sums.searchsorted(random.random() * sums[-1], side="right"))
+            spare = spare if new else float(sums[-1] - chance[picked])
+            new.append((here, first + picked))
+            here += int(lattice.size[first + picked])
         own, new = slice(draws[len(paths)].first[word], draws[len(paths)].first[high]), np.array(new)
         place = np.concatenate([path.place[:at], new[:, 0], draws[len(paths)].place[own]])
         edge = np.concatenate([path.edge[:at], new[:, 1], draws[len(paths)].edge[own]])
@@ -272,7 +285,7 @@ def _branches(log: np.ndarray, start: int, top: float, spare: float | None, rand
 
 
 def sample(texts: list[str], keys: np.ndarray, k: int, vocabulary: Vocabulary) -> list[list[tuple[np.ndarray, float, float]]]:
-    """For each text up to ``k`` different (ids, log-probability, inclusion probability)."""
+    """For each text up to ``k`` different (ids, log-probability, log of the inclusion probability)."""
     codes, left, words, bounds = _words(texts)
     lattice = Lattice(codes, left, vocabulary)
     keys = mix(keys.view(np.uint64))
@@ -284,11 +297,16 @@ def sample(texts: list[str], keys: np.ndarray, k: int, vocabulary: Vocabulary) -
     for n in range(len(texts)):
         paths, least = search(int(bounds[n]), int(bounds[n + 1]), int(keys[n]), draws, lattice)
         totals = [float(lattice.log[p.edge].sum()) for p in paths]
-        out.append([(_ids(p, codes, lattice, vocabulary), total, float(-np.expm1(-np.exp(min(700.0, total - least)))))
+        out.append([(_ids(p, codes, lattice, vocabulary), total, _log_inclusion(total - least))
                     for p, total in zip(paths, totals)])
     return out
 
 
+def _log_inclusion(above: float) -> float:
+    """The log of the chance that a Gumbel value at this height above the threshold exceeds it."""
+    return above if above < -30 else float(np.log(-np.expm1(-np.exp(min(above, 30.0)))))
+
+
 def _ids(path: Path, codes: np.ndarray, lattice: Lattice, vocabulary: Vocabulary) -> np.ndarray:
     ids = lattice.ids[path.edge]
     unknown = np.flatnonzero(ids < 0)
@@ -306,7 +324,7 @@ def _ids(path: Path, codes: np.ndarray, lattice: Lattice, vocabulary: Vocabulary
 
 def sample_encodings(documents: DataFrame, vocabulary: Vocabulary, k: int = 2, id: str = "doc_id",
                      text: str = "text") -> DataFrame:
-    """``doc_id, sample, ids, log_prob, inclusion``: up to ``k`` segmentations of each text.
+    """``doc_id, sample, ids, log_prob, log_inclusion``: up to ``k`` segmentations of each text.
 
     Fewer come only where a text has fewer.  A null or empty text has one, without
     pieces.  Randomness depends on the id and the text: rows repeated as a whole get the
@@ -315,7 +333,7 @@ def sample_encodings(documents: DataFrame, vocabulary: Vocabulary, k: int = 2, i
     value = F.coalesce(F.col(text), F.lit(""))
     rows = documents.select(F.col(id).alias("doc_id"), value.alias("text"), F.xxhash64(F.col(id), value).alias("key"))
     schema = rows.select("doc_id", F.lit(0).alias("sample"), F.array(F.lit(0)).alias("ids"), F.lit(0.0).alias("log_prob"),
-                         F.lit(0.0).alias("inclusion")).schema
+                         F.lit(0.0).alias("log_inclusion")).schema
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
