@@ -17,10 +17,16 @@ from orderlake.llm.scratch import stored
 LEAST_LIKENESS = 0.1
 
 
-def _only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The documents whose id is in ``ids``, a null id included, or those whose isn't."""
-    ids = ids.select(F.col("doc_id").alias("_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_id"]), how)
+def _only(docs: DataFrame, ids: DataFrame, how: str = "left_semi", once: bool = False) -> DataFrame:
+    """The documents whose id is in ``ids``, a null id included, or those whose isn't.
+
+    With ``once``, a row that is repeated comes once.  Rows are already together by id
+    after the join, so this moves no text.
+    """
+    id, keys = F.col("doc_id"), ["_join_id", "_join_null"]
+    keyed = [F.coalesce(id, F.lit(0)).alias(keys[0]), id.isNull().alias(keys[1])]
+    found = docs.select("*", *keyed).join(ids.select(*keyed), keys, how)
+    return (found.dropDuplicates([*keys, "text"]) if once else found).select(*docs.columns)
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,13 +37,13 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that differs in white space alone."""
-    return _only(docs, exact.exact_duplicates(docs).where("kept")).dropDuplicates(["doc_id", "text"])
+    return _only(docs, exact.exact_duplicates(docs).where("kept"), once=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares most of its shingles."""
     groups = jaccard.near_duplicates(docs)
-    return _only(docs, groups.where(F.col("component_id").eqNullSafe(F.col("doc_id")))).dropDuplicates(["doc_id", "text"])
+    return _only(docs, groups.where(F.col("component_id").eqNullSafe(F.col("doc_id"))), once=True)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
