@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlake import schemas as S
 from orderlake import session as _session
 from orderlake.operators import (analytics, approx, categories, keys, marts, messages, models,
-                                 quality, replication)
+                                 quality, recommend, replication)
 from orderlake.plans import backlog, refresh
 from orderlake.sources import store, topics
 from orderlake.streaming import incremental
@@ -258,6 +258,14 @@ def refresh_product_sales_after_backlog(spark: SparkSession, store_dir: str) ->
     return refresh.read_mart(spark, folder, "product_sales")
 
 
+def backlog_conflicts(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Backlog and replayed messages that disagree with stored rows, per table."""
+    sent = _backlog(spark, store_dir).unionByName(store.backlog(spark, store_dir, store.REPLAY))
+    u, p, c, o, d = _tables(spark, store_dir)
+    return replication.stored_conflicts(sent, {
+        S.USERS.name: u, S.PRODUCTS.name: p, S.CATEGORIES.name: c, S.ORDERS.name: o, S.ORDER_DETAILS.name: d})
+
+
 # ------------------------------------------------------------------ reports
 
 def _tables(spark: SparkSession, store_dir: str):
@@ -298,6 +306,11 @@ def frequent_product_pairs(spark: SparkSession, store_dir: str) -> DataFrame:
     return analytics.frequent_product_pairs(d)
 
 
+def recommend_products(spark: SparkSession, store_dir: str) -> DataFrame:
+    _, p, _, o, d = _tables(spark, store_dir)
+    return recommend.recommend_products(o, d, p)
+
+
 def delivery_time_percentiles(spark: SparkSession, store_dir: str) -> DataFrame:
     _, _, _, o, _ = _tables(spark, store_dir)
     return analytics.delivery_time_percentiles(o)

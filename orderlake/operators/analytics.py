@@ -106,19 +106,32 @@ def frequent_product_pairs(lines: DataFrame, min_orders: int = 3, chunk: int = 1
 
     Baskets are distinct (order, product) pairs.  A product in fewer than
     ``min_orders`` baskets cannot be in a frequent pair, so such products are
-    pruned first (a-priori pruning).  Co-occurrences are then counted by joining
-    baskets with themselves on the order -- but an order with more than
-    ``chunk`` remaining products is cut into hash chunks of about that size and
-    each pair of chunks is joined under its own key, so no task ever holds more
-    than two chunks of one basket, however large the basket.
+    pruned first (a-priori pruning).
     """
     baskets = lines.select("order_id", "product_id").distinct()
     support = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders_n"))
     total = baskets.select(F.count_distinct("order_id")).scalar()
     frequent = support.where(F.col("orders_n") >= min_orders).select("product_id")
-    pruned = baskets.join(frequent, "product_id", "left_semi")
-    sizes = pruned.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
-    items = (pruned.join(sizes, "order_id")
+    pairs = (products_together(baskets.join(frequent, "product_id", "left_semi"), chunk)
+             .where(F.col("orders_together") >= min_orders))
+    sa = support.select(F.col("product_id").alias("product_a"), F.col("orders_n").alias("na"))
+    sb = support.select(F.col("product_id").alias("product_b"), F.col("orders_n").alias("nb"))
+    return (pairs.join(sa, "product_a").join(sb, "product_b")
+            .select("product_a", "product_b", "orders_together",
+                    (F.col("orders_together").cast("double") * total
+                     / (F.col("na").cast("double") * F.col("nb"))).alias("lift")))
+
+
+def products_together(baskets: DataFrame, chunk: int = 1000) -> DataFrame:
+    """In how many orders each two products (``product_a < product_b``) occur together.
+
+    ``baskets`` holds distinct (order, product) pairs and is joined with itself on
+    the order.  An order with more than ``chunk`` products is cut into hash chunks
+    of about that size and each pair of chunks is joined under its own key, so no
+    task ever holds more than two chunks of one basket, however large the basket.
+    """
+    sizes = baskets.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
+    items = (baskets.join(sizes, "order_id")
              .withColumn("m", F.greatest(F.ceil(F.col("n") / F.lit(chunk)), F.lit(1)).cast("int"))
              .withColumn("c", F.pmod(F.xxhash64("product_id"), F.col("m")).cast("int")))
     left = items.select("order_id", F.col("product_id").alias("x"), F.col("c").alias("lo"),
@@ -127,15 +140,8 @@ def frequent_product_pairs(lines: DataFrame, min_orders: int = 3, chunk: int = 1
                          F.explode(F.sequence(F.lit(0), F.col("c"))).alias("lo"))
     joined = (left.join(right.hint(FACT_JOIN), ["order_id", "lo", "hi"], "inner")
               .where((F.col("lo") < F.col("hi")) | (F.col("x") < F.col("y"))))
-    pairs = (joined.select(F.least("x", "y").alias("product_a"), F.greatest("x", "y").alias("product_b"))
-             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
-             .where(F.col("orders_together") >= min_orders))
-    sa = support.select(F.col("product_id").alias("product_a"), F.col("orders_n").alias("na"))
-    sb = support.select(F.col("product_id").alias("product_b"), F.col("orders_n").alias("nb"))
-    return (pairs.join(sa, "product_a").join(sb, "product_b")
-            .select("product_a", "product_b", "orders_together",
-                    (F.col("orders_together").cast("double") * total
-                     / (F.col("na").cast("double") * F.col("nb"))).alias("lift")))
+    return (joined.select(F.least("x", "y").alias("product_a"), F.greatest("x", "y").alias("product_b"))
+            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
 
 
 def delivery_time_percentiles(orders: DataFrame) -> DataFrame:

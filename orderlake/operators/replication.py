@@ -202,6 +202,36 @@ def merge_into(stored: DataFrame, accepted: DataFrame, spec: S.TableSpec,
     return Merged(stored.select(*spec.names).unionByName(added), added, quarantine)
 
 
+def stored_conflicts(messages: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
+    """Per table, how valid backlog rows compare with the stored row of the same id.
+
+    ``stored`` maps table names to tables.  Re-sends at other positions all count;
+    rows whose id isn't stored count nowhere.  Only stored rows that the backlog names
+    are compared, and a message counts once even where a stored id is repeated.
+    """
+    compared = []
+    for spec in S.STORE_TABLES:
+        parsed = parsed_topic(messages, spec.topic)
+        if spec is S.ORDER_DETAILS:
+            rows = M.order_line_candidates(parsed)
+        else:
+            rows = M.fence(parsed.select("partition", "offset", F.lit(0).alias("line_pos"),
+                                         *J.decode_columns(F.col("doc"), spec)))
+        sent = rows.where(is_valid(spec)).select("partition", "offset", "line_pos", *spec.names)
+        held = stored[spec.name].join(sent.select(spec.key), spec.key, "left_semi")
+        compared.append(
+            sent.alias("a").join(held.alias("b"), F.col(f"a.{spec.key}") == F.col(f"b.{spec.key}"))
+            .groupBy("a.partition", "a.offset", "a.line_pos", F.col(f"a.{spec.key}").alias("id"))
+            .agg(F.max(~same_row(spec.names)).alias("differs"))
+            .select(F.lit(spec.name).alias("table_name"), "id", "differs"))
+    counts = reduce(DataFrame.unionByName, compared).groupBy("table_name").agg(
+        F.count_if("differs").alias("conflicts"),
+        F.count_distinct(F.when(F.col("differs"), F.col("id"))).alias("conflicting_keys"),
+        F.count_if(~F.col("differs")).alias("unchanged"))
+    names = messages.sparkSession.createDataFrame([(s.name,) for s in S.STORE_TABLES], "table_name string")
+    return names.join(counts, "table_name", "left").na.fill(0)
+
+
 def quarantine_report(quarantine: DataFrame) -> DataFrame:
     """Rejections per (target, reason): distinct messages or message lines, and time span."""
     q = quarantine.dropDuplicates(["target", "reason", "topic", "partition", "offset", "line_pos"])

@@ -26,7 +26,9 @@ from orderlake import schemas as S
 from orderlake.functions.dates import month_start
 from orderlake.operators import marts
 from orderlake.operators import replication as R
+from orderlake.plans import refresh
 from orderlake.sources import store
+from orderlake.streaming.replicate import Warehouse, append_quarantine
 
 
 @dataclass
@@ -130,7 +132,6 @@ def apply_backlog(spark, store_dir: str, out_root: str, table: str) -> DataFrame
     table under ``out_root`` and rejected or conflicting rows to its quarantine,
     so running the merge again adds nothing.  Returns the table after the merge.
     """
-    from orderlake.streaming.replicate import Warehouse, append_quarantine
     read = {S.USERS.name: store.users, S.PRODUCTS.name: store.products,
             S.CATEGORIES.name: store.categories, S.ORDERS.name: store.orders,
             S.ORDER_DETAILS.name: store.order_details}
@@ -158,3 +159,28 @@ def apply_backlog(spark, store_dir: str, out_root: str, table: str) -> DataFrame
         rows.unpersist()
     parsed.unpersist()
     return wh.table(S.BY_NAME[table])
+
+
+def refresh_after_backlog(spark, store_dir: str, out_root: str, marts_root: str) -> DataFrame:
+    """Merge the whole backlog, then update the stored marts under ``marts_root`` in place.
+
+    New rows go to the delta tables under ``out_root`` (see :func:`apply_backlog`).  All
+    months that these tables touch are recomputed and those that differ replaced.  A
+    run that stopped after a merge is thus made good by the next one, and a run
+    without news changes nothing.  Returns rows before and after for each table and
+    mart, and for marts the number of months that changed.
+    """
+    specs = (S.USERS, S.PRODUCTS, S.CATEGORIES, S.ORDERS, S.ORDER_DETAILS)
+    wh = Warehouse(spark, out_root, {s.name: store.read_table(spark, store_dir, s) for s in specs})
+    before = {s.name: wh.table(s).count() for s in specs}
+    for spec in specs[:4]:  # lines come with their orders
+        apply_backlog(spark, store_dir, out_root, spec.name)
+    report = [(s.name, before[s.name], wh.table(s).count(), None) for s in specs]
+    merged = MergedStore(*[R.Merged(wh.table(s), wh.delta(s), wh.quarantine("backlog")) for s in specs])
+    for name, touched, recompute in (("user_sales", user_sales_touched_months, user_sales_for_months),
+                                     ("product_sales", product_sales_touched_months, product_sales_for_months)):
+        folder = f"{marts_root}/{name}"
+        rows = refresh.read_mart(spark, folder, name).count()
+        changed = refresh.update_months(recompute(merged, touched(merged)), folder, name)
+        report.append((name, rows, refresh.read_mart(spark, folder, name).count(), changed))
+    return spark.createDataFrame(report, "target string, rows_before bigint, rows_after bigint, months_changed bigint")

@@ -13,14 +13,15 @@
 4. headers and lines are appended to the store and each new order is published
    as one keyed, nested JSON message.
 
-``register_products`` resolves or creates each new product's category, assigns
+``register_products`` resolves or creates each new product's category chain, assigns
 product ids after the highest stored one, stores both tables and publishes both
-topics.
+topics.  ``register_users`` does the same for buyers.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,8 +85,31 @@ def store_and_publish(captured: Captured, store_root: str, topic_path: str,
     write_messages(M.publish_order_documents(headers, captured.lines), topic_path)
 
 
-def register_products(new_products: DataFrame, categories: DataFrame, last_product_id,
-                      last_category_id) -> tuple[DataFrame, DataFrame]:
+def register_users(requests: DataFrame, last_user_id) -> tuple[DataFrame, DataFrame]:
+    """Number new users in the order of their requests.
+
+    ``requests`` has the user columns with ``source_user_id`` in place of ``user_id``.
+    Returns (users to store with their source id, rejected requests).  A request is
+    rejected if a text is over its limit.  Equal requests are registered separately.
+    """
+    fits = reduce(lambda a, b: a & b, [F.coalesce(F.char_length(c) <= n, F.lit(True)) for c, n in S.USERS.limits.items()])
+    columns = S.USERS.names[1:]
+    numbered = positions(requests.where(fits), ["source_user_id", *columns], name="seq")
+    users = numbered.select((F.coalesce(F.lit(last_user_id), F.lit(0)) + F.col("seq")).cast("bigint").alias("user_id"),
+                            "source_user_id", *columns)
+    return users, requests.where(~fits)
+
+
+def store_users(users: DataFrame, rejected: DataFrame, store_root: str, topic_path: str | None = None) -> None:
+    """Append registered users and rejected requests; publish the users."""
+    rows = users.select(*S.USERS.names)
+    rejected.write.mode("append").parquet(f"{store_root}/_rejected_users")
+    rows.write.mode("append").parquet(f"{store_root}/{S.USERS.store_name}")
+    write_messages(M.to_messages(rows, S.USERS), topic_path or f"{store_root}/_topics")
+
+
+def register_products(new_products: DataFrame, categories: DataFrame, last_product_id, last_category_id,
+                      fallback: tuple[str, ...] = ("Unsorted",)) -> tuple[DataFrame, DataFrame]:
     """Resolve categories and number new products.
 
     ``new_products`` has the product columns with ``source_product_id`` in place
@@ -95,7 +119,7 @@ def register_products(new_products: DataFrame, categories: DataFrame, last_produ
     numbered = positions(new_products, ["source_product_id"], name="seq")
     products = numbered.withColumn("product_id", (F.coalesce(F.lit(last_product_id), F.lit(0)) + F.col("seq")).cast("bigint"))
     resolution, new_categories = resolve_categories(
-        products.select("product_id", "category_id"), categories, last_category_id)
+        products.select("product_id", "category_id"), categories, last_category_id, fallback)
     out = (products.drop("category_id", "seq")
            .join(resolution, "product_id", "inner")
            .select(*S.PRODUCTS.names, "source_product_id", F.col("created").alias("category_created")))

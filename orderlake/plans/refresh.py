@@ -77,6 +77,22 @@ def overwrite_months(result: DataFrame, folder: str) -> None:
      .write.mode("overwrite").partitionBy(MONTH_KEY).parquet(current))
 
 
+def update_months(result: DataFrame, folder: str, name: str) -> int:
+    """Replace the months of a stored mart in which ``result`` brings a new or changed row.
+
+    ``result`` holds whole months.  Months that stay as they are keep their files, and a
+    failure before the write commits leaves the mart as it was.  Returns how many changed.
+    """
+    fresh = result.checkpoint(eager=True)
+    stored = read_mart(result.sparkSession, folder, name)
+    # one row per calendar month at most
+    months = [r[0] for r in fresh.select(*MART_COLUMNS[name]).subtract(stored)
+              .select(F.date_format("order_month", "yyyy-MM")).distinct().collect()]
+    if months:
+        overwrite_months(fresh.where(F.date_format("order_month", "yyyy-MM").isin(months)), folder)
+    return len(months)
+
+
 def read_mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The stored mart in key order, with its own columns only."""
     df = spark.read.schema(MART_SCHEMAS[name]).parquet(store.current_version(folder, spark))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from orderlake import schemas as S
 
 BACKLOG = "topic_messages"
+REPLAY = "topic_replay"
 
 
 def table_path(root: str, name: str) -> str:
@@ -60,9 +61,9 @@ def categories(spark, root):
     return read_table(spark, root, S.CATEGORIES)
 
 
-def backlog(spark: SparkSession, root: str) -> DataFrame:
+def backlog(spark: SparkSession, root: str, name: str = BACKLOG) -> DataFrame:
     """The raw topic backlog: topic, partition, offset, timestamp, key, value."""
-    df = spark.read.parquet(table_path(root, BACKLOG))
+    df = spark.read.parquet(table_path(root, name))
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in S.MESSAGE_SCHEMA.fields])
 
 

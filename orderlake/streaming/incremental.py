@@ -19,10 +19,12 @@ and the new members are the contributions' distinct (group, member) pairs not
 yet in the membership table.
 
 Replay safety: the new rows, the increments and the new members of an epoch
-are first written to a write-ahead folder for that epoch; a replayed epoch
-reuses them instead of recomputing against tables it may already have changed.
-Appends are then idempotent (anti joins on keys), and the state is written once
-per epoch, so a crash at any point followed by a replay changes nothing.
+are first written to a write-ahead folder, and a log notes which batch of which
+streaming checkpoint it belongs to.  An epoch that the log holds unfinished is
+finished from that folder before anything else happens, now comparing keys with
+what is stored; a finished one is skipped.  Epochs are numbered on, whatever the
+batch number, so after a lost checkpoint the topic is read again from its start and
+only messages not yet applied add anything.
 """
 
 from __future__ import annotations
@@ -62,6 +64,12 @@ def _status(word: str):
     return F.col("status") == F.lit(word)
 
 
+def _matching(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """Stored rows that new ones refer to.  The new rows are read from files of known
+    size, so Spark broadcasts their keys if few and the stored table isn't shuffled."""
+    return stored.join(new.select(key), key, "left_semi")
+
+
 class _Mart:
     """What differs between the two marts."""
     name: str
@@ -111,8 +119,8 @@ class _UserSales(_Mart):
 
     def contributions(self, before, new):
         users1 = before["users"].unionByName(new["users"])
-        return (marts.orders_with_users(new["orders"], users1)
-                .unionByName(marts.orders_with_users(before["orders"], new["users"])))
+        return (marts.orders_with_users(new["orders"], _matching(users1, new["orders"], "user_id"))
+                .unionByName(marts.orders_with_users(_matching(before["orders"], new["users"], "user_id"), new["users"])))
 
     def partial(self, contrib):
         return contrib.groupBy(*self.keys).agg(
@@ -169,10 +177,16 @@ class _ProductSales(_Mart):
         ln, o, p, c = "order_details", "orders", "products", "product_categories"
         after = {k: before[k].unionByName(new[k]) for k in (o, p, c)}
         e = marts.order_lines_enriched
-        return (e(new[ln], after[o], after[p], after[c])
-                .unionByName(e(before[ln], new[o], after[p], after[c]))
-                .unionByName(e(before[ln], before[o], new[p], after[c]))
-                .unionByName(e(before[ln], before[o], before[p], new[c])))
+        found = (e(new[ln], _matching(after[o], new[ln], "order_id"), after[p], after[c])
+                 .unionByName(e(_matching(before[ln], new[o], "order_id"), new[o], after[p], after[c])))
+        # stored lines that waited for their product or category: seldom any
+        of_products = _matching(before[ln], new[p], "product_id")
+        if not of_products.isEmpty():
+            found = found.unionByName(e(of_products, before[o], new[p], after[c]))
+        of_categories = _matching(before[ln], _matching(before[p], new[c], "category_id"), "product_id")
+        if not of_categories.isEmpty():
+            found = found.unionByName(e(of_categories, before[o], before[p], new[c]))
+        return found
 
     def partial(self, contrib):
         qty = F.col("quantity").cast("bigint")
@@ -202,6 +216,9 @@ class _ProductSales(_Mart):
 MARTS = {"user_sales": _UserSales(), "product_sales": _ProductSales()}
 
 
+LOG_SCHEMA = "epoch long, checkpoint string, batch long, finished boolean"
+
+
 class IncrementalMart:
     """Replicated tables (over optional bases), the membership table, per-epoch
     write-ahead folders and state versions of one mart, under ``root``."""
@@ -236,13 +253,25 @@ class IncrementalMart:
             return spark.createDataFrame([], self.m.schema)
         return versions.where(F.col("epoch") == last).select(*self.m.schema.names)
 
-    def _write_ahead(self, batch: DataFrame, epoch: int) -> str:
-        """Compute the epoch's new rows, increments and members once, before any
-        table changes; a replayed epoch finds them already written."""
+    def _checkpoint(self) -> str:
+        return self.path(f"_checkpoints/{self.m.name}")
+
+    def _latest(self, spark: SparkSession):
+        """The last epoch of the log, or None: epoch, checkpoint, batch, finished."""
+        if not _exists(spark, self.path("log")):
+            return None
+        return (spark.read.schema(LOG_SCHEMA).parquet(self.path("log"))
+                .groupBy("epoch", "checkpoint", "batch").agg(F.max("finished").alias("finished"))
+                .orderBy(F.desc("epoch")).first())
+
+    def _note(self, spark: SparkSession, epoch: int, checkpoint: str, batch: int, finished: bool) -> None:
+        (spark.createDataFrame([(epoch, checkpoint, batch, finished)], LOG_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(self.path("log")))
+
+    def _write_ahead(self, batch: DataFrame, epoch: int) -> None:
+        """Compute the epoch's new rows, increments and members, before any table changes."""
         spark = batch.sparkSession
         wal = self.path(f"wal/epoch={epoch}")
-        if _exists(spark, f"{wal}/done"):
-            return wal
         wh = Warehouse(spark, self.wh.root, self.wh.base)
         parsed = {}
         before, new = {}, {}
@@ -267,29 +296,41 @@ class IncrementalMart:
             .write.mode("overwrite").parquet(f"{wal}/members")
         self.m.increments(contrib, spark.read.parquet(f"{wal}/members")) \
             .write.mode("overwrite").parquet(f"{wal}/increments")
-        spark.createDataFrame([(epoch,)], "epoch long").write.mode("overwrite").parquet(f"{wal}/done")
-        return wal
 
-    def _append_missing(self, rows: DataFrame, path: str, keys: list[str]) -> None:
+    def _append(self, rows: DataFrame, path: str, keys: list[str], again: bool) -> None:
+        """Append rows; if this may have happened before, only those not stored yet."""
         spark = rows.sparkSession
-        if _exists(spark, path):
+        if again and _exists(spark, path):
             have = spark.read.parquet(path).select(*keys)
             rows = rows.join(have, keys, "left_anti")
         rows.write.mode("append").parquet(path)
 
-    def apply(self, batch: DataFrame, epoch: int) -> None:
+    def apply(self, batch: DataFrame, number: int) -> None:
+        """Apply batch ``number`` of the current streaming checkpoint, once."""
         spark = batch.sparkSession
-        wal = self._write_ahead(batch, epoch)
+        checkpoint = spark.read.text(f"{self._checkpoint()}/metadata").first()[0]  # holds its id
+        last = self._latest(spark)
+        if last and not last.finished:
+            self._finish(spark, last.epoch, again=True)
+            self._note(spark, *last[:3], True)
+        if last and (last.checkpoint, last.batch) == (checkpoint, number):
+            return
+        epoch = last.epoch + 1 if last else 0
+        self._write_ahead(batch, epoch)
+        self._note(spark, epoch, checkpoint, number, False)
+        self._finish(spark, epoch)
+        self._note(spark, epoch, checkpoint, number, True)
+
+    def _finish(self, spark: SparkSession, epoch: int, again: bool = False) -> None:
+        """Bring tables, members, state and mart to where the write-ahead folder leads."""
+        wal = self.path(f"wal/epoch={epoch}")
         for spec in self.m.specs:
-            self._append_missing(spark.read.schema(spec.schema).parquet(f"{wal}/{spec.name}"),
-                                 self.wh.path(spec.name), [spec.key])
-        self._append_missing(spark.read.parquet(f"{wal}/members"), self.path("members"),
-                             [*self.m.keys, self.m.member])
-        target = self.path(f"state/epoch={epoch}")
-        if not _exists(spark, f"{target}/_SUCCESS"):  # absent, or cut short by a crash
-            new_state = self.m.add(self.state(spark, before=epoch),
-                                   spark.read.parquet(f"{wal}/increments"))
-            new_state.write.mode("overwrite").parquet(target)
+            self._append(spark.read.schema(spec.schema).parquet(f"{wal}/{spec.name}"),
+                         self.wh.path(spec.name), [spec.key], again)
+        self._append(spark.read.parquet(f"{wal}/members"), self.path("members"),
+                     [*self.m.keys, self.m.member], again)
+        new_state = self.m.add(self.state(spark, before=epoch), spark.read.parquet(f"{wal}/increments"))
+        new_state.write.mode("overwrite").parquet(self.path(f"state/epoch={epoch}"))
         refresh.replace_mart(self.m.mart(self.state(spark)), self.path(f"mart/{self.m.name}"),
                              self.m.name)
 
@@ -297,8 +338,8 @@ class IncrementalMart:
               processing_time: str | None = None):
         self.wh.ensure(self.m.topics)
         writer = (read_stream(self.spark, source, self.m.topics).writeStream
-                  .option("checkpointLocation", self.path(f"_checkpoints/{self.m.name}"))
-                  .foreachBatch(lambda batch, epoch: self.apply(batch, epoch)))
+                  .option("checkpointLocation", self._checkpoint())
+                  .foreachBatch(self.apply))
         if available_now:
             writer = writer.trigger(availableNow=True)
         elif processing_time:

@@ -185,3 +185,51 @@ def test_applying_the_backlog_twice_adds_nothing(spark, odd):
     second = _rows(backlog.apply_backlog(spark, odd, out, "orders"))
     assert first == second
     assert _rows(spark.read.parquet(f"{out}/order_details")) == lines
+
+
+def test_marts_updated_in_place_after_a_merge(spark, odd):
+    """The stored marts end as a rebuild would leave them; a second run writes nothing."""
+    from orderlake.operators import marts
+    from orderlake.plans import backlog, refresh
+    from orderlake.session import new_work_dir
+    root = new_work_dir(spark, "in-place")
+    refresh.refresh_marts(spark, odd, f"{root}/marts")
+    run = lambda: {r.target: (r.rows_before, r.rows_after, r.months_changed)
+                   for r in backlog.refresh_after_backlog(spark, odd, f"{root}/store", f"{root}/marts").collect()}
+    files = lambda: sorted(f for name in refresh.MART_KEYS
+                           for f in refresh.read_mart(spark, f"{root}/marts/{name}", name).inputFiles())
+    first, written = run(), files()
+    merged = backlog.merge_backlog(spark, odd)
+    want = {"user_sales": marts.user_sales(merged.orders.table, merged.users.table),
+            "product_sales": marts.product_sales(merged.order_details.table, merged.orders.table,
+                                                 merged.products.table, merged.categories.table)}
+    for name, mart in want.items():
+        assert _rows(refresh.read_mart(spark, f"{root}/marts/{name}", name)) == _rows(mart)
+        assert first[name][2] > 0
+    assert first["orders"][1] == merged.orders.table.count() > first["orders"][0]
+    second = run()
+    assert all(before == after and not months for before, after, months in second.values())
+    assert {t: r[0] for t, r in second.items()} == {t: r[1] for t, r in first.items()}
+    assert files() == written
+
+
+def test_conflicts_with_stored_rows_match_plain_python(spark, sf001):
+    messages = {(m["topic"], m["partition"], m["offset"]): m for name in ("topic_messages", "topic_replay")
+                for m in brute.load_messages(os.path.join(sf001, f"{name}.parquet"))}.values()
+    want = set()
+    for spec in S.STORE_TABLES:
+        stored = {r[0]: r for r in _table(sf001, spec.store_name, spec)}
+        sent = []
+        for m in messages:
+            doc = brute.parse_doc(m["value"]) if m["topic"] == spec.topic else None
+            if doc is None:
+                continue
+            if spec is S.ORDER_DETAILS:
+                sent += [brute.decode(e, spec) for e in brute.line_elements(doc)]
+            else:
+                sent.append(brute.decode(doc, spec))
+        known = [r for r in sent if brute.valid(r, spec) and r[0] in stored]
+        differ = [r[0] for r in known if r != stored[r[0]]]
+        want.add((spec.name, len(differ), len(set(differ)), len(known) - len(differ)))
+    assert _rows(jobs.backlog_conflicts(spark, sf001)) == want
+    assert sum(w[1] for w in want) > 0

@@ -66,11 +66,30 @@ def test_stored_mart_files_are_in_key_order(spark, sf001, tmp_path):
         assert tiers == sorted(tiers)
 
 
-def test_second_merge_adds_nothing_to_the_quarantine(spark, sf001, tmp_path):
+def test_second_merge_adds_nothing_to_the_quarantine(spark, odd, tmp_path):
     from orderlake.streaming.replicate import Warehouse
 
     counts = []
     for _ in range(2):
-        table = backlog.apply_backlog(spark, sf001, str(tmp_path), S.USERS.name)
+        table = backlog.apply_backlog(spark, odd, str(tmp_path), S.USERS.name)
         counts.append((table.count(), Warehouse(spark, str(tmp_path), {}).quarantine("backlog").count()))
     assert counts[0] == counts[1] and counts[0][1] > 0
+
+
+def test_a_missing_category_gets_a_chain_and_the_product_its_leaf(spark):
+    requests = spark.createDataFrame([(1, 7), (2, 99), (3, None)], "product_id long, category_id long")
+    stored = spark.createDataFrame([(7, "Tea", None)], "category_id long, name string, parent_category_id long")
+    found, new = categories.resolve_categories(requests, stored, 7, ("Shop", "New", "Unsorted"))
+    assert {tuple(r) for r in found.collect()} == {(1, 7, False), (2, 10, True), (3, 13, True)}
+    assert sorted(map(tuple, new.collect())) == [(8, "Shop", None), (9, "New", 8), (10, "Unsorted", 9),
+                                                 (11, "Shop", None), (12, "New", 11), (13, "Unsorted", 12)]
+
+
+def test_users_registered_in_an_empty_store(spark):
+    row = lambda id, first: (id, first, "B", "a@b.example", "1", None, "Gold")
+    requests = spark.createDataFrame([row(5, "A"), row(5, "A"), row(3, "x" * 256), row(9, "\U0001f600" * 255)],
+                                     "source_user_id long, first_name string, last_name string, email string, "
+                                     "phone_number string, registration_date timestamp, loyalty_status string")
+    users, rejected = capture.register_users(requests, None)
+    assert sorted((r.user_id, r.source_user_id) for r in users.collect()) == [(1, 5), (2, 5), (3, 9)]
+    assert [r.source_user_id for r in rejected.collect()] == [3]

@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from orderlake import jobs
-from orderlake.operators import analytics, categories, keys, quality
+from orderlake.operators import analytics, categories, keys, quality, recommend
 from tests.oracle import assert_same
 
 CASES = [
@@ -33,6 +33,7 @@ CASES = [
     ("category_paths", categories.CATEGORY_PATHS_SQL, ["category_id"]),
     ("product_sales_by_root_category", categories.PRODUCT_SALES_BY_ROOT_CATEGORY_SQL,
      ["order_month", "root_id"]),
+    ("recommend_products", recommend.RECOMMEND_PRODUCTS_SQL, ["user_id", "rank"]),
     ("assign_keys", keys.ASSIGN_KEYS_SQL, ["order_id"]),
 ]
 

@@ -204,3 +204,31 @@ def test_incremental_marts_replay_and_batches(spark, odd, name):
     last = spark.read.parquet(f"{folder}/live/state").agg(F.max("epoch")).first()[0]
     job.apply(msgs.where(ts > q2), last)       # replay of the last epoch
     assert _rows(job.mart()) == got
+
+
+@pytest.mark.parametrize("name", ["user_sales", "product_sales"])
+def test_live_mart_after_a_crash_and_a_lost_checkpoint(spark, odd, name, monkeypatch):
+    """A batch cut short before its mart was written, then new messages under a fresh
+    checkpoint, end in the mart of an undisturbed run."""
+    from orderlake.streaming import incremental
+    folder = new_work_dir(spark, "interrupted")
+    msgs = store.backlog(spark, odd)
+    middle = msgs.approxQuantile("offset", [0.5], 0.0)[0]
+    msgs.where(F.col("offset") <= middle).coalesce(1).write.parquet(f"{folder}/in/part=0")
+    source = TopicSource(path=f"{folder}/in")
+    job = incremental.IncrementalMart(spark, f"{folder}/live", name)
+
+    def fail(*args):
+        raise RuntimeError("made-up failure for the test")
+    with monkeypatch.context() as broken:
+        broken.setattr(incremental.refresh, "replace_mart", fail)
+        with pytest.raises(Exception):
+            RS.await_all([job.start(source)])
+    msgs.where(F.col("offset") > middle).coalesce(1).write.parquet(f"{folder}/in/part=1")
+    monkeypatch.setattr(job, "_checkpoint", lambda: f"{folder}/fresh")
+    RS.await_all([job.start(source)])
+    # the same two parts in two undisturbed batches
+    calm = incremental.IncrementalMart(spark, f"{folder}/calm", name)
+    RS.await_all([calm.start(TopicSource(path=f"{folder}/in", max_files_per_trigger=1))])
+    want = _rows(calm.mart())
+    assert want and _rows(job.mart()) == want
