@@ -140,7 +140,7 @@ def publish_order_documents(spark: SparkSession, store_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ replication
 
-def _replicated(spark: SparkSession, store_dir: str, topics_: list[str]) -> "replicate_stream.Warehouse":
+def _replicated(spark: SparkSession, store_dir: str, topics_: list[str]) -> "replicate_stream.Replica":
     _ready(spark)
     source = topics.TopicSource(path=store.table_path(store_dir, store.BACKLOG))
     return replicate_stream.replicate(spark, source, _session.new_work_dir(spark, "replica"), topics_)

@@ -68,77 +68,74 @@ def same_row(cols: list[str], left: str = "a", right: str = "b") -> Column:
                   [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in cols])
 
 
-def _quarantine(df: DataFrame, target: str, reason: str | Column, key: str | None,
-                raw: str, line_pos: str | None = None) -> DataFrame:
-    return df.select(
-        F.lit(target).alias("target"),
-        (F.lit(reason) if isinstance(reason, str) else reason).alias("reason"),
-        F.col("topic"), F.col("partition"), F.col("offset"),
-        (F.col(line_pos) if line_pos else F.lit(None)).cast("int").alias("line_pos"),
-        F.col("timestamp").alias("broker_time"),
-        (F.col(key) if key else F.lit(None)).cast("bigint").alias("entity_id"),
-        F.col(raw).alias("raw"))
-
-
-def _source(raw: str, line_pos: str | None) -> Column:
-    """Where a row came from, kept with accepted rows for later quarantine."""
-    return F.struct(F.col("topic"), F.col("partition"), F.col("offset"),
-                    (F.col(line_pos) if line_pos else F.lit(None)).cast("int").alias("line_pos"),
-                    F.col("timestamp"), F.col(raw).alias("raw"))
-
-
-def pick_first(valid: DataFrame, spec: S.TableSpec, order: list[str], target: str,
-               raw: str, line_pos: str | None = None) -> Classified:
+#: Where a row came from: its message, its place in an order's array, its payload.
+ORIGIN = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("line_pos", T.IntegerType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("raw", T.StringType()),
+])
+POSITION = ["topic", "partition", "offset", "line_pos"]
+
+
+@dataclass
+class Decoded:
+    """Valid rows of one target with their origin, and quarantined messages."""
+    valid: DataFrame
+    quarantine: DataFrame
+
+
+def _quarantine(df: DataFrame, spec: S.TableSpec, reason: Column) -> DataFrame:
+    return df.select(F.lit(spec.name).alias("target"), reason.alias("reason"), *POSITION,
+                     F.col("timestamp").alias("broker_time"),
+                     F.col(spec.key).cast("bigint").alias("entity_id"), "raw")
+
+
+def decode(parsed: DataFrame, spec: S.TableSpec) -> Decoded:
+    """Decode and validate the rows that a topic's messages hold for one table.
+
+    ``parsed`` holds distinct messages of the topic with ``with_payload`` columns.
+    """
+    if spec is S.ORDER_DETAILS:  # the header's table reports unparseable messages
+        rows = (M.order_line_candidates(parsed).withColumnRenamed("line_text", "raw")
+                .withColumn("parsed", F.lit(True)))
+    else:
+        rows = M.fence(parsed.select("topic", "partition", "offset", "timestamp",
+                                     F.lit(None).cast("int").alias("line_pos"),
+                                     F.col("value_text").alias("raw"),
+                                     F.col("doc").isNotNull().alias("parsed"),
+                                     *J.decode_columns(F.col("doc"), spec)))
+    ok = F.col("parsed") & is_valid(spec)
+    reason = F.when(F.col("parsed"), F.lit(INVALID)).otherwise(F.lit(UNPARSEABLE))
+    return Decoded(rows.where(ok).select(*spec.names, *ORIGIN.names),
+                   _quarantine(rows.where(~ok), spec, reason))
+
+
+def earliest(valid: DataFrame, spec: S.TableSpec, keep: list[str] | None = None) -> DataFrame:
+    """The earliest valid row per key, with the columns or expressions of ``keep``."""
+    order = F.struct("timestamp", "partition", "offset", "line_pos")
+    return (valid.groupBy(spec.key)
+            .agg(F.min_by(F.struct(*(keep or spec.names)), order).alias("w")).select("w.*"))
+
+
+def pick_first(valid: DataFrame, spec: S.TableSpec) -> Classified:
     """Earliest valid row per key; differing later rows become conflicts.
 
     ``accepted`` carries the winner's origin in a ``_src`` struct column.
     """
-    key = spec.key
-    ordering = F.struct(*[F.col(c) for c in order])
-    accepted = (valid.withColumn("_src", _source(raw, line_pos))
-                .groupBy(key)
-                .agg(F.min_by(F.struct(*spec.names, "_src"), ordering).alias("w"))
-                .select("w.*"))
-    a, b = valid.alias("a"), accepted.alias("b")
-    same_position = (F.col("a.partition").eqNullSafe(F.col("b._src.partition"))
-                     & F.col("a.offset").eqNullSafe(F.col("b._src.offset")))
-    if line_pos:
-        same_position = same_position & F.col(f"a.{line_pos}").eqNullSafe(F.col("b._src.line_pos"))
-    losers = (a.join(b, F.col(f"a.{key}") == F.col(f"b.{key}"), "inner")
-              .where(~same_position & ~same_row(spec.names))
-              .select("a.*"))
-    conflicts = _quarantine(losers, target, CONFLICT, key, raw, line_pos)
-    return Classified(accepted, conflicts)
-
-
-def classify_entities(parsed: DataFrame, spec: S.TableSpec, target: str | None = None) -> Classified:
-    """Decode, validate and de-duplicate one entity topic.
+    accepted = earliest(valid.withColumn("_src", F.struct(*ORIGIN.names)), spec, [*spec.names, "_src"])
+    losers = (valid.alias("a").join(accepted.alias("b"), F.col(f"a.{spec.key}") == F.col(f"b.{spec.key}"))
+              .where(~same_row(spec.names)).select("a.*"))
+    return Classified(accepted, _quarantine(losers, spec, F.lit(CONFLICT)))
 
-    ``parsed`` holds distinct messages of the topic with ``with_payload`` columns.
-    """
-    target = target or spec.name
-    decoded = M.fence(parsed.select("topic", "partition", "offset", "timestamp", "value_text",
-                                    F.col("doc").isNotNull().alias("parsed"),
-                                    *J.decode_columns(F.col("doc"), spec)))
-    unparseable = _quarantine(decoded.where(~F.col("parsed")), target, UNPARSEABLE, None,
-                              "value_text")
-    ok = is_valid(spec)
-    invalid = _quarantine(decoded.where(F.col("parsed") & ~ok), target, INVALID, spec.key,
-                          "value_text")
-    first = pick_first(decoded.where(F.col("parsed") & ok), spec,
-                       ["timestamp", "partition", "offset"], target, "value_text")
-    return Classified(first.accepted, unparseable.unionByName(invalid).unionByName(first.quarantine))
-
-
-def classify_lines(parsed_orders: DataFrame) -> Classified:
-    """Validate and de-duplicate the lines embedded in parsed order messages."""
-    spec = S.ORDER_DETAILS
-    lines = M.order_line_candidates(parsed_orders)
-    ok = is_valid(spec)
-    invalid = _quarantine(lines.where(~ok), spec.name, INVALID, spec.key, "line_text", "line_pos")
-    first = pick_first(lines.where(ok), spec, ["timestamp", "partition", "offset", "line_pos"],
-                       spec.name, "line_text", "line_pos")
-    return Classified(first.accepted, invalid.unionByName(first.quarantine))
+
+def classify(parsed: DataFrame, spec: S.TableSpec) -> Classified:
+    """Decode, validate and de-duplicate the rows of one table."""
+    decoded = decode(parsed, spec)
+    first = pick_first(decoded.valid, spec)
+    return Classified(first.accepted, decoded.quarantine.unionByName(first.quarantine))
 
 
 def parsed_topic(messages: DataFrame, topic: str) -> DataFrame:
@@ -148,9 +145,7 @@ def parsed_topic(messages: DataFrame, topic: str) -> DataFrame:
 
 def replicate(messages: DataFrame, spec: S.TableSpec) -> Classified:
     """Accepted rows and quarantine of one target table from a message backlog."""
-    if spec is S.ORDER_DETAILS:
-        return classify_lines(parsed_topic(messages, S.ORDERS.topic))
-    return classify_entities(parsed_topic(messages, spec.topic), spec)
+    return classify(parsed_topic(messages, spec.topic), spec)
 
 
 @dataclass

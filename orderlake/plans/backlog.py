@@ -47,8 +47,8 @@ def classify_backlog(messages: DataFrame) -> dict[str, R.Classified]:
         S.USERS.name: R.replicate(messages, S.USERS),
         S.PRODUCTS.name: R.replicate(messages, S.PRODUCTS),
         S.CATEGORIES.name: R.replicate(messages, S.CATEGORIES),
-        S.ORDERS.name: R.classify_entities(orders_parsed, S.ORDERS),
-        S.ORDER_DETAILS.name: R.classify_lines(orders_parsed),
+        S.ORDERS.name: R.classify(orders_parsed, S.ORDERS),
+        S.ORDER_DETAILS.name: R.classify(orders_parsed, S.ORDER_DETAILS),
     }
 
 
@@ -140,12 +140,8 @@ def apply_backlog(spark, store_dir: str, out_root: str, table: str) -> DataFrame
     messages = store.backlog(spark, store_dir)
     quarantined, held = [], []
     parsed = R.parsed_topic(messages, specs[0].topic).persist()
-    if S.ORDERS in specs:
-        classified = [(S.ORDERS, R.classify_entities(parsed, S.ORDERS)),
-                      (S.ORDER_DETAILS, R.classify_lines(parsed))]
-    else:
-        classified = [(specs[0], R.classify_entities(parsed, specs[0]))]
-    for spec, c in classified:
+    for spec in specs:
+        c = R.classify(parsed, spec)
         accepted = c.accepted.persist()
         merged = R.merge_into(wh.table(spec), accepted, spec, prune=True)
         merged.added.write.mode("append").parquet(wh.path(spec.name))

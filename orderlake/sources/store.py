@@ -28,11 +28,10 @@ REPLAY = "topic_replay"
 def table_path(root: str, name: str) -> str:
     """Path of a table inside a store folder (``name.parquet`` if it exists)."""
     plain = f"{root.rstrip('/')}/{name}"
-    if not _is_local(root):
-        return f"{root.rstrip('/')}/{{{name},{name}.parquet}}"   # either name, by glob
-    if os.path.exists(_local(plain)):
-        return plain
-    return plain + ".parquet"
+    for path in (plain, plain + ".parquet"):
+        if _is_local(root) and os.path.exists(_local(path)):
+            return path
+    return f"{root.rstrip('/')}/{{{name},{name}.parquet}}"   # either name, by glob
 
 
 def read_table(spark: SparkSession, root: str, spec: S.TableSpec) -> DataFrame:
@@ -79,8 +78,6 @@ def _local(path: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet dataset can be read at ``path``."""
-    if _is_local(path) and not os.path.exists(_local(path)):
-        return False
     try:
         spark.read.parquet(path).schema
         return True
@@ -118,8 +115,6 @@ def replace_table(df: DataFrame, folder: str, partition_by: list[str] | None = N
 def current_version(folder: str, spark: SparkSession | None = None) -> str | None:
     """Folder of the table's current version, or None before the first write."""
     spark = spark or SparkSession.getActiveSession()
-    if _is_local(folder) and not os.path.isdir(_local(_log(folder))):
-        return None
     try:
         row = spark.read.schema("version string").parquet(_log(folder)) \
             .agg(F.max("version")).first()

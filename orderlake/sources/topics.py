@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schemas as S
+from orderlake.sources import store
 
 
 @dataclass(frozen=True)
@@ -77,13 +78,20 @@ def write_messages(messages: DataFrame, path: str | None = None,
     """Append keyed messages (``topic, key, value`` as text) to a topic sink.
 
     With ``kafka_options`` the rows go to Kafka (topic taken from the row);
-    otherwise they are appended to a Parquet folder in the broker's layout.
+    otherwise they are appended to a Parquet folder with the columns a broker delivers.
+    There each task writes a partition, whose offsets continue after the highest in the
+    folder, and all rows carry the time of the append.  One writer at a time may append.
     """
+    rows = messages.select("topic", F.col("key").cast("binary").alias("key"),
+                           F.col("value").cast("binary").alias("value"))
     if kafka_options:
-        (messages.select("topic", F.col("key").cast("binary").alias("key"),
-                         F.col("value").cast("binary").alias("value"))
-         .write.format("kafka").options(**kafka_options).save())
+        rows.write.format("kafka").options(**kafka_options).save()
         return
-    (messages.select("topic", F.col("key").cast("binary").alias("key"),
-                     F.col("value").cast("binary").alias("value"))
-     .write.mode("append").parquet(path))
+    spark = messages.sparkSession
+    last = -1
+    if store.exists(spark, path):
+        last = spark.read.schema(S.MESSAGE_SCHEMA).parquet(path).agg(F.coalesce(F.max("offset"), F.lit(-1))).first()[0]
+    in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    (rows.withColumns({"partition": F.spark_partition_id(), "offset": in_task + F.lit(last + 1),
+                       "timestamp": F.current_timestamp(), "timestamp_type": F.lit(0)})
+     .select(*S.MESSAGE_SCHEMA.names).write.mode("append").parquet(path))

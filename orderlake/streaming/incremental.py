@@ -279,10 +279,7 @@ class IncrementalMart:
             topic = spec.topic
             if topic not in parsed:
                 parsed[topic] = R.parsed_topic(batch, topic)
-            if spec is S.ORDER_DETAILS:
-                accepted = R.classify_lines(parsed[topic]).accepted
-            else:
-                accepted = R.classify_entities(parsed[topic], spec).accepted
+            accepted = R.classify(parsed[topic], spec).accepted
             before[spec.name] = wh.table(spec)
             added = R.merge_into(before[spec.name], accepted, spec, prune=True).added
             added.write.mode("overwrite").parquet(f"{wal}/{spec.name}")

@@ -5,14 +5,12 @@ hands each micro-batch to ``foreachBatch``.  The orders topic is decoded once
 per micro-batch and feeds both the ``orders`` and ``order_details`` tables, so
 headers and lines always advance together.
 
-Each micro-batch is applied with the rules of ``operators.replication`` and
-written idempotently:
-
-* accepted rows are merged against the keys the table already holds (only new
-  keys are appended; equal re-sends are dropped; differing ones quarantined),
-  so replaying a batch after a crash or a lost checkpoint adds nothing;
-* rejected messages go to a ``_quarantine`` table with the raw payload, the
-  reason and the message position, de-duplicated on that position.
+A micro-batch costs what it brings.  Its valid rows are appended to the table's folder
+with their origin, rejected messages to ``_quarantine`` with payload and reason; a
+position that is already there is left out, so a batch replayed after a crash or a lost
+checkpoint adds nothing.  Reading a table takes the earliest row of each key, and
+later rows that differ from it are quarantined as conflicts.  The result is thus the
+same in whatever order and batches the messages arrive.
 
 Checkpoints live under the warehouse folder, one per query, so a stopped
 replication resumes where it left off.  If one query fails, all are stopped.
@@ -21,7 +19,6 @@ replication resumes where it left off.  If one query fails, all are stopped.
 from __future__ import annotations
 
 import logging
-import os
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -67,7 +64,7 @@ class Warehouse:
         topics = topics or list(TOPIC_TARGETS)
         for topic in topics:
             for spec in TOPIC_TARGETS[topic]:
-                self.spark.createDataFrame([], spec.schema).write.mode("ignore") \
+                self.spark.createDataFrame([], self.schema(spec)).write.mode("ignore") \
                     .parquet(self.path(spec.name))
             self.spark.createDataFrame([], R.QUARANTINE_SCHEMA).write.mode("ignore") \
                 .parquet(self.quarantine_path(topic))
@@ -78,15 +75,19 @@ class Warehouse:
         never commit into the same output directory."""
         return self.path(f"{QUARANTINE}/source={topic}")
 
+    def schema(self, spec: S.TableSpec) -> T.StructType:
+        """Columns of the files in a table's folder."""
+        return spec.schema
+
+    def appended(self, spec: S.TableSpec) -> DataFrame:
+        """All rows in a table's folder (none before the first append)."""
+        if not store.exists(self.spark, self.path(spec.name)):
+            return self.spark.createDataFrame([], self.schema(spec))
+        return self.spark.read.schema(self.schema(spec)).parquet(self.path(spec.name))
+
     def delta(self, spec: S.TableSpec) -> DataFrame:
-        """Rows replication has appended so far (none before the first append)."""
-        path = self.path(spec.name)
-        local = "://" not in path or path.startswith("file:")
-        present = (os.path.isdir(path[5:] if path.startswith("file:") else path) if local
-                   else store.exists(self.spark, path))
-        if not present:
-            return self.spark.createDataFrame([], spec.schema)
-        return self.spark.read.schema(spec.schema).parquet(self.path(spec.name))
+        """Rows the table has gained over its base."""
+        return self.appended(spec)
 
     def table(self, spec: S.TableSpec) -> DataFrame:
         """The table as it stands: base rows plus replicated rows."""
@@ -96,6 +97,10 @@ class Warehouse:
 
     def quarantine(self, topic: str | None = None) -> DataFrame:
         """Quarantined rows, of one topic's query or of all."""
+        return self.rejected(topic)
+
+    def rejected(self, topic: str | None = None) -> DataFrame:
+        """Rows of the quarantine folder, of one topic's query or of all."""
         if topic:
             if not store.exists(self.spark, self.quarantine_path(topic)):
                 return self.spark.createDataFrame([], R.QUARANTINE_SCHEMA)
@@ -104,8 +109,34 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(self.path(QUARANTINE)).drop("source")
 
 
+class Replica(Warehouse):
+    """Tables kept by streaming replication.
+
+    A table's folder holds every valid row received, with its origin.  Which of them
+    is the earliest of its key, and which conflict with it, is settled on reading.
+    """
+
+    def schema(self, spec: S.TableSpec) -> T.StructType:
+        return T.StructType([*spec.schema.fields, *R.ORIGIN.fields])
+
+    def delta(self, spec: S.TableSpec) -> DataFrame:
+        rows = R.earliest(self.appended(spec), spec)
+        base = self.base.get(spec.name)
+        return rows if base is None else rows.join(base.select(spec.key), spec.key, "left_anti")
+
+    def quarantine(self, topic: str | None = None) -> DataFrame:
+        """Rejected messages, and rows that differ from the base's or the earliest of their key."""
+        parts = [self.rejected(topic)]
+        for spec in [spec for name in ([topic] if topic else TOPIC_TARGETS) for spec in TOPIC_TARGETS[name]]:
+            first = R.pick_first(self.appended(spec), spec)
+            parts.append(first.quarantine)
+            if spec.name in self.base:
+                parts.append(R.merge_into(self.base[spec.name], first.accepted, spec).quarantine)
+        return reduce(DataFrame.unionByName, parts)
+
+
 def append_quarantine(wh: Warehouse, topic: str, rows: DataFrame) -> None:
-    have = wh.quarantine(topic).select(*QUARANTINE_KEY)
+    have = wh.rejected(topic).select(*QUARANTINE_KEY)
     cond = reduce(lambda a, b: a & b,
                   [F.col(f"n.{c}").eqNullSafe(F.col(f"h.{c}")) for c in QUARANTINE_KEY])
     fresh = (rows.dropDuplicates(QUARANTINE_KEY).alias("n")
@@ -113,56 +144,38 @@ def append_quarantine(wh: Warehouse, topic: str, rows: DataFrame) -> None:
     fresh.select(*R.QUARANTINE_COLUMNS).write.mode("append").parquet(wh.quarantine_path(topic))
 
 
-def apply_batch(batch: DataFrame, wh: Warehouse, topic: str,
-                keep_added: bool = False) -> dict[str, DataFrame]:
-    """Apply one micro-batch of ``topic`` to the warehouse.
-
-    With ``keep_added`` the rows appended to each table are returned (for
-    callers that refresh what depends on them); they are first materialized in
-    the shared checkpoint folder, because they are defined against the very
-    table they are appended to.
-    """
+def apply_batch(batch: DataFrame, replica: Replica, topic: str) -> None:
+    """Append what one micro-batch of ``topic`` brings to the tables and the quarantine."""
     parsed = R.parsed_topic(batch, topic).persist(StorageLevel.MEMORY_AND_DISK)
-    added: dict[str, DataFrame] = {}
-    cached = [parsed]
     try:
-        quarantined = []
+        low, high = parsed.agg(F.min("offset"), F.max("offset")).first()
+        if low is None:
+            return
+        rejected = []
         for spec in TOPIC_TARGETS[topic]:
-            if spec is S.ORDER_DETAILS:
-                c = R.classify_lines(parsed)
-            else:
-                c = R.classify_entities(parsed, spec)
-            accepted = c.accepted.persist(StorageLevel.MEMORY_AND_DISK)
-            cached.append(accepted)
-            merged = R.merge_into(wh.table(spec), accepted, spec, prune=True)
-            if keep_added:
-                new_rows = merged.added.checkpoint(eager=True)
-                added[spec.name] = new_rows
-            else:
-                new_rows = merged.added
-            new_rows.write.mode("append").parquet(wh.path(spec.name))
-            quarantined += [c.quarantine, merged.quarantine]
-        append_quarantine(wh, topic, reduce(DataFrame.unionByName, quarantined))
+            decoded = R.decode(parsed, spec)
+            # literal bounds let Parquet statistics skip what was received long before
+            known = replica.appended(spec).where(F.col("offset").between(low, high))
+            seen = reduce(lambda a, b: a & b, [F.col(f"n.{c}").eqNullSafe(F.col(f"k.{c}")) for c in R.POSITION])
+            (decoded.valid.alias("n").join(known.select(*R.POSITION).alias("k"), seen, "left_anti")
+             .write.mode("append").parquet(replica.path(spec.name)))
+            rejected.append(decoded.quarantine)
+        append_quarantine(replica, topic, reduce(DataFrame.unionByName, rejected))
     finally:
-        for df in cached:
-            df.unpersist()
-    return added
+        parsed.unpersist()
 
 
-def _batch_writer(wh_root: str, base: dict[str, DataFrame], topic: str, after=None):
+def _batch_writer(root: str, base: dict[str, DataFrame], topic: str):
     def process(batch: DataFrame, epoch_id: int) -> None:
-        wh = Warehouse(batch.sparkSession, wh_root, base)
-        added = apply_batch(batch, wh, topic, keep_added=after is not None)
-        if after is not None:
-            after(batch.sparkSession, wh, topic, added, epoch_id)
+        apply_batch(batch, Replica(batch.sparkSession, root, base), topic)
     return process
 
 
-def start(spark: SparkSession, source: TopicSource, wh: Warehouse,
+def start(spark: SparkSession, source: TopicSource, wh: Replica,
           topics: list[str] | None = None, available_now: bool = True,
-          processing_time: str | None = None, after=None,
+          processing_time: str | None = None,
           name_prefix: str = "replicate") -> list[StreamingQuery]:
-    """Start one streaming query per topic; ``after`` runs after each micro-batch."""
+    """Start one streaming query per topic."""
     wh.ensure(topics)
     queries = []
     for topic in topics or list(TOPIC_TARGETS):
@@ -170,7 +183,7 @@ def start(spark: SparkSession, source: TopicSource, wh: Warehouse,
         writer = (stream.writeStream
                   .queryName(f"{name_prefix}_{topic}_{wh.root.rsplit('/', 1)[-1]}")
                   .option("checkpointLocation", wh.checkpoint(f"{name_prefix}_{topic}"))
-                  .foreachBatch(_batch_writer(wh.root, wh.base, topic, after)))
+                  .foreachBatch(_batch_writer(wh.root, wh.base, topic)))
         if available_now:
             writer = writer.trigger(availableNow=True)
         elif processing_time:
@@ -199,14 +212,14 @@ def await_all(queries: list[StreamingQuery]) -> None:
 
 
 def replicate(spark: SparkSession, source: TopicSource, warehouse_root: str,
-              topics: list[str] | None = None, base: dict[str, DataFrame] | None = None) -> Warehouse:
+              topics: list[str] | None = None, base: dict[str, DataFrame] | None = None) -> Replica:
     """Consume everything available now from ``source`` into the warehouse."""
-    wh = Warehouse(spark, warehouse_root, base or {})
+    wh = Replica(spark, warehouse_root, base or {})
     await_all(start(spark, source, wh, topics, available_now=True))
     return wh
 
 
-def summary(wh: Warehouse) -> DataFrame:
+def summary(wh: Replica) -> DataFrame:
     """Rows held and quarantined per target table (five rows, zeros included)."""
     spark = wh.spark
     counts = reduce(DataFrame.unionByName, [

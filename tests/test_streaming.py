@@ -51,7 +51,7 @@ def test_replication_restart_and_lost_checkpoint(spark, sf001):
     RS.replicate(spark, source, root)                       # resume: nothing new
     assert {s.name: wh.delta(s).count() for s in S.STORE_TABLES} == counts
     # a lost checkpoint: the same tables, fresh checkpoints, the whole topic again
-    RS.await_all(RS.start(spark, source, RS.Warehouse(spark, root), name_prefix="replay"))
+    RS.await_all(RS.start(spark, source, RS.Replica(spark, root), name_prefix="replay"))
     assert {s.name: _rows(wh.delta(s)) for s in S.STORE_TABLES} == first
     assert wh.quarantine().count() == q1
 
@@ -158,22 +158,59 @@ def test_product_sales_skipped_when_user_sales_fails(spark, sf001, monkeypatch):
     assert built == []
 
 
-def test_replication_over_several_micro_batches(spark, odd):
-    """The backlog split by broker time into three files, one file per micro-batch,
-    replicates to exactly the tables one batch gives."""
+@pytest.mark.parametrize("latest_first", [False, True])
+def test_replication_over_several_micro_batches(spark, odd, latest_first):
+    """The backlog split by broker time into three files, one per micro-batch and read in
+    either order, gives exactly the tables and the quarantine that one batch gives."""
     folder = new_work_dir(spark, "split-backlog")
     msgs = store.backlog(spark, odd)
     ts = F.unix_micros("timestamp")
     q1, q2 = [float(x) for x in msgs.select(ts.alias("t")).approxQuantile("t", [0.33, 0.66], 0.0)]
     parts = [msgs.where(ts <= q1), msgs.where((ts > q1) & (ts <= q2)), msgs.where(ts > q2)]
-    for i, part in enumerate(parts):
+    for i, part in enumerate(reversed(parts) if latest_first else parts):
         part.coalesce(1).write.parquet(f"{folder}/in/part={i}")
     source = TopicSource(path=f"{folder}/in", max_files_per_trigger=1)
     wh = RS.replicate(spark, source, f"{folder}/out")
-    single = RS.replicate(spark, TopicSource(path=store.table_path(odd, store.BACKLOG)),
-                          f"{folder}/single")
+    classified = backlog.classify_backlog(msgs)
     for spec in S.STORE_TABLES:
-        assert _rows(wh.delta(spec)) == _rows(single.delta(spec)), spec.name
+        assert _rows(wh.delta(spec)) == _rows(classified[spec.name].accepted.select(*spec.names)), spec.name
+    got = _rows(wh.quarantine())
+    assert got == set().union(*[_rows(c.quarantine) for c in classified.values()])
+    assert {row[1] for row in got} >= {"conflict", "invalid"}
+
+
+def test_earlier_message_replaces_a_later_one_but_no_base_row(spark):
+    """Made-up categories: the later message arrives first, one id is stored already."""
+    folder = new_work_dir(spark, "late-arrival")
+
+    def send(part, offset, time, id, name):
+        value = f'{{"category_id": {id}, "name": "{name}", "parent_category_id": null}}'
+        return ("product_categories", part, offset, dt.datetime(2024, 1, 1, time), 0, None, value.encode())
+    first = [send(0, 5, 9, 1, "late"), send(0, 6, 9, 2, "other")]
+    second = [send(1, 1, 8, 1, "early"), send(1, 2, 10, 1, "late")]
+    base = {S.CATEGORIES.name: spark.createDataFrame([(2, "stored", None)], S.CATEGORIES.schema)}
+    replica = RS.Replica(spark, folder, base).ensure(["product_categories"])
+    for rows in (first, second, first):  # the last one is a replay
+        RS.apply_batch(spark.createDataFrame(rows, S.MESSAGE_SCHEMA), replica, "product_categories")
+    assert _rows(replica.table(S.CATEGORIES)) == {(1, "early", None), (2, "stored", None)}
+    assert replica.appended(S.CATEGORIES).count() == 4
+    lost = replica.quarantine("product_categories").select("reason", "entity_id", "offset").collect()
+    assert sorted(map(tuple, lost)) == [("conflict", 1, 2), ("conflict", 1, 5), ("conflict", 2, 6)]
+
+
+def test_published_topic_is_monitored_and_replicated_as_it_is(spark, sf001):
+    from orderlake.operators import messages
+    from orderlake.sources.topics import write_messages
+    from orderlake.streaming import monitor
+    folder = new_work_dir(spark, "published")
+    users = store.users(spark, sf001)
+    for half in (0, 1):
+        write_messages(messages.to_messages(users.where(F.col("user_id") % 2 == half), S.USERS), f"{folder}/topic")
+    source = TopicSource(path=f"{folder}/topic")
+    total = users.count()
+    assert spark.read.parquet(source.path).select("partition", "offset").distinct().count() == total
+    assert _rows(RS.replicate(spark, source, f"{folder}/out", ["users"]).delta(S.USERS)) == _rows(users)
+    assert monitor.run_message_rate(spark, source, f"{folder}/rate").agg(F.sum("messages")).first()[0] == total
 
 
 @pytest.mark.parametrize("name", ["user_sales", "product_sales"])
