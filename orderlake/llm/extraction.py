@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 #: Elements whose content isn't text of the page.
 HIDDEN = "script|style|title|textarea|noscript|template|svg|iframe|select|button"
+#: Those of them that a slash at the end of the tag leaves empty; the others hold raw text up to their end tag.
+CLOSABLE = "template|svg|select|button"
 #: Elements that end a run of text.
 BLOCKS = frozenset((
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure "
@@ -31,7 +33,8 @@ BLOCKS = frozenset((
 #: Elements that a new one of the same kind closes.
 SIBLINGS = frozenset("p li dd dt td th tr".split())
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>?"
+    rf"""<!--.*?(?:-->|\Z)|<(?:{CLOSABLE})(?=[\s/])(?:[^>"']|"[^"]*"|'[^']*')*+(?<=/)>"""
+    rf"|<({HIDDEN})(?=[\s/>])[^>]*>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)|<[!?][^>]*>?"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+[^>]*)>?""", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _SPACE = re.compile(r"\s+")

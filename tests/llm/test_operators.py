@@ -190,6 +190,14 @@ def test_articles_of_pages_with_unseen_layout(spark):
     assert extraction.extract_main_text(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("tag", [
+    "<svg/>", "<svg class='icon' data-to='a>b' />", "<SVG\n/>", "<button type='button'/>", "<button-group>", "<select-box size=2></select-box>",
+    "<title-bar/>", "<svg><path d='M0'/>hidden</svg>", "<button title='a/'>hidden</button>", "<script>'hidden'</script async>", "<style>hidden</style/>"])
+def test_hidden_elements_end_where_they_are_closed(tag):
+    page = f"<main><p>First.</p>{tag}<p>Second {tag}half.</p></main><p>Last.</p>"
+    assert [b.text for b in extraction.leaf_blocks(page)] == ["First.", "Second half.", "Last."]
+
+
 def test_page_model_on_held_out_pages():
     model, held_out = extraction.default_model(), extraction.labelled_pages(200, seed=11)
     right = [a == b for blocks, labels in held_out for a, b in zip(model.label(blocks), labels)]
