@@ -17,33 +17,33 @@ from orderlake.llm.scratch import stored
 LEAST_LIKENESS = 0.1
 
 
-def _only(docs: DataFrame, ids: DataFrame, how: str = "left_semi", once: bool = False) -> DataFrame:
-    """The documents whose id is in ``ids``, a null id included, or those whose isn't.
+def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose id is in ``ids``, a null id included; a row that is repeated comes once.
 
-    With ``once``, a row that is repeated comes once.  Rows are already together by id
-    after the join, so this moves no text.
+    Rows are already together by id after the join, so dropping repeated ones moves no text.
     """
     id, keys = F.col("doc_id"), ["_join_id", "_join_null"]
     keyed = [F.coalesce(id, F.lit(0)).alias(keys[0]), id.isNull().alias(keys[1])]
-    found = docs.select("*", *keyed).join(ids.select(*keyed), keys, how)
-    return (found.dropDuplicates([*keys, "text"]) if once else found).select(*docs.columns)
+    found = docs.select("*", *keyed).join(ids.select(*keyed), keys, "left_semi")
+    return found.dropDuplicates([*keys, "text"]).select(*docs.columns)
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter or unlike any language."""
-    found = language.identify_language(docs, language.train(docs))
-    return _only(docs, found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_LIKENESS)), "left_anti")
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("_row"))
+    found = language.identify_language(rows, language.train(docs), carry=("_row",))
+    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LIKENESS)).select("_row.*")
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that differs in white space alone."""
-    return _only(docs, exact.exact_duplicates(docs).where("kept"), once=True)
+    return _only(docs, exact.exact_duplicates(docs).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares most of its shingles."""
     groups = jaccard.near_duplicates(docs)
-    return _only(docs, groups.where(F.col("component_id").eqNullSafe(F.col("doc_id"))), once=True)
+    return _only(docs, groups.where(F.col("component_id").eqNullSafe(F.col("doc_id"))))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -125,20 +125,23 @@ def train(examples: DataFrame, rows_per_language: int = 500, text: str = "text",
     return fit(rows[text].to_pylist(), rows[language].to_pylist())
 
 
-def identify_language(documents: DataFrame, model: LanguageModel, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score``, the cosine with that language's prototype.
+def identify_language(documents: DataFrame, model: LanguageModel, id: str = "doc_id", text: str = "text",
+                      carry: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the columns of ``carry``, ``lang_pred`` and ``score``, the cosine with that language's prototype.
 
     Each input row gives one row.  A text that is null or has no letter is ``und`` with
     score 0.  Other columns are not read.
     """
-    rows = documents.select(F.col(id).alias("doc_id"), F.col(text).alias("text"))
-    schema = rows.select("doc_id", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
+    rows = documents.select(F.col(id).alias("doc_id"), *carry, F.col(text).alias("_text"))
+    kept = rows.drop("_text")
+    schema = kept.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
     shared = documents.sparkSession.sparkContext.broadcast(model)
+    columns = kept.columns
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            languages, scores = shared.value.predict(batch.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(languages, pa.string()), pa.array(scores, pa.float64())], schema.names)
+            languages, scores = shared.value.predict(batch.column("_text").to_pylist())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array(languages, pa.string()),
+                                              pa.array(scores, pa.float64())], schema.names)
 
     return rows.mapInArrow(predict, schema)

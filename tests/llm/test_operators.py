@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orderlake.llm import exact, extraction, jaccard, language, mixing, pieces, rules, substrings, tokens, toxicity
 from orderlake.llm.texts import Words
 from tests.llm import brute
@@ -178,6 +179,16 @@ def test_languages_of_unseen_texts(spark, sf01, empty, repeated):
     assert language.identify_language(empty, model).count() == 0 and language.identify_language(repeated, model).count() == 4
 
 
+def test_language_filter_judges_each_row_by_its_own_text(spark, sf01):
+    known = spark.read.parquet(f"{sf01}/documents.parquet").where("n_chars > 500").limit(300)
+    prose = [r.text for r in known.limit(2).collect()]
+    added = [(None, ""), (None, prose[0]), (-5, "12 34"), (-5, prose[1])]
+    docs = known.unionByName(spark.createDataFrame(added, "doc_id long, text string"), allowMissingColumns=True)
+    kept = corpus_pipeline.identify_languages(spark, docs, sf01)
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in kept.where("doc_id is null or doc_id < 0").collect()} == {added[1], added[3]}
+
+
 def test_articles_of_pages_with_unseen_layout(spark):
     pages = [
         "<html><head><title>T</title><script>x='<p>'</script></head><body><nav><a href=/>Home</a></nav><main><h1>News &amp; more</h1>"
