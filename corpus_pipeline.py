@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from orderlake.llm import exact, jaccard, language, mixing, pieces
 from orderlake.llm.scratch import stored
 
-#: Below this cosine with every language a text is no prose of any of them.
-LEAST_LIKENESS = 0.1
+#: Below this cosine with every language a text is no prose of any of them.  With fewer letters
+#: it has too few trigrams to tell: prose of 10 letters is often below, of 30 hardly ever.
+LEAST_LIKENESS, ENOUGH_LETTERS = 0.1, 40
 
 
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -29,10 +30,11 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter or unlike any language."""
+    """Drop documents without a letter, and those unlike any language unless they are too short to tell."""
     rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("_row"))
     found = language.identify_language(rows, language.train(docs), carry=("_row",))
-    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LIKENESS)).select("_row.*")
+    short = F.regexp_count("_row.text", F.lit(r"\p{L}")) < ENOUGH_LETTERS
+    return found.where((F.col("lang_pred") != language.UNKNOWN) & ((F.col("score") >= LEAST_LIKENESS) | short)).select("_row.*")
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -189,6 +189,16 @@ def test_language_filter_judges_each_row_by_its_own_text(spark, sf01):
     assert {(r.doc_id, r.text) for r in kept.where("doc_id is null or doc_id < 0").collect()} == {added[1], added[3]}
 
 
+def test_language_filter_keeps_short_texts(spark, sf01):
+    known = spark.read.parquet(f"{sf01}/documents.parquet").where("n_chars > 500").limit(300)
+    short = ["Avec.", "A.", "Edrere.", "Ok", "Zz qx"]
+    noise = ["7 - 7", "".join(random.Random(8).choice("qxzjkvwy") for _ in range(400))]
+    docs = known.unionByName(spark.createDataFrame([(-1 - k, t) for k, t in enumerate(short + noise)], "doc_id long, text string"),
+                             allowMissingColumns=True)
+    kept = corpus_pipeline.identify_languages(spark, docs, sf01).where("doc_id < 0").collect()
+    assert sorted(r.text for r in kept) == sorted(short)
+
+
 def test_articles_of_pages_with_unseen_layout(spark):
     pages = [
         "<html><head><title>T</title><script>x='<p>'</script></head><body><nav><a href=/>Home</a></nav><main><h1>News &amp; more</h1>"
