@@ -56,8 +56,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Two sampled encodings of each document."""
-    return pieces.sample_encodings(docs, pieces.Vocabulary.load())
+    """Two sampled encodings of each document, and the digest of what each decodes to."""
+    return pieces.sample_encodings(docs, pieces.Vocabulary.load(), digest=True)
 
 
 STAGES = [

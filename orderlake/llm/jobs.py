@@ -71,5 +71,5 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sampled_encodings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Two different encodings of each document, drawn by probability."""
-    return pieces.sample_encodings(_read(spark, sf_dir, "documents"), pieces.Vocabulary.load())
+    """Two different encodings of each document, drawn by probability, and the digest of what each decodes to."""
+    return pieces.sample_encodings(_read(spark, sf_dir, "documents"), pieces.Vocabulary.load(), digest=True)

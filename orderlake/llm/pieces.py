@@ -17,6 +17,7 @@ same way in each run and on any machine.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -45,6 +46,7 @@ class Vocabulary:
     pieces: dict[str, int]
     byte_ids: list[int]
     tables: list = field(default_factory=list)
+    spellings: list = field(default_factory=list)
 
     @classmethod
     def load(cls, path: str | None = None) -> Vocabulary:
@@ -72,6 +74,19 @@ class Vocabulary:
                 self.tables.append((near, np.append(hashes[order], np.uint64(2**64 - 1)), ids[order], logp[order]))
         return self.tables
 
+    def spell(self, ids: np.ndarray) -> str:
+        """The text of the pieces, without the space before its first word.  Unknown ids are skipped."""
+        if not self.spellings:
+            known = {i: p.replace("\u2581", " ").encode("utf-8", "surrogatepass") for p, i in self.pieces.items()}
+            known |= {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
+            spelled = [known.get(i, b"") for i in range(max(known) + 2)]  # the last place is for ids beyond
+            self.spellings += [pa.array(spelled, pa.large_binary()), np.array([len(x) for x in spelled])]
+        spelled, sizes = self.spellings
+        ids = np.where((ids >= 0) & (ids < len(sizes)), ids, len(sizes) - 1).astype(np.int64)
+        size = int(sizes[ids].sum())
+        # The spellings taken lie one after another in memory.
+        return spelled.take(pa.array(ids)).buffers()[2][1:size].to_pybytes().decode("utf-8", "replace") if size > 1 else ""
+
 
 def rolled(codes: np.ndarray) -> np.ndarray:
     value = np.zeros(len(codes), np.uint64)
@@ -323,17 +338,20 @@ def _ids(path: Path, codes: np.ndarray, lattice: Lattice, vocabulary: Vocabulary
 
 
 def sample_encodings(documents: DataFrame, vocabulary: Vocabulary, k: int = 2, id: str = "doc_id",
-                     text: str = "text") -> DataFrame:
+                     text: str = "text", digest: bool = False) -> DataFrame:
     """``doc_id, sample, ids, log_prob, log_inclusion``: up to ``k`` segmentations of each text.
 
     Fewer come only where a text has fewer.  A null or empty text has one, without
     pieces.  Randomness depends on the id and the text: rows repeated as a whole get the
     same samples.  Other columns are not read.
+
+    With ``digest``, each segmentation is decoded again and ``text_sha256`` tells the
+    result.  It equals the digest of the document's text if nothing was lost.
     """
     value = F.coalesce(F.col(text), F.lit(""))
     rows = documents.select(F.col(id).alias("doc_id"), value.alias("text"), F.xxhash64(F.col(id), value).alias("key"))
     schema = rows.select("doc_id", F.lit(0).alias("sample"), F.array(F.lit(0)).alias("ids"), F.lit(0.0).alias("log_prob"),
-                         F.lit(0.0).alias("log_inclusion")).schema
+                         F.lit(0.0).alias("log_inclusion"), *[F.lit("").alias("text_sha256")] * digest).schema
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -347,11 +365,13 @@ def sample_encodings(documents: DataFrame, vocabulary: Vocabulary, k: int = 2, i
                 flat = [s for samples in found for s in samples]
                 offsets = np.cumsum([0, *(len(s[0]) for s in flat)]).astype(np.int32)
                 ids = np.concatenate([s[0] for s in flat]).astype(np.int32)
+                decoded = [hashlib.sha256(shared.value.spell(s[0]).encode()).hexdigest() for s in flat] if digest else []
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").take(pa.array(row, pa.int64())),
                     pa.array([n for samples in found for n in range(len(samples))], pa.int32()),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)),
-                    pa.array([s[1] for s in flat], pa.float64()), pa.array([s[2] for s in flat], pa.float64())], schema.names)
+                    pa.array([s[1] for s in flat], pa.float64()), pa.array([s[2] for s in flat], pa.float64()),
+                    *[pa.array(decoded, pa.string())] * digest], schema.names)
                 low = high
 
     return rows.mapInArrow(encode, schema)
@@ -362,14 +382,10 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids", text:
 
     Null ids give null.  Ids that the vocabulary lacks are skipped.
     """
-    spelled = {i: p.replace("\u2581", " ").encode("utf-8", "surrogatepass") for p, i in vocabulary.pieces.items()}
-    spelled |= {i: bytes([b]) for b, i in enumerate(vocabulary.byte_ids)}
-    shared = rows.sparkSession.sparkContext.broadcast(spelled)
+    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.pandas_udf("string")
     def decode(column: pd.Series) -> pd.Series:
-        pieces = shared.value
-        return column.map(lambda x: None if x is None else
-                          b"".join([pieces.get(i, b"") for i in x.tolist()])[1:].decode("utf-8", "replace"))
+        return column.map(lambda x: None if x is None else shared.value.spell(x))
 
     return rows.withColumn(text, decode(F.col(ids)))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from orderlake.llm import exact, extraction, jaccard, language, mixing, pieces, rules, substrings, tokens, toxicity
+from orderlake.llm import exact, extraction, jaccard, jobs, language, mixing, pieces, rules, substrings, tokens, toxicity
 from orderlake.llm.texts import Words
 from tests.llm import brute
 
@@ -236,6 +236,20 @@ def test_sampled_encodings_decode_to_their_text(docs, texts, empty, repeated):
     assert len(same) == 2 and same[0] == same[1]
 
 
+def test_each_encoding_of_a_corpus_gives_back_its_text(spark, sf01, docs):
+    documents = spark.read.parquet(f"{sf01}/documents.parquet")
+    for rows, coded in ((documents, jobs.sampled_encodings(spark, sf01)), (docs, corpus_pipeline.encode(spark, docs, sf01))):
+        digests = rows.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("own"))
+        found = coded.join(digests, "doc_id").select((F.col("text_sha256") == F.col("own")).alias("whole")).groupBy("whole").count().collect()
+        assert [r.whole for r in found] == [True] and found[0]["count"] >= rows.count()
+
+
+def test_unknown_and_missing_ids_are_skipped(spark):
+    vocabulary = pieces.Vocabulary({"▁": 0, "a": 1, "▁b": 2}, list(range(100, 356)))
+    rows = spark.createDataFrame([([2, 1, 0, 1],), ([2, 50, -1, 9999, 1],), ([0, 100 + 0xC3, 100 + 0xA9],), ([],), (None,), ([0],)], "ids array<int>")
+    assert [r.text for r in pieces.decode_ids(rows.coalesce(1), vocabulary).collect()] == ["ba a", "ba", "é", "", None, ""]
+
+
 def test_segmentations_are_drawn_by_their_probability():
     vocabulary = pieces.Vocabulary({"▁": 0, "a": 1, "b": 2, "▁a": 3, "ab": 4, "▁ab": 5, "ba": 6}, list(range(100, 356)))
     runs = [pieces.sample(["abab"], np.array([key]), 3, vocabulary)[0] for key in range(3000)]
