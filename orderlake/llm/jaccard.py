@@ -10,8 +10,9 @@ again until they are small, and their pairs are compared in full.
 Between documents that share nothing the distance is always 1, which says nothing
 about others.  The first regions therefore are not drawn around pivots but hold the
 documents that agree in two minimal shingle hashes, under one of many pairs of hash
-functions: linked documents at the similarity of 0.8 miss each other in all of them
-once in 10^10 cases.
+functions; for links below a similarity of 0.5, in a single one.  The lower the
+similarity asked for, the more functions there are, so that linked documents miss each
+other in all of them less than once in 10^10 cases.
 """
 
 from __future__ import annotations
@@ -29,9 +30,8 @@ from orderlake.llm.scratch import stored
 from orderlake.llm.texts import Words, mix, slices
 
 SHINGLE = 5
-#: Pairs of hash functions that form the first regions.
-PAIRS = 24
-_FACTORS = np.random.default_rng(5).integers(1, 2**63, 2 * PAIRS).astype(np.uint64) | np.uint64(1)
+#: How often, at most, two linked documents share none of the first regions.
+MISSED = 3e-11
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 #: Documents below which a region's pairs are compared directly, and pivots of a larger one.
 LEAF, PIVOTS = 48, 8
@@ -59,11 +59,20 @@ def shingles(texts: list[str | None], size: int = SHINGLE) -> Iterator[np.ndarra
                 yield np.empty(0, np.uint64)
 
 
-def _least(found: np.ndarray) -> np.ndarray:
+def first_regions(percent: float) -> tuple[int, int]:
+    """In how many first regions each document is, and how many minimal hashes form one."""
+    if not 0 < percent <= 100:
+        raise ValueError(f"percent must be above 0 and at most 100, not {percent}")
+    hashes = 2 if percent >= 50 else 1
+    agree = (percent / 100) ** hashes
+    return (math.ceil(math.log(MISSED) / math.log1p(-agree)) if agree < 1 else 1), hashes
+
+
+def _least(found: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """The minimum of the shingles under each hash function."""
-    least = np.full(2 * PAIRS, 2**64 - 1, np.uint64)
-    for low in range(0, len(found), 4096):
-        np.minimum(least, (found[low:low + 4096, None] * _FACTORS).min(0), out=least)
+    least, step = np.full(len(factors), 2**64 - 1, np.uint64), max(1, 196_608 // len(factors))
+    for low in range(0, len(found), step):
+        np.minimum(least, (found[low:low + step, None] * factors).min(0), out=least)
     return least
 
 
@@ -142,6 +151,8 @@ def near_duplicates(documents: DataFrame, percent: int = 80, id: str = "doc_id",
     Repeated rows are linked with each other.  Other columns are not read.
     """
     rows = documents.select(F.col(id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    count, hashes = first_regions(percent)
+    factors = np.random.default_rng(5).integers(1, 2**63, count * hashes).astype(np.uint64) | np.uint64(1)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import hashlib
@@ -151,12 +162,12 @@ def near_duplicates(documents: DataFrame, percent: int = 80, id: str = "doc_id",
             for found in shingles(batch.column("text").to_pylist()):
                 counts.append(len(found))
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
-                cells.append(_least(found))
-            cells = np.array(cells, np.uint64).reshape(-1, PAIRS, 2)
-            cells = mix(mix(cells[:, :, 0]) + cells[:, :, 1] + np.arange(PAIRS, dtype=np.uint64))
+                cells.append(_least(found, factors))
+            cells = np.array(cells, np.uint64).reshape(-1, count, hashes)
+            cells = mix(mix(cells[:, :, 0]) + cells[:, :, 1:].sum(2, dtype=np.uint64) + np.arange(count, dtype=np.uint64))
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
-                pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1, dtype=np.int32) * PAIRS),
+                pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1, dtype=np.int32) * count),
                                          pa.array(cells.ravel().view(np.int64)))],
                 ["doc_id", "n_shingles", "digest", "cells"])
 

@@ -95,6 +95,21 @@ def test_near_duplicates(docs, texts, empty, repeated, largest):
     assert sorted(jaccard.near_duplicates(repeated).collect(), key=str) == sorted([(7, 46, 7)] * 2 + [(None, 46, None)] * 2, key=str)
 
 
+@pytest.mark.parametrize("percent", [30, 55])
+def test_near_duplicates_at_lower_similarity(spark, percent):
+    shared = {30: 50, 55: 75}[percent]
+    texts = [" ".join(f"p{k // 2}w{n}" if n < shared else f"d{k}w{n}" for n in range(100)) for k in range(400)]
+    found = by_id(jaccard.near_duplicates(spark.createDataFrame(rows_of(texts), SCHEMA), percent), "n_shingles", "component_id")
+    assert found == brute.near_groups(list(enumerate(texts)), percent) == {k: (96, k - k % 2) for k in range(400)}
+
+
+def test_first_regions_follow_the_similarity():
+    assert jaccard.first_regions(80) == (24, 2) and jaccard.first_regions(100) == (1, 2)
+    for percent in (0, 101):
+        with pytest.raises(ValueError):
+            jaccard.first_regions(percent)
+
+
 def test_regions_divided_by_pivots_link_as_direct_comparison(monkeypatch):
     draw = np.random.default_rng(3)
     centres = [draw.integers(0, 2**60, 80).astype(np.uint64) for _ in range(12)]
