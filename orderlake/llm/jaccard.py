@@ -150,7 +150,9 @@ def near_duplicates(documents: DataFrame, percent: int = 80, id: str = "doc_id",
     compared in parts, each part with each other.  A row with a null id has no link.
     Repeated rows are linked with each other.  Other columns are not read.
     """
-    rows = documents.select(F.col(id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    # Rows that share an id but not their text are different nodes.
+    rows = (documents.select(F.col(id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+            .withColumn("node", F.xxhash64("doc_id", "text")))
     count, hashes = first_regions(percent)
     factors = np.random.default_rng(5).integers(1, 2**63, count * hashes).astype(np.uint64) | np.uint64(1)
 
@@ -166,47 +168,51 @@ def near_duplicates(documents: DataFrame, percent: int = 80, id: str = "doc_id",
             cells = np.array(cells, np.uint64).reshape(-1, count, hashes)
             cells = mix(mix(cells[:, :, 0]) + cells[:, :, 1:].sum(2, dtype=np.uint64) + np.arange(count, dtype=np.uint64))
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
+                batch.column("doc_id"), batch.column("node"), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
                 pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1, dtype=np.int32) * count),
                                          pa.array(cells.ravel().view(np.int64)))],
-                ["doc_id", "n_shingles", "digest", "cells"])
+                ["doc_id", "node", "n_shingles", "digest", "cells"])
 
-    sketches = stored(rows.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, cells array<long>"), "sketches")
+    sketches = stored(rows.mapInArrow(sketch, "doc_id long, node long, n_shingles long, digest binary, cells array<long>"), "sketches")
     linked = sketches.where("n_shingles > 0 and doc_id is not null")
-    classes = linked.groupBy("digest").agg(F.min("doc_id").alias("node"))
-    first = linked.join(classes.select(F.col("node").alias("doc_id"), F.col("digest").alias("d")), "doc_id").where("digest = d")
-    members = first.select(F.col("doc_id").alias("node"), F.explode("cells").alias("region"))
+    classes = linked.groupBy("digest").agg(F.min(F.struct("doc_id", "node")).alias("first"))
+    first = linked.join(classes.select("first.node"), "node", "left_semi")
+    members = first.select("node", F.explode("cells").alias("region"))
     # Many cells hold the same documents; one of them is enough.
     regions = (members.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("who"))
                .where("n > 1").groupBy("n", "who").agg(F.min("region").alias("region")))
     members = stored(members.join(regions.select("region", "n"), "region").distinct(), "regions")
     links = stored(_region_links(members, rows, percent, largest), "region-links")
     joined = components(links)
-    named = (classes.join(joined, "node", "left")
-             .select("digest", F.coalesce("component", "node").alias("component_id")))
+    named = (classes.join(joined, F.col("first") == F.col("node"), "left")
+             .select("digest", F.coalesce("component.doc_id", "first.doc_id").alias("component_id")))
     return (sketches.drop("cells").join(named, "digest", "left")
             .select("doc_id", "n_shingles", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id"))
                     .otherwise(F.col("doc_id")).alias("component_id")))
 
 
 def _region_links(members: DataFrame, rows: DataFrame, percent: int, largest: int) -> DataFrame:
-    """Links ``a, b`` that connect what is connected within each region."""
+    """Links ``a, b`` that connect what is connected within each region.
+
+    Each end is an id with its node, so that the smallest end has the smallest id.
+    """
     parts = F.ceil(F.col("n") / largest)
     own = F.pmod(F.xxhash64("node"), parts)
     # A region of one part is joined once; of several, once for each pair of parts.
     other = F.explode(F.when(parts == 1, F.array(F.lit(0).cast("long"))).otherwise(F.sequence(F.lit(0).cast("long"), parts - 1)))
     tasks = (members.select("region", "node", own.alias("own"), other.alias("other"))
              .select("node", F.struct("region", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("task")))
-    texts = rows.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"])
-    full = tasks.join(texts, tasks["node"] == texts["doc_id"]).select("task", "node", "text")
+    texts = rows.join(members.select("node").distinct(), "node").dropDuplicates(["node"])
+    full = tasks.join(texts, "node").select("task", "node", "doc_id", "text")
 
     def join(table: pa.Table) -> pa.Table:
-        nodes = table["node"].to_numpy()
+        nodes, ids = table["node"].to_numpy(), table["doc_id"].to_numpy()
         order = np.argsort(nodes, kind="stable")
         sets = list(shingles(table["text"].to_pylist()))
         root = Region([sets[k] for k in order]).join(percent)
-        nodes = nodes[order]
         moved = root != np.arange(len(root))
-        return pa.table({"a": nodes[moved], "b": nodes[root[moved]]})
+        ends = {"a": order[moved], "b": order[root[moved]]}
+        return pa.table({k: pa.StructArray.from_arrays([pa.array(ids[at]), pa.array(nodes[at])], ["doc_id", "node"]) for k, at in ends.items()})
 
-    return full.groupBy("task").applyInArrow(join, "a long, b long")
+    end = "struct<doc_id: long, node: long>"
+    return full.groupBy("task").applyInArrow(join, f"a {end}, b {end}")

@@ -95,6 +95,13 @@ def test_near_duplicates(docs, texts, empty, repeated, largest):
     assert sorted(jaccard.near_duplicates(repeated).collect(), key=str) == sorted([(7, 46, 7)] * 2 + [(None, 46, None)] * 2, key=str)
 
 
+def test_texts_that_share_an_id_keep_their_own_links(spark):
+    one, two = (" ".join(f"{name}{k}" for k in range(100)) for name in "ab")
+    docs = spark.createDataFrame([(7, one), (7, two), (3, one + " end"), (5, two + " end"), (9, two + " stop")], "doc_id long, text string")
+    found = {(r.doc_id, r.component_id) for r in jaccard.near_duplicates(docs).collect()}
+    assert found == {(7, 3), (3, 3), (7, 5), (5, 5), (9, 5)}
+
+
 @pytest.mark.parametrize("percent", [30, 55])
 def test_near_duplicates_at_lower_similarity(spark, percent):
     shared = {30: 50, 55: 75}[percent]
