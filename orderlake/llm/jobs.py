@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import exact, extraction, jaccard, language, mixing, pieces, rules, substrings, toxicity
+from orderlake.llm import alignment, exact, extraction, filter_audit, jaccard, language, mixing, pieces, rules, sharding, substrings, toxicity
 
 
 def _read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -73,3 +73,20 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sampled_encodings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two different encodings of each document, drawn by probability, and the digest of what each decodes to."""
     return pieces.sample_encodings(_read(spark, sf_dir, "documents"), pieces.Vocabulary.load(), digest=True)
+
+
+def tokenizer_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document."""
+    return alignment.align_tokenizers(_read(spark, sf_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A uniform shuffle of the documents into 24 shards of equal numbers of rows."""
+    placed = sharding.shuffle_into_shards(_read(spark, sf_dir, "documents"), shards=24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), F.col("shard").cast("int").alias("shard"),
+                         "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def filter_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five filters remove in each of their orders, by source."""
+    return filter_audit.audit(_read(spark, sf_dir, "documents"), _read(spark, sf_dir, "labels"))
