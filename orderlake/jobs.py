@@ -170,6 +170,13 @@ def replicate_all(spark: SparkSession, store_dir: str) -> DataFrame:
     return replicate_stream.summary(_replicated(spark, store_dir, list(replicate_stream.TOPIC_TARGETS)))
 
 
+def compact_replicas(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Rows of the plain replicated tables after the backlog and after later re-sends, and their conflicts."""
+    _ready(spark)
+    sources = {name: topics.TopicSource(path=store.table_path(store_dir, name)) for name in (store.BACKLOG, store.REPLAY)}
+    return replicate_stream.compaction_report(spark, sources, _session.new_work_dir(spark, "replica"))
+
+
 def quarantine_report(spark: SparkSession, store_dir: str) -> DataFrame:
     classified = backlog.classify_backlog(_backlog(spark, store_dir))
     q = None

@@ -126,9 +126,14 @@ def pick_first(valid: DataFrame, spec: S.TableSpec) -> Classified:
     ``accepted`` carries the winner's origin in a ``_src`` struct column.
     """
     accepted = earliest(valid.withColumn("_src", F.struct(*ORIGIN.names)), spec, [*spec.names, "_src"])
+    return Classified(accepted, differing(valid, accepted, spec))
+
+
+def differing(valid: DataFrame, accepted: DataFrame, spec: S.TableSpec) -> DataFrame:
+    """The valid rows that differ from the accepted row of their key, for the quarantine."""
     losers = (valid.alias("a").join(accepted.alias("b"), F.col(f"a.{spec.key}") == F.col(f"b.{spec.key}"))
               .where(~same_row(spec.names)).select("a.*"))
-    return Classified(accepted, _quarantine(losers, spec, F.lit(CONFLICT)))
+    return _quarantine(losers, spec, F.lit(CONFLICT))
 
 
 def classify(parsed: DataFrame, spec: S.TableSpec) -> Classified:

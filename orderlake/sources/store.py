@@ -87,6 +87,23 @@ def exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def replace_folder(df: DataFrame, path: str, aside: str) -> None:
+    """Write ``df`` and put it in the place of the folder ``path``, which is moved to ``aside``.
+
+    ``df`` may read ``path``.  Readers find the old files or all new ones; only between two
+    renames of the file system the folder is missing.  The old one stays under ``aside``
+    for those who still read it.
+    """
+    name = uuid.uuid4().hex
+    df.write.parquet(f"{aside}/{name}-new")
+    jvm = df.sparkSession.sparkContext._jvm
+    new, old, target = (jvm.org.apache.hadoop.fs.Path(p) for p in (f"{aside}/{name}-new", f"{aside}/{name}-old", path))
+    files = target.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    for source, to in ((target, old), (new, target)):
+        if files.exists(source) and not files.rename(source, to):
+            raise OSError(f"can't move {source} to {to}")
+
+
 def _log(folder: str) -> str:
     return f"{folder.rstrip('/')}/_versions"
 

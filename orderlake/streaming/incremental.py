@@ -13,18 +13,19 @@ new contributions are the delta join, each term with its first new table:
 
 * user_sales: ``dO x U1`` and ``O0 x dU``;
 * product_sales: ``dL x O1 x P1 x C1``, ``L0 x dO x P1 x C1``,
-  ``L0 x O0 x dP x C1`` and ``L0 x O0 x P0 x dC``;
+  ``L0 x O0 x dP x C1`` and ``L0 x O0 x P0 x dC``.
 
-and the new members are the contributions' distinct (group, member) pairs not
-yet in the membership table.
+The earliest message of a key wins, even if it arrives last.  Then the row it replaces
+is taken back: its contributions are found by the same joins and count as minus one.
+The membership table therefore holds signed numbers of contributions, and a member
+counts while their sum is above zero.
 
-Replay safety: the new rows, the increments and the new members of an epoch
+Replay safety: the changed rows, the increments and the members of an epoch
 are first written to a write-ahead folder, and a log notes which batch of which
 streaming checkpoint it belongs to.  An epoch that the log holds unfinished is
-finished from that folder before anything else happens, now comparing keys with
-what is stored; a finished one is skipped.  Epochs are numbered on, whatever the
-batch number, so after a lost checkpoint the topic is read again from its start and
-only messages not yet applied add anything.
+finished from that folder before anything else happens; a finished one is skipped.
+Epochs are numbered on, whatever the batch number, so after a lost checkpoint the topic
+is read again from its start and only messages not yet applied change anything.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ from orderlake.operators import replication as R
 from orderlake.plans import refresh
 from orderlake.sources import store
 from orderlake.sources.topics import TopicSource, read_stream
-from orderlake.streaming.replicate import Warehouse, await_all
+from orderlake.streaming.replicate import Replica, append_received, await_all
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -51,6 +52,17 @@ def _state_schema(keys: list[T.StructField], counts: list[str], sums: list[str])
                         + [T.StructField(c, T.DecimalType(38, 2)) for c in sums])
 
 
+def _number(condition=None):
+    """Contributions that meet a condition, those taken back counted down."""
+    sign = F.col("_sign") if condition is None else F.when(condition, F.col("_sign"))
+    return F.coalesce(F.sum(sign), F.lit(0)).cast("bigint")
+
+
+def _total(amount, condition=None):
+    signed = F.col(amount) * F.col("_sign")
+    return F.coalesce(F.sum(signed if condition is None else F.when(condition, signed)), F.lit(0))
+
+
 def _zeros(counts: list[str], sums: list[str], skip: str) -> list:
     return ([F.lit(0).cast("bigint").alias(c) for c in counts if c != skip]
             + [F.lit(0).cast("decimal(38,2)").alias(c) for c in sums])
@@ -82,7 +94,8 @@ class _Mart:
     sums: list[str]
     schema: T.StructType
 
-    def contributions(self, before: dict, new: dict) -> DataFrame:
+    def contributions(self, before: dict, after: dict, new: dict) -> DataFrame:
+        """What the rows ``new`` contribute, given the tables without and with the epoch's changes."""
         raise NotImplementedError
 
     def partial(self, contrib: DataFrame) -> DataFrame:
@@ -91,9 +104,9 @@ class _Mart:
     def mart(self, state: DataFrame) -> DataFrame:
         raise NotImplementedError
 
-    def increments(self, contrib: DataFrame, new_members: DataFrame) -> DataFrame:
+    def increments(self, contrib: DataFrame, changed_members: DataFrame) -> DataFrame:
         per = self.partial(contrib)
-        members = new_members.groupBy(*self.keys).agg(F.count(F.lit(1)).alias(self.distinct))
+        members = changed_members.groupBy(*self.keys).agg(F.sum("joined").alias(self.distinct))
         m = members.select(*self.keys, self.distinct, *_zeros(self.counts, self.sums, self.distinct))
         return per.select(*self.schema.names).unionByName(m.select(*self.schema.names))
 
@@ -117,26 +130,24 @@ class _UserSales(_Mart):
     schema = _state_schema([T.StructField("order_month", T.TimestampType()),
                             T.StructField("loyalty_status", T.StringType())], counts, sums)
 
-    def contributions(self, before, new):
-        users1 = before["users"].unionByName(new["users"])
-        return (marts.orders_with_users(new["orders"], _matching(users1, new["orders"], "user_id"))
-                .unionByName(marts.orders_with_users(_matching(before["orders"], new["users"], "user_id"), new["users"])))
+    def contributions(self, before, after, new):
+        o, u = "orders", "users"
+        return (marts.orders_with_users(new[o], _matching(after[u], new[o], "user_id"))
+                .unionByName(marts.orders_with_users(_matching(before[o], new[u], "user_id"), new[u])))
 
     def partial(self, contrib):
         return contrib.groupBy(*self.keys).agg(
-            F.count(F.lit(1)).alias("orders_cnt"),
-            F.count(F.when(_status("Paid"), 1)).alias("paid_orders"),
-            F.count(F.when(_status("Completed"), 1)).alias("completed_orders"),
-            F.count(F.when(_status("Pending"), 1)).alias("pending_orders"),
-            F.count(F.when(_status(marts.ABORTED), 1)).alias("aborted_orders"),
+            _number().alias("orders_cnt"), _number(_status("Paid")).alias("paid_orders"),
+            _number(_status("Completed")).alias("completed_orders"),
+            _number(_status("Pending")).alias("pending_orders"),
+            _number(_status(marts.ABORTED)).alias("aborted_orders"),
             F.lit(0).cast("bigint").alias("unique_users"),
-            F.count("total_amount").alias("total_cnt"),
-            F.count(F.when(_not_aborted(), F.col("total_amount"))).alias("revenue_cnt"),
-            F.sum(F.col("delivery_period").cast("bigint")).alias("period_sum"),
-            F.count("delivery_period").alias("period_cnt"),
-            F.sum("total_amount").cast("decimal(38,2)").alias("total_sum"),
-            F.sum(F.when(_not_aborted(), F.col("total_amount"))).cast("decimal(38,2)")
-            .alias("revenue_sum"))
+            _number(F.col("total_amount").isNotNull()).alias("total_cnt"),
+            _number(_not_aborted() & F.col("total_amount").isNotNull()).alias("revenue_cnt"),
+            _total("delivery_period").cast("bigint").alias("period_sum"),
+            _number(F.col("delivery_period").isNotNull()).alias("period_cnt"),
+            _total("total_amount").cast("decimal(38,2)").alias("total_sum"),
+            _total("total_amount", _not_aborted()).cast("decimal(38,2)").alias("revenue_sum"))
 
     def mart(self, state):
         # the same arithmetic as Spark's decimal average: the sum at its declared
@@ -173,9 +184,8 @@ class _ProductSales(_Mart):
                             T.StructField("product_category", T.StringType()),
                             T.StructField("product_name", T.StringType())], counts, sums)
 
-    def contributions(self, before, new):
+    def contributions(self, before, after, new):
         ln, o, p, c = "order_details", "orders", "products", "product_categories"
-        after = {k: before[k].unionByName(new[k]) for k in (o, p, c)}
         e = marts.order_lines_enriched
         found = (e(new[ln], _matching(after[o], new[ln], "order_id"), after[p], after[c])
                  .unionByName(e(_matching(before[ln], new[o], "order_id"), new[o], after[p], after[c])))
@@ -189,19 +199,15 @@ class _ProductSales(_Mart):
         return found
 
     def partial(self, contrib):
-        qty = F.col("quantity").cast("bigint")
         per_status = []
         for w, word in STATUS_WORDS:
-            per_status += [F.sum(F.when(_status(word), qty)).alias(f"{w}_sum"),
-                           F.count(F.when(_status(word), 1)).alias(f"{w}_cnt")]
+            per_status += [_total("quantity", _status(word)).cast("bigint").alias(f"{w}_sum"), _number(_status(word)).alias(f"{w}_cnt")]
         return contrib.groupBy(*self.keys).agg(
-            F.count(F.lit(1)).alias("line_cnt"), F.lit(0).cast("bigint").alias("order_cnt"),
-            F.sum(qty).alias("qty_sum"),
-            F.count(F.when(_not_aborted(), F.col("total_amount"))).alias("revenue_cnt"),
-            *per_status,
-            F.sum("total_amount").cast("decimal(38,2)").alias("total_sum"),
-            F.sum(F.when(_not_aborted(), F.col("total_amount"))).cast("decimal(38,2)")
-            .alias("revenue_sum"))
+            _number().alias("line_cnt"), F.lit(0).cast("bigint").alias("order_cnt"),
+            _total("quantity").cast("bigint").alias("qty_sum"),
+            _number(_not_aborted() & F.col("total_amount").isNotNull()).alias("revenue_cnt"), *per_status,
+            _total("total_amount").cast("decimal(38,2)").alias("total_sum"),
+            _total("total_amount", _not_aborted()).cast("decimal(38,2)").alias("revenue_sum"))
 
     def mart(self, state):
         return state.where(F.col("line_cnt") > 0).select(
@@ -228,30 +234,25 @@ class IncrementalMart:
         self.spark = spark
         self.root = root.rstrip("/")
         self.m = MARTS[name]
-        self.wh = Warehouse(spark, f"{self.root}/tables", base or {})
+        self.wh = Replica(spark, f"{self.root}/tables", base or {})
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def members(self, spark: SparkSession) -> DataFrame:
+        """Signed numbers of contributions that each epoch brought, by group and member."""
         schema = T.StructType([*self.m.schema.fields[:len(self.m.keys)],
-                               T.StructField(self.m.member, T.LongType())])
+                               T.StructField(self.m.member, T.LongType()), T.StructField("n", T.LongType())])
         if not _exists(spark, self.path("members")):
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(self.path("members"))
 
-    def state(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """Latest state version (optionally the latest one older than ``before``)."""
-        if not _exists(spark, self.path("state")):
+    def state(self, spark: SparkSession, epoch: int) -> DataFrame:
+        """The state that an epoch left; empty before the first."""
+        path = self.path(f"state/epoch={epoch}")
+        if not _exists(spark, path):
             return spark.createDataFrame([], self.m.schema)
-        schema = T.StructType([*self.m.schema.fields, T.StructField("epoch", T.LongType())])
-        versions = spark.read.schema(schema).parquet(self.path("state"))
-        if before is not None:
-            versions = versions.where(F.col("epoch") < before)
-        last = versions.agg(F.max("epoch")).first()[0]
-        if last is None:
-            return spark.createDataFrame([], self.m.schema)
-        return versions.where(F.col("epoch") == last).select(*self.m.schema.names)
+        return spark.read.schema(self.m.schema).parquet(path)
 
     def _checkpoint(self) -> str:
         return self.path(f"_checkpoints/{self.m.name}")
@@ -269,38 +270,40 @@ class IncrementalMart:
          .write.mode("append").parquet(self.path("log")))
 
     def _write_ahead(self, batch: DataFrame, epoch: int) -> None:
-        """Compute the epoch's new rows, increments and members, before any table changes."""
+        """Compute the epoch's changed rows, increments and members, before any table changes."""
         spark = batch.sparkSession
         wal = self.path(f"wal/epoch={epoch}")
-        wh = Warehouse(spark, self.wh.root, self.wh.base)
-        parsed = {}
-        before, new = {}, {}
+        wh = Replica(spark, self.wh.root, self.wh.base)
+        parsed = {topic: R.parsed_topic(batch, topic).persist() for topic in self.m.topics}
+        before, after, gained, lost = {}, {}, {}, {}
         for spec in self.m.specs:
-            topic = spec.topic
-            if topic not in parsed:
-                parsed[topic] = R.parsed_topic(batch, topic)
-            accepted = R.classify(parsed[topic], spec).accepted
-            before[spec.name] = wh.table(spec)
-            added = R.merge_into(before[spec.name], accepted, spec, prune=True).added
-            added.write.mode("overwrite").parquet(f"{wal}/{spec.name}")
-            new[spec.name] = spark.read.schema(spec.schema).parquet(f"{wal}/{spec.name}")
-        self.m.contributions(before, new).write.mode("overwrite").parquet(f"{wal}/contrib")
+            valid = append_received(wh, spec, parsed[spec.topic]).valid
+            changes = wh.changes(spec, valid)
+            before[spec.name] = after[spec.name] = wh.table(spec)
+            for kind, rows in (("gained", gained), ("lost", lost)):
+                path = f"{wal}/{kind}/{spec.name}"
+                found = getattr(changes, kind) if changes else spark.createDataFrame([], spec.schema)
+                found.write.mode("overwrite").parquet(path)
+                rows[spec.name] = spark.read.schema(spec.schema).parquet(path)
+            if not lost[spec.name].isEmpty():
+                after[spec.name] = before[spec.name].join(lost[spec.name].select(spec.key), spec.key, "left_anti")
+            after[spec.name] = after[spec.name].unionByName(gained[spec.name])
+        contrib = self.m.contributions(before, after, gained).withColumn("_sign", F.lit(1))
+        if any(not rows.isEmpty() for rows in lost.values()):
+            contrib = contrib.unionByName(self.m.contributions(before, after, lost).withColumn("_sign", F.lit(-1)))
+        contrib.write.mode("overwrite").parquet(f"{wal}/contrib")
         contrib = spark.read.parquet(f"{wal}/contrib")
-        pairs = contrib.select(*self.m.keys, self.m.member).distinct()
-        have = self.members(spark).join(pairs.select(*self.m.keys).distinct(), self.m.keys,
-                                        "left_semi")
-        pairs.join(have, [*self.m.keys, self.m.member], "left_anti") \
-            .write.mode("overwrite").parquet(f"{wal}/members")
+        who = [*self.m.keys, self.m.member]
+        pairs = contrib.groupBy(*who).agg(F.sum("_sign").alias("n")).where("n != 0")
+        have = (self.members(spark).join(pairs.select(*who), who, "left_semi").groupBy(*who).agg(F.sum("n").alias("had")))
+        had = F.coalesce("had", F.lit(0))
+        (pairs.join(have, who, "left")
+         .select(*who, "n", ((had + F.col("n") > 0).cast("bigint") - (had > 0).cast("bigint")).alias("joined"))
+         .write.mode("overwrite").parquet(f"{wal}/members"))
         self.m.increments(contrib, spark.read.parquet(f"{wal}/members")) \
             .write.mode("overwrite").parquet(f"{wal}/increments")
-
-    def _append(self, rows: DataFrame, path: str, keys: list[str], again: bool) -> None:
-        """Append rows; if this may have happened before, only those not stored yet."""
-        spark = rows.sparkSession
-        if again and _exists(spark, path):
-            have = spark.read.parquet(path).select(*keys)
-            rows = rows.join(have, keys, "left_anti")
-        rows.write.mode("append").parquet(path)
+        for rows in parsed.values():
+            rows.unpersist()
 
     def apply(self, batch: DataFrame, number: int) -> None:
         """Apply batch ``number`` of the current streaming checkpoint, once."""
@@ -308,7 +311,7 @@ class IncrementalMart:
         checkpoint = spark.read.text(f"{self._checkpoint()}/metadata").first()[0]  # holds its id
         last = self._latest(spark)
         if last and not last.finished:
-            self._finish(spark, last.epoch, again=True)
+            self._finish(spark, last.epoch)
             self._note(spark, *last[:3], True)
         if last and (last.checkpoint, last.batch) == (checkpoint, number):
             return
@@ -318,18 +321,20 @@ class IncrementalMart:
         self._finish(spark, epoch)
         self._note(spark, epoch, checkpoint, number, True)
 
-    def _finish(self, spark: SparkSession, epoch: int, again: bool = False) -> None:
-        """Bring tables, members, state and mart to where the write-ahead folder leads."""
+    def _finish(self, spark: SparkSession, epoch: int) -> None:
+        """Bring tables, members, state and mart to where the write-ahead folder leads.
+
+        Each step may be repeated: rows are stored by key, the rest by epoch.
+        """
         wal = self.path(f"wal/epoch={epoch}")
+        wh = Replica(spark, self.wh.root, self.wh.base)
         for spec in self.m.specs:
-            self._append(spark.read.schema(spec.schema).parquet(f"{wal}/{spec.name}"),
-                         self.wh.path(spec.name), [spec.key], again)
-        self._append(spark.read.parquet(f"{wal}/members"), self.path("members"),
-                     [*self.m.keys, self.m.member], again)
-        new_state = self.m.add(self.state(spark, before=epoch), spark.read.parquet(f"{wal}/increments"))
+            gained, lost = (spark.read.schema(spec.schema).parquet(f"{wal}/{kind}/{spec.name}") for kind in ("gained", "lost"))
+            wh.apply(spec, gained, lost)
+        spark.read.parquet(f"{wal}/members").drop("joined").write.mode("overwrite").parquet(self.path(f"members/epoch={epoch}"))
+        new_state = self.m.add(self.state(spark, epoch - 1), spark.read.parquet(f"{wal}/increments"))
         new_state.write.mode("overwrite").parquet(self.path(f"state/epoch={epoch}"))
-        refresh.replace_mart(self.m.mart(self.state(spark)), self.path(f"mart/{self.m.name}"),
-                             self.m.name)
+        refresh.replace_mart(self.m.mart(self.state(spark, epoch)), self.path(f"mart/{self.m.name}"), self.m.name)
 
     def start(self, source: TopicSource, available_now: bool = True,
               processing_time: str | None = None):

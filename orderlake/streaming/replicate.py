@@ -5,12 +5,18 @@ hands each micro-batch to ``foreachBatch``.  The orders topic is decoded once
 per micro-batch and feeds both the ``orders`` and ``order_details`` tables, so
 headers and lines always advance together.
 
-A micro-batch costs what it brings.  Its valid rows are appended to the table's folder
-with their origin, rejected messages to ``_quarantine`` with payload and reason; a
-position that is already there is left out, so a batch replayed after a crash or a lost
-checkpoint adds nothing.  Reading a table takes the earliest row of each key, and
-later rows that differ from it are quarantined as conflicts.  The result is thus the
-same in whatever order and batches the messages arrive.
+A micro-batch costs what it brings.  Its valid rows are appended with their origin to
+``_received``, rejected messages to ``_quarantine`` with payload and reason; a position
+that is already there is left out, so a batch replayed after a crash or a lost
+checkpoint adds nothing.
+
+:func:`compact` then brings the tables up to date.  It follows ``_received`` as a stream
+of its own, so each run meets the rows that came since the last.  The tables are plain
+Parquet folders with one row per key, the earliest one, which any tool can read while
+replication goes on; rows that differ from it are quarantined as conflicts.  New keys
+are appended.  Only when a message turns up that is earlier than an accepted one are
+a table and its conflicts written anew.  The result is the same in whatever order and
+batches the messages arrive, and however often the tables are compacted.
 
 Checkpoints live under the warehouse folder, one per query, so a stopped
 replication resumes where it left off.  If one query fails, all are stopped.
@@ -19,6 +25,7 @@ replication resumes where it left off.  If one query fails, all are stopped.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -64,7 +71,7 @@ class Warehouse:
         topics = topics or list(TOPIC_TARGETS)
         for topic in topics:
             for spec in TOPIC_TARGETS[topic]:
-                self.spark.createDataFrame([], self.schema(spec)).write.mode("ignore") \
+                self.spark.createDataFrame([], spec.schema).write.mode("ignore") \
                     .parquet(self.path(spec.name))
             self.spark.createDataFrame([], R.QUARANTINE_SCHEMA).write.mode("ignore") \
                 .parquet(self.quarantine_path(topic))
@@ -75,15 +82,11 @@ class Warehouse:
         never commit into the same output directory."""
         return self.path(f"{QUARANTINE}/source={topic}")
 
-    def schema(self, spec: S.TableSpec) -> T.StructType:
-        """Columns of the files in a table's folder."""
-        return spec.schema
-
     def appended(self, spec: S.TableSpec) -> DataFrame:
         """All rows in a table's folder (none before the first append)."""
         if not store.exists(self.spark, self.path(spec.name)):
-            return self.spark.createDataFrame([], self.schema(spec))
-        return self.spark.read.schema(self.schema(spec)).parquet(self.path(spec.name))
+            return self.spark.createDataFrame([], spec.schema)
+        return self.spark.read.schema(spec.schema).parquet(self.path(spec.name))
 
     def delta(self, spec: S.TableSpec) -> DataFrame:
         """Rows the table has gained over its base."""
@@ -109,57 +112,144 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(self.path(QUARANTINE)).drop("source")
 
 
+@dataclass
+class Changes:
+    """What rows received since the last compaction do to a table."""
+    gained: DataFrame     # rows to add
+    lost: DataFrame       # rows whose key has an earlier message now, as they were
+    conflicts: DataFrame  # rows received for the same keys that differ from the table's
+
+
 class Replica(Warehouse):
-    """Tables kept by streaming replication.
+    """Tables kept by streaming replication and :func:`compact`.
 
-    A table's folder holds every valid row received, with its origin.  Which of them
-    is the earliest of its key, and which conflict with it, is settled on reading.
+    A table's folder holds its accepted rows with their declared columns and nothing else.
     """
 
-    def schema(self, spec: S.TableSpec) -> T.StructType:
-        return T.StructType([*spec.schema.fields, *R.ORIGIN.fields])
+    def ensure(self, topics: list[str] | None = None) -> "Replica":
+        """Create what is absent; a table that a crash took away is rebuilt from what was received."""
+        for topic in topics or list(TOPIC_TARGETS):
+            for spec in TOPIC_TARGETS[topic]:
+                self._create(self.received_path(spec), T.StructType([*spec.schema.fields, *R.ORIGIN.fields]))
+                self._create(self.conflict_path(spec), R.QUARANTINE_SCHEMA)
+                if not store.exists(self.spark, self.path(spec.name)):
+                    self._not_in_base(R.earliest(self.received(spec), spec), spec).write.mode("ignore").parquet(self.path(spec.name))
+            self._create(self.quarantine_path(topic), R.QUARANTINE_SCHEMA)
+        return self
 
-    def delta(self, spec: S.TableSpec) -> DataFrame:
-        rows = R.earliest(self.appended(spec), spec)
+    def _create(self, path: str, schema: T.StructType) -> None:
+        if not store.exists(self.spark, path):
+            self.spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+
+    def _not_in_base(self, rows: DataFrame, spec: S.TableSpec) -> DataFrame:
         base = self.base.get(spec.name)
         return rows if base is None else rows.join(base.select(spec.key), spec.key, "left_anti")
 
+    def received_path(self, spec: S.TableSpec) -> str:
+        return self.path(f"_received/table={spec.name}")
+
+    def received(self, spec: S.TableSpec) -> DataFrame:
+        """Every valid row received for a table, with its origin."""
+        return self.spark.read.schema(T.StructType([*spec.schema.fields, *R.ORIGIN.fields])).parquet(self.received_path(spec))
+
+    def conflict_path(self, spec: S.TableSpec) -> str:
+        return self.path(f"{QUARANTINE}/source=conflicts-{spec.name}")
+
+    def conflicts(self, spec: S.TableSpec) -> DataFrame:
+        """Rows received for a table that differ from the accepted one."""
+        return self.spark.read.schema(R.QUARANTINE_SCHEMA).parquet(self.conflict_path(spec))
+
     def quarantine(self, topic: str | None = None) -> DataFrame:
-        """Rejected messages, and rows that differ from the base's or the earliest of their key."""
-        parts = [self.rejected(topic)]
-        for spec in [spec for name in ([topic] if topic else TOPIC_TARGETS) for spec in TOPIC_TARGETS[name]]:
-            first = R.pick_first(self.appended(spec), spec)
-            parts.append(first.quarantine)
-            if spec.name in self.base:
-                parts.append(R.merge_into(self.base[spec.name], first.accepted, spec).quarantine)
-        return reduce(DataFrame.unionByName, parts)
+        """Rejected messages and conflicting rows, of one topic or of all."""
+        if topic is None:
+            return self.rejected()
+        return reduce(DataFrame.unionByName, [self.rejected(topic), *[self.conflicts(spec) for spec in TOPIC_TARGETS[topic]]])
+
+    def changes(self, spec: S.TableSpec, news: DataFrame) -> Changes | None:
+        """What the received rows ``news`` change; None if there are none.
+
+        Only keys that ``news`` names are looked up.  Literal bounds of these let Parquet
+        statistics skip files and row groups with older keys.
+        """
+        key = spec.key
+        low, high = news.agg(F.min(key), F.max(key)).first()
+        if low is None:
+            return None
+        within, named = F.col(key).between(low, high), news.select(key)
+        table = self.appended(spec)
+        if table.isEmpty():
+            touched, held = news, table
+        else:
+            touched = self.received(spec).where(within).join(named, key, "left_semi")
+            held = table.where(within).join(named, key, "left_semi")
+        right = first = R.earliest(touched, spec)
+        if spec.name in self.base:
+            stored = self.base[spec.name].select(*spec.names).where(within).join(named, key, "left_semi")
+            first = first.join(stored.select(key), key, "left_anti")
+            right = first.unionByName(stored)
+        both = first.alias("a").join(held.alias("b"), F.col(f"a.{key}") == F.col(f"b.{key}"), "left")
+        gained = both.where(F.col(f"b.{key}").isNull() | ~R.same_row(spec.names)).select("a.*")
+        lost = both.where(F.col(f"b.{key}").isNotNull() & ~R.same_row(spec.names)).select("b.*")
+        return Changes(gained, lost, R.differing(touched, right, spec))
+
+    def apply(self, spec: S.TableSpec, gained: DataFrame, lost: DataFrame) -> None:
+        """Bring a table up to date; doing so again changes nothing."""
+        table = self.appended(spec)
+        if lost.isEmpty():
+            gained.join(table.select(spec.key), spec.key, "left_anti").write.mode("append").parquet(self.path(spec.name))
+        else:
+            kept = table.join(gained.select(spec.key), spec.key, "left_anti")
+            store.replace_folder(kept.unionByName(gained), self.path(spec.name), self.path("_replaced"))
+
+    def settle(self, spec: S.TableSpec, news: DataFrame) -> None:
+        """Take received rows into the table and the conflicts."""
+        found = self.changes(spec, news)
+        if found is None:
+            return
+        # Written once: the table that they were compared with is about to change.
+        run = self.path(f"_changes/{spec.name}-{uuid.uuid4().hex}")
+        parts = {name: getattr(found, name) for name in ("gained", "lost", "conflicts")}
+        for name, rows in parts.items():
+            rows.write.parquet(f"{run}/{name}")
+        gained, lost, conflicts = (self.spark.read.schema(rows.schema).parquet(f"{run}/{name}") for name, rows in parts.items())
+        # Conflicts come first: if the job ends between the two, the next run still sees what the table lacks.
+        stored = self.conflicts(spec)
+        if not lost.isEmpty():
+            stored = stored.join(lost.select(F.col(spec.key).alias("entity_id")), "entity_id", "left_anti").select(*R.QUARANTINE_COLUMNS)
+            fresh = _not_in(conflicts, stored, QUARANTINE_KEY)
+            store.replace_folder(stored.unionByName(fresh), self.conflict_path(spec), self.path("_replaced"))
+        else:
+            _not_in(conflicts, stored, QUARANTINE_KEY).write.mode("append").parquet(self.conflict_path(spec))
+        self.apply(spec, gained, lost)
+
+
+def _not_in(rows: DataFrame, have: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows whose ``columns``, nulls included, don't occur in ``have``."""
+    same = reduce(lambda a, b: a & b, [F.col(f"n.{c}").eqNullSafe(F.col(f"h.{c}")) for c in columns])
+    return rows.alias("n").join(have.select(*columns).alias("h"), same, "left_anti")
 
 
 def append_quarantine(wh: Warehouse, topic: str, rows: DataFrame) -> None:
-    have = wh.rejected(topic).select(*QUARANTINE_KEY)
-    cond = reduce(lambda a, b: a & b,
-                  [F.col(f"n.{c}").eqNullSafe(F.col(f"h.{c}")) for c in QUARANTINE_KEY])
-    fresh = (rows.dropDuplicates(QUARANTINE_KEY).alias("n")
-             .join(have.alias("h"), cond, "left_anti"))
+    fresh = _not_in(rows.dropDuplicates(QUARANTINE_KEY), wh.rejected(topic), QUARANTINE_KEY)
     fresh.select(*R.QUARANTINE_COLUMNS).write.mode("append").parquet(wh.quarantine_path(topic))
 
 
+def append_received(replica: Replica, spec: S.TableSpec, parsed: DataFrame) -> R.Decoded:
+    """Append the valid rows that messages hold for one table, but for those received before."""
+    decoded = R.decode(parsed, spec)
+    low, high = parsed.agg(F.min("offset"), F.max("offset")).first()
+    if low is not None:
+        # literal bounds let Parquet statistics skip what was received long before
+        known = replica.received(spec).where(F.col("offset").between(low, high))
+        _not_in(decoded.valid, known, R.POSITION).write.mode("append").parquet(replica.received_path(spec))
+    return decoded
+
+
 def apply_batch(batch: DataFrame, replica: Replica, topic: str) -> None:
-    """Append what one micro-batch of ``topic`` brings to the tables and the quarantine."""
+    """Append the valid rows that one micro-batch of ``topic`` brings, and its rejected messages."""
     parsed = R.parsed_topic(batch, topic).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        low, high = parsed.agg(F.min("offset"), F.max("offset")).first()
-        if low is None:
-            return
-        rejected = []
-        for spec in TOPIC_TARGETS[topic]:
-            decoded = R.decode(parsed, spec)
-            # literal bounds let Parquet statistics skip what was received long before
-            known = replica.appended(spec).where(F.col("offset").between(low, high))
-            seen = reduce(lambda a, b: a & b, [F.col(f"n.{c}").eqNullSafe(F.col(f"k.{c}")) for c in R.POSITION])
-            (decoded.valid.alias("n").join(known.select(*R.POSITION).alias("k"), seen, "left_anti")
-             .write.mode("append").parquet(replica.path(spec.name)))
-            rejected.append(decoded.quarantine)
+        rejected = [append_received(replica, spec, parsed).quarantine for spec in TOPIC_TARGETS[topic]]
         append_quarantine(replica, topic, reduce(DataFrame.unionByName, rejected))
     finally:
         parsed.unpersist()
@@ -192,6 +282,22 @@ def start(spark: SparkSession, source: TopicSource, wh: Replica,
     return queries
 
 
+def compact(wh: Replica, topics: list[str] | None = None) -> None:
+    """Take all rows received since the last compaction into the plain tables.
+
+    One compaction at a time may run for a table; replication may go on meanwhile.
+    """
+    wh.ensure(topics)
+    queries = []
+    for spec in [spec for topic in topics or list(TOPIC_TARGETS) for spec in TOPIC_TARGETS[topic]]:
+        def process(news: DataFrame, epoch_id: int, spec: S.TableSpec = spec) -> None:
+            Replica(news.sparkSession, wh.root, wh.base).settle(spec, news)
+        received = wh.spark.readStream.schema(wh.received(spec).schema).parquet(wh.received_path(spec))
+        queries.append(received.writeStream.option("checkpointLocation", wh.checkpoint(f"compact_{spec.name}"))
+                       .foreachBatch(process).trigger(availableNow=True).start())
+    await_all(queries)
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait until every query has ended; if one fails, stop the others and raise."""
     try:
@@ -212,13 +318,32 @@ def await_all(queries: list[StreamingQuery]) -> None:
 
 
 def replicate(spark: SparkSession, source: TopicSource, warehouse_root: str,
-              topics: list[str] | None = None, base: dict[str, DataFrame] | None = None) -> Replica:
-    """Consume everything available now from ``source`` into the warehouse."""
+              topics: list[str] | None = None, base: dict[str, DataFrame] | None = None,
+              name_prefix: str = "replicate") -> Replica:
+    """Consume everything available now from ``source`` into plain tables.
+
+    Each source needs a ``name_prefix`` of its own, under which its position is kept.
+    """
     wh = Replica(spark, warehouse_root, base or {})
-    await_all(start(spark, source, wh, topics, available_now=True))
+    await_all(start(spark, source, wh, topics, available_now=True, name_prefix=name_prefix))
+    compact(wh, topics)
     return wh
 
 
+def compaction_report(spark: SparkSession, sources: dict[str, TopicSource], warehouse_root: str) -> DataFrame:
+    """Replicate two sources, the later one first read last, into the same tables.
+
+    Returns for each table its rows after the first source and after both, as any reader
+    counts them, and the rows received that conflict with them.
+    """
+    counts = []
+    for prefix, source in sources.items():
+        wh = replicate(spark, source, warehouse_root, name_prefix=prefix)
+        counts.append({spec.name: spark.read.parquet(wh.path(spec.name)).count() for spec in S.STORE_TABLES})
+    rows = [(spec.name, counts[0][spec.name], counts[-1][spec.name], wh.conflicts(spec).count()) for spec in S.STORE_TABLES]
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, conflicts bigint")
+
+
 def summary(wh: Replica) -> DataFrame:
     """Rows held and quarantined per target table (five rows, zeros included)."""
     spark = wh.spark

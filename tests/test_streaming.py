@@ -192,12 +192,59 @@ def test_earlier_message_replaces_a_later_one_but_no_base_row(spark):
     replica = RS.Replica(spark, folder, base).ensure(["product_categories"])
     for rows in (first, second, first):  # the last one is a replay
         RS.apply_batch(spark.createDataFrame(rows, S.MESSAGE_SCHEMA), replica, "product_categories")
+        RS.compact(replica, ["product_categories"])
     assert _rows(replica.table(S.CATEGORIES)) == {(1, "early", None), (2, "stored", None)}
-    assert replica.appended(S.CATEGORIES).count() == 4
+    assert replica.received(S.CATEGORIES).count() == 4
     lost = replica.quarantine("product_categories").select("reason", "entity_id", "offset").collect()
     assert sorted(map(tuple, lost)) == [("conflict", 1, 2), ("conflict", 1, 5), ("conflict", 2, 6)]
 
 
+def test_any_reader_finds_one_row_per_key_after_each_compaction(spark, odd):
+    """The later half of the backlog comes first, so accepted rows are replaced; compacting
+    after each half, or once after both, gives what one batch over all messages gives."""
+    folder = new_work_dir(spark, "compaction")
+    msgs = store.backlog(spark, odd)
+    middle = F.lit(msgs.select(F.unix_micros("timestamp").alias("t")).approxQuantile("t", [0.5], 0.0)[0])
+    halves = {"late": msgs.where(F.unix_micros("timestamp") > middle), "early": msgs.where(F.unix_micros("timestamp") <= middle)}
+    replicas = {name: RS.Replica(spark, f"{folder}/{name}") for name in ("often", "once")}
+    for name, half in halves.items():
+        half.coalesce(1).write.parquet(f"{folder}/in/{name}")
+        source = TopicSource(path=f"{folder}/in/{name}")
+        RS.replicate(spark, source, f"{folder}/often", name_prefix=name)
+        RS.await_all(RS.start(spark, source, replicas["once"], name_prefix=name))
+    RS.compact(replicas["once"])
+    RS.compact(replicas["once"])                       # nothing new
+    classified = backlog.classify_backlog(msgs)
+    for replica in replicas.values():
+        for spec in S.STORE_TABLES:
+            plain = spark.read.parquet(replica.path(spec.name))
+            assert plain.columns == spec.names and plain.count() == plain.select(spec.key).distinct().count()
+            assert _rows(plain) == _rows(classified[spec.name].accepted.select(*spec.names)), spec.name
+        assert _rows(replica.quarantine()) == set().union(*[_rows(c.quarantine) for c in classified.values()])
+
+
+def test_compaction_resumes_wherever_it_broke_off(spark, odd, monkeypatch):
+    folder = new_work_dir(spark, "broken-compaction")
+    source = TopicSource(path=store.table_path(odd, store.BACKLOG))
+    replica = RS.Replica(spark, folder)
+    RS.await_all(RS.start(spark, source, replica, ["users"]))
+
+    def fail(*args):
+        raise RuntimeError("made-up failure for the test")
+    with monkeypatch.context() as broken:                # after the conflicts, before the table
+        broken.setattr(RS.Replica, "apply", fail)
+        with pytest.raises(Exception):
+            RS.compact(replica, ["users"])
+    RS.compact(replica, ["users"])
+    want = backlog.classify_backlog(store.backlog(spark, odd))["users"]
+    assert _rows(replica.delta(S.USERS)) == _rows(want.accepted.select(*S.USERS.names))
+    assert _rows(replica.quarantine("users")) == _rows(want.quarantine)
+    # a table whose folder is missing comes back from what was received
+    again = RS.Replica(spark, folder)
+    monkeypatch.setattr(again, "path", lambda name: f"{folder}/{'elsewhere' if name == 'users' else name}")
+    assert _rows(again.ensure(["users"]).delta(S.USERS)) == _rows(replica.delta(S.USERS))
+
+
 def test_published_topic_is_monitored_and_replicated_as_it_is(spark, sf001):
     from orderlake.operators import messages
     from orderlake.sources.topics import write_messages
