@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlake import schemas as S
 from orderlake import session as _session
 from orderlake.operators import (analytics, approx, categories, keys, marts, messages, models,
-                                 quality, recommend, replication)
+                                 offsets, quality, recommend, replication)
 from orderlake.plans import backlog, refresh
 from orderlake.sources import store, topics
 from orderlake.streaming import incremental
@@ -190,11 +190,6 @@ def late_order_months(spark: SparkSession, store_dir: str) -> DataFrame:
     return analytics.late_order_months(accepted)
 
 
-def _merged(spark: SparkSession, store_dir: str) -> backlog.MergedStore:
-    _ready(spark)
-    return backlog.merge_backlog(spark, store_dir)
-
-
 def _applied(spark: SparkSession, store_dir: str, table: str) -> DataFrame:
     _ready(spark)
     return backlog.apply_backlog(spark, store_dir, _session.new_work_dir(spark, "merge"), table)
@@ -243,26 +238,28 @@ def refresh_marts(spark: SparkSession, store_dir: str) -> DataFrame:
     return refresh.refresh_marts(spark, store_dir, _session.new_work_dir(spark, "marts"))
 
 
+def _mart_after_backlog(spark: SparkSession, store_dir: str, name: str, mart: DataFrame) -> DataFrame:
+    """A stored mart brought up to date after the backlog is merged into the tables it is made of."""
+    work = _session.new_work_dir(spark, "marts")
+    refresh.replace_mart(mart, f"{work}/{name}", name)
+    backlog.refresh_after_backlog(spark, store_dir, f"{work}/store", work, (name,))
+    return refresh.read_mart(spark, f"{work}/{name}", name)
+
+
 def refresh_user_sales_after_backlog(spark: SparkSession, store_dir: str) -> DataFrame:
     """Stored user_sales after merging the backlog, recomputing only touched months."""
-    _ready(spark)
-    folder = _session.new_work_dir(spark, "marts") + "/user_sales"
-    refresh.replace_mart(user_sales(spark, store_dir), folder, "user_sales")
-    m = _merged(spark, store_dir)
-    refresh.overwrite_months(backlog.user_sales_for_months(m, backlog.user_sales_touched_months(m)),
-                             folder)
-    return refresh.read_mart(spark, folder, "user_sales")
+    return _mart_after_backlog(spark, store_dir, "user_sales", user_sales(spark, store_dir))
 
 
 def refresh_product_sales_after_backlog(spark: SparkSession, store_dir: str) -> DataFrame:
     """Stored product_sales after merging the backlog, recomputing only touched months."""
+    return _mart_after_backlog(spark, store_dir, "product_sales", product_sales(spark, store_dir))
+
+
+def lost_messages(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Ranges of topic offsets that never arrived or can't be read."""
     _ready(spark)
-    folder = _session.new_work_dir(spark, "marts") + "/product_sales"
-    refresh.replace_mart(product_sales(spark, store_dir), folder, "product_sales")
-    m = _merged(spark, store_dir)
-    refresh.overwrite_months(
-        backlog.product_sales_for_months(m, backlog.product_sales_touched_months(m)), folder)
-    return refresh.read_mart(spark, folder, "product_sales")
+    return offsets.lost_messages(_backlog(spark, store_dir).unionByName(store.backlog(spark, store_dir, store.REPLAY)))
 
 
 def backlog_conflicts(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -157,26 +157,37 @@ def apply_backlog(spark, store_dir: str, out_root: str, table: str) -> DataFrame
     return wh.table(S.BY_NAME[table])
 
 
-def refresh_after_backlog(spark, store_dir: str, out_root: str, marts_root: str) -> DataFrame:
-    """Merge the whole backlog, then update the stored marts under ``marts_root`` in place.
+#: The tables that each mart is made of.
+MART_TABLES = {"user_sales": (S.USERS, S.ORDERS),
+               "product_sales": (S.PRODUCTS, S.CATEGORIES, S.ORDERS, S.ORDER_DETAILS)}
 
-    New rows go to the delta tables under ``out_root`` (see :func:`apply_backlog`).  All
+
+def refresh_after_backlog(spark, store_dir: str, out_root: str, marts_root: str,
+                          names: tuple[str, ...] = ("user_sales", "product_sales")) -> DataFrame:
+    """Merge the backlog, then update the stored marts ``names`` under ``marts_root`` in place.
+
+    New rows go to the delta tables under ``out_root`` (see :func:`apply_backlog`); only
+    tables that these marts are made of are merged.  All
     months that these tables touch are recomputed and those that differ replaced.  A
     run that stopped after a merge is thus made good by the next one, and a run
     without news changes nothing.  Returns rows before and after for each table and
     mart, and for marts the number of months that changed.
     """
-    specs = (S.USERS, S.PRODUCTS, S.CATEGORIES, S.ORDERS, S.ORDER_DETAILS)
-    wh = Warehouse(spark, out_root, {s.name: store.read_table(spark, store_dir, s) for s in specs})
+    every = (S.USERS, S.PRODUCTS, S.CATEGORIES, S.ORDERS, S.ORDER_DETAILS)
+    specs = [s for s in every if any(s in MART_TABLES[name] for name in names)]
+    wh = Warehouse(spark, out_root, {s.name: store.read_table(spark, store_dir, s) for s in every})
     before = {s.name: wh.table(s).count() for s in specs}
-    for spec in specs[:4]:  # lines come with their orders
-        apply_backlog(spark, store_dir, out_root, spec.name)
+    for spec in specs:
+        if spec is not S.ORDER_DETAILS:  # lines come with their orders
+            apply_backlog(spark, store_dir, out_root, spec.name)
     report = [(s.name, before[s.name], wh.table(s).count(), None) for s in specs]
-    merged = MergedStore(*[R.Merged(wh.table(s), wh.delta(s), wh.quarantine("backlog")) for s in specs])
-    for name, touched, recompute in (("user_sales", user_sales_touched_months, user_sales_for_months),
-                                     ("product_sales", product_sales_touched_months, product_sales_for_months)):
-        folder = f"{marts_root}/{name}"
+    merged = MergedStore(*[R.Merged(wh.table(s), wh.delta(s), wh.quarantine("backlog")) for s in every])
+    steps = {"user_sales": (user_sales_touched_months, user_sales_for_months),
+             "product_sales": (product_sales_touched_months, product_sales_for_months)}
+    for name in names:
+        touched, recompute = steps[name]
+        folder, months = f"{marts_root}/{name}", touched(merged).checkpoint(eager=True)
         rows = refresh.read_mart(spark, folder, name).count()
-        changed = refresh.update_months(recompute(merged, touched(merged)), folder, name)
+        changed = refresh.update_months(recompute(merged, months), months, folder, name)
         report.append((name, rows, refresh.read_mart(spark, folder, name).count(), changed))
     return spark.createDataFrame(report, "target string, rows_before bigint, rows_after bigint, months_changed bigint")

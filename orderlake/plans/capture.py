@@ -13,6 +13,11 @@
 4. headers and lines are appended to the store and each new order is published
    as one keyed, nested JSON message.
 
+``capture_once`` does all this for a named run and can be repeated.  The priced orders are
+written once, under the run's name, and a ledger then reserves their ids.  Each later
+step adds what its target lacks of them, so an attempt that broke off anywhere is
+finished by the next one, with the same ids and prices, and a finished run adds nothing.
+
 ``register_products`` resolves or creates each new product's category chain, assigns
 product ids after the highest stored one, stores both tables and publishes both
 topics.  ``register_users`` does the same for buyers.
@@ -23,7 +28,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schemas as S
@@ -31,6 +36,7 @@ from orderlake.operators import messages as M
 from orderlake.operators.categories import resolve_categories
 from orderlake.operators.quality import price_order_lines
 from orderlake.operators.ranking import positions
+from orderlake.sources import store
 from orderlake.sources.topics import write_messages
 
 
@@ -74,15 +80,102 @@ def capture_orders(requests: DataFrame, request_lines: DataFrame, products: Data
     return Captured(headers, priced.select(*S.ORDER_DETAILS.names), rejected)
 
 
-def store_and_publish(captured: Captured, store_root: str, topic_path: str,
-                      rejected_path: str | None = None) -> None:
-    """Append headers and lines to the store tables, publish nested orders, and
-    write the rejected requests with their unknown products."""
-    headers = captured.headers.select(*S.ORDERS.names)
-    captured.rejected.write.mode("append").parquet(rejected_path or f"{store_root}/_rejected_requests")
-    headers.write.mode("append").parquet(f"{store_root}/{S.ORDERS.store_name}")
-    captured.lines.write.mode("append").parquet(f"{store_root}/{S.ORDER_DETAILS.store_name}")
-    write_messages(M.publish_order_documents(headers, captured.lines), topic_path)
+#: One row for each run whose orders are priced: the ids it continues from and how many it takes.
+LEDGER_SCHEMA = "run string, last_order_id long, last_line_id long, orders long, lines long"
+
+
+@dataclass
+class CaptureStore:
+    """Where captured orders go: store tables and a topic, with the runs' own files beside them."""
+    spark: SparkSession
+    root: str
+    topic_path: str
+
+    def ledger(self) -> DataFrame:
+        path = f"{self.root}/_captures/ledger"
+        if not store.exists(self.spark, path):
+            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+        return self.spark.read.schema(LEDGER_SCHEMA).parquet(path)
+
+    def prepared(self, run: str) -> Captured | None:
+        """The priced orders of a run, as they were written; None before that."""
+        if self.ledger().where(F.col("run") == run).isEmpty():
+            return None
+        return Captured(*[self.spark.read.parquet(f"{self.root}/_captures/{run}/{part}") for part in ("headers", "lines", "rejected")])
+
+    def prepare(self, run: str, requests: DataFrame, request_lines: DataFrame, products: DataFrame,
+                last_order_id: int | None, last_line_id: int | None) -> Captured:
+        """Price and number a run's orders, after all ids stored or reserved, unless that is done."""
+        found = self.prepared(run)
+        if found is not None:
+            return found
+        reserved = self.ledger().agg(F.max(F.col("last_order_id") + F.col("orders")), F.max(F.col("last_line_id") + F.col("lines"))).first()
+        last_order, last_line = (max(a or 0, b or 0) for a, b in zip((last_order_id, last_line_id), reserved))
+        captured = capture_orders(requests, request_lines, products, last_order, last_line)
+        counts = []
+        for part in ("headers", "lines", "rejected"):
+            # The ledger doesn't know the run, so whatever an earlier attempt left here was never used.
+            path = f"{self.root}/_captures/{run}/{part}"
+            getattr(captured, part).write.mode("overwrite").parquet(path)
+            counts.append(self.spark.read.parquet(path).count())
+        (self.spark.createDataFrame([(run, last_order, last_line, *counts[:2])], LEDGER_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(f"{self.root}/_captures/ledger"))
+        return self.prepared(run)
+
+    def _append(self, rows: DataFrame, spec: S.TableSpec) -> None:
+        path = f"{self.root}/{spec.store_name}"
+        rows = rows.select(*spec.names)
+        if store.exists(self.spark, path):
+            low, high = rows.agg(F.min(spec.key), F.max(spec.key)).first()
+            if low is None:
+                return
+            # New ids follow the stored ones, so statistics skip nearly all of the table.
+            have = self.spark.read.schema(spec.schema).parquet(path).where(F.col(spec.key).between(low, high))
+            rows = rows.join(have.select(spec.key), spec.key, "left_anti")
+        rows.select(*spec.names).write.mode("append").parquet(path)
+
+    def store_lines(self, captured: Captured) -> None:
+        self._append(captured.lines, S.ORDER_DETAILS)
+
+    def store_headers(self, captured: Captured) -> None:
+        self._append(captured.headers, S.ORDERS)
+
+    def messages(self) -> DataFrame:
+        """``order_id`` of each order message in the topic."""
+        if not store.exists(self.spark, self.topic_path):
+            return self.spark.createDataFrame([], "order_id long")
+        sent = self.spark.read.schema(S.MESSAGE_SCHEMA).parquet(self.topic_path).where(F.col("topic") == S.ORDERS.topic)
+        return sent.select(F.col("key").cast("string").cast("long").alias("order_id"))
+
+    def publish(self, captured: Captured) -> None:
+        unsent = captured.headers.join(self.messages(), "order_id", "left_anti").select(*S.ORDERS.names)
+        if not unsent.isEmpty():
+            write_messages(M.publish_order_documents(unsent, captured.lines), self.topic_path)
+
+    def report(self, run: str) -> DataFrame:
+        """The run's orders in the store: ``order_id, source_order_id, total_amount, stored_lines, messages``."""
+        def counted(rows: DataFrame, name: str) -> DataFrame:
+            return rows.groupBy("order_id").agg(F.count(F.lit(1)).alias(name))
+
+        own = self.prepared(run).headers.select("order_id", "source_order_id")
+        headers = self.spark.read.schema(S.ORDERS.schema).parquet(f"{self.root}/{S.ORDERS.store_name}")
+        lines = self.spark.read.schema(S.ORDER_DETAILS.schema).parquet(f"{self.root}/{S.ORDER_DETAILS.store_name}")
+        return (headers.join(own, "order_id").join(counted(lines, "stored_lines"), "order_id", "left")
+                .join(counted(self.messages(), "messages"), "order_id", "left").na.fill(0, ["stored_lines", "messages"])
+                .select("order_id", "source_order_id", "total_amount", "stored_lines", "messages"))
+
+
+def capture_once(target: CaptureStore, run: str, requests: DataFrame, request_lines: DataFrame, products: DataFrame,
+                 last_order_id: int | None, last_line_id: int | None) -> Captured:
+    """Capture the orders of a run, or finish what an earlier attempt at it began.
+
+    ``run`` names the requests; a repeat must bring the same ones.  One capture at a time
+    may run for a store.  Rejected requests stay with the run's files, listed once.
+    """
+    captured = target.prepare(run, requests, request_lines, products, last_order_id, last_line_id)
+    for step in (target.store_lines, target.store_headers, target.publish):
+        step(captured)
+    return captured
 
 
 def register_users(requests: DataFrame, last_user_id) -> tuple[DataFrame, DataFrame]:

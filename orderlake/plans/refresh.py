@@ -5,8 +5,8 @@ inside a versioned folder (see ``sources.store.replace_table``):
 
 * a full rebuild writes a new version and switches the pointer only after the
   write committed, so a failed run leaves the previous mart readable;
-* an incremental refresh overwrites only the month partitions it recomputed
-  (dynamic partition overwrite) inside the current version.
+* an incremental refresh writes only the months it recomputed, as a version of their
+  own, and switches all of them in one step; a crash at any point leaves the old mart.
 
 ``refresh_marts`` rebuilds user_sales, then product_sales only if the first
 succeeded, retrying each mart up to twice.
@@ -61,41 +61,54 @@ def _with_month_key(df: DataFrame) -> DataFrame:
     return df.withColumn(MONTH_KEY, F.date_format("order_month", "yyyy-MM"))
 
 
+def _ordered(result: DataFrame, name: str) -> DataFrame:
+    # The month comes first, as the writer would otherwise sort by it and lose the order.
+    return _with_month_key(result).repartition(MONTH_KEY).sortWithinPartitions(MONTH_KEY, *MART_KEYS[name])
+
+
 def replace_mart(result: DataFrame, folder: str, name: str) -> str:
     """Write a complete mart as a new version (sorted by its keys) and switch to it."""
-    # The month comes first, as the writer would otherwise sort by it and lose the order.
-    ordered = _with_month_key(result).repartition(MONTH_KEY).sortWithinPartitions(MONTH_KEY, *MART_KEYS[name])
-    return store.replace_table(ordered, folder, partition_by=[MONTH_KEY])
+    return store.replace_table(_ordered(result, name), folder, partition_by=[MONTH_KEY])
+
 
+def replace_months(result: DataFrame, folder: str, name: str, months: list[str]) -> None:
+    """Put ``result`` in the place of the stored mart's ``months`` (``yyyy-MM``).
 
-def overwrite_months(result: DataFrame, folder: str) -> None:
-    """Replace only the month partitions present in ``result`` in the current version."""
-    current = store.current_version(folder, result.sparkSession)
-    if current is None:
+    A month without a row in ``result`` has none in the mart afterwards.
+    """
+    if not store.current_versions(folder, result.sparkSession):
         raise FileNotFoundError(f"no stored mart at {folder}")
-    (_with_month_key(result).repartition(MONTH_KEY)
-     .write.mode("overwrite").partitionBy(MONTH_KEY).parquet(current))
+    within = result.where(F.date_format("order_month", "yyyy-MM").isin(months))
+    store.replace_table(_ordered(within, name), folder, partition_by=[MONTH_KEY], parts=months)
 
 
-def update_months(result: DataFrame, folder: str, name: str) -> int:
-    """Replace the months of a stored mart in which ``result`` brings a new or changed row.
+def update_months(result: DataFrame, months: DataFrame, folder: str, name: str) -> int:
+    """Replace those ``months`` of a stored mart in which ``result`` differs from it.
 
-    ``result`` holds whole months.  Months that stay as they are keep their files, and a
-    failure before the write commits leaves the mart as it was.  Returns how many changed.
+    ``months`` holds ``order_month`` and ``result`` all rows of these months.  Months that
+    stay as they are keep their files.  Returns how many changed.
     """
     fresh = result.checkpoint(eager=True)
-    stored = read_mart(result.sparkSession, folder, name)
+    columns = MART_COLUMNS[name]
+    stored = (read_mart(result.sparkSession, folder, name)
+              .join(F.broadcast(months.select("order_month").distinct()), "order_month", "left_semi").select(*columns))
+    now = fresh.select(*columns)
     # one row per calendar month at most
-    months = [r[0] for r in fresh.select(*MART_COLUMNS[name]).subtract(stored)
-              .select(F.date_format("order_month", "yyyy-MM")).distinct().collect()]
-    if months:
-        overwrite_months(fresh.where(F.date_format("order_month", "yyyy-MM").isin(months)), folder)
-    return len(months)
+    changed = [r[0] for r in now.subtract(stored).unionByName(stored.subtract(now))
+               .select(F.date_format("order_month", "yyyy-MM")).distinct().collect()]
+    if changed:
+        replace_months(fresh, folder, name, changed)
+    return len(changed)
 
 
 def read_mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The stored mart in key order, with its own columns only."""
-    df = spark.read.schema(MART_SCHEMAS[name]).parquet(store.current_version(folder, spark))
+    versions = store.current_versions(folder, spark)
+    whole = spark.read.schema(MART_SCHEMAS[name]).parquet(versions.pop(None))
+    df = whole.where(~F.col(MONTH_KEY).isin([*versions])) if versions else whole
+    for path in sorted(set(versions.values())):  # at most one for each month
+        months = [month for month, own in versions.items() if own == path]
+        df = df.unionByName(spark.read.schema(MART_SCHEMAS[name]).parquet(path).where(F.col(MONTH_KEY).isin(months)))
     return df.select(*MART_COLUMNS[name]).orderBy(*MART_KEYS[name])
 
 

@@ -108,14 +108,19 @@ def _log(folder: str) -> str:
     return f"{folder.rstrip('/')}/_versions"
 
 
-def replace_table(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version of the table at ``folder`` and make it current.
-
-    The data goes to a fresh version folder; only after that write committed is
-    one row naming the version appended to the table's version log.  Appends
-    commit atomically on any file system, so readers see either the previous
-    version or the complete new one.  Old versions stay for readers still
-    using them.
+#: A row of the log: a new version of the whole table, or of one part of it.
+LOG_SCHEMA = "version string, part string"
+
+
+def replace_table(df: DataFrame, folder: str, partition_by: list[str] | None = None,
+                  parts: list[str] | None = None) -> str:
+    """Write ``df`` as a new version of the table at ``folder``, or of some ``parts`` of it.
+
+    The data goes to a fresh version folder.  Only after that write committed are the
+    rows that name it appended to the table's log, all of them in one file, which any file
+    system shows whole or not at all.  So readers see the previous version or the
+    complete new one, however many parts it changes.  Old versions stay for readers
+    still using them.
     """
     spark = df.sparkSession
     version = f"v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
@@ -124,19 +129,22 @@ def replace_table(df: DataFrame, folder: str, partition_by: list[str] | None = N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    (spark.createDataFrame([(version,)], "version string")
+    (spark.createDataFrame([(version, part) for part in ([None] if parts is None else parts)], LOG_SCHEMA)
      .coalesce(1).write.mode("append").parquet(_log(folder)))
     return target
 
 
-def current_version(folder: str, spark: SparkSession | None = None) -> str | None:
-    """Folder of the table's current version, or None before the first write."""
-    spark = spark or SparkSession.getActiveSession()
+def current_versions(folder: str, spark: SparkSession) -> dict[str | None, str]:
+    """The folder of the table's current version, under None, and of each part changed since.
+
+    Empty before the first write.
+    """
     try:
-        row = spark.read.schema("version string").parquet(_log(folder)) \
-            .agg(F.max("version")).first()
+        latest = (spark.read.schema(LOG_SCHEMA).parquet(_log(folder))
+                  .groupBy("part").agg(F.max("version").alias("version")).collect())  # one row for each part at most
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err):
-            return None
+            return {}
         raise
-    return f"{folder.rstrip('/')}/{row[0]}" if row and row[0] else None
+    found = {r.part: r.version for r in latest}
+    return {part: f"{folder.rstrip('/')}/{v}" for part, v in found.items() if v >= found[None]}

@@ -233,3 +233,33 @@ def test_conflicts_with_stored_rows_match_plain_python(spark, sf001):
         want.add((spec.name, len(differ), len(set(differ)), len(known) - len(differ)))
     assert _rows(jobs.backlog_conflicts(spark, sf001)) == want
     assert sum(w[1] for w in want) > 0
+
+
+def test_months_are_switched_in_one_step(spark, sf001, monkeypatch):
+    """Replacing months that breaks off after their data is written leaves the old mart whole."""
+    from orderlake.plans import refresh
+    from orderlake.session import new_work_dir
+    from orderlake.sources import store
+    folder = new_work_dir(spark, "switch") + "/user_sales"
+    mart = jobs.user_sales(spark, sf001).cache()
+    refresh.replace_mart(mart, folder, "user_sales")
+    old, months = _rows(refresh.read_mart(spark, folder, "user_sales")), ["2021-03", "2022-07", "2023-01"]
+    changed = mart.where("date_format(order_month, 'yyyy-MM') != '2023-01'").withColumn("orders_cnt", F.col("orders_cnt") + 1)
+    log, calls = store._log, []
+
+    def fail_late(path):
+        calls.append(path)
+        if len(calls) > 1:
+            raise RuntimeError("made-up failure for the test")
+        return log(path)
+    with monkeypatch.context() as broken:
+        broken.setattr(store, "_log", fail_late)
+        with pytest.raises(RuntimeError):
+            refresh.replace_months(changed, folder, "user_sales", months)
+    assert _rows(refresh.read_mart(spark, folder, "user_sales")) == old
+    refresh.replace_months(changed, folder, "user_sales", months)
+    new = _rows(refresh.read_mart(spark, folder, "user_sales"))
+    touched = {r for r in old if f"{r[0]:%Y-%m}" in months}
+    assert old - new == touched and len(new - old) == len([r for r in touched if f"{r[0]:%Y-%m}" != "2023-01"]) > 0
+    refresh.replace_mart(mart, folder, "user_sales")     # a rebuild outdates them
+    assert _rows(refresh.read_mart(spark, folder, "user_sales")) == old

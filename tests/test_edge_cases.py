@@ -60,7 +60,7 @@ def test_addresses_match_by_simple_case_mapping(spark):
 def test_stored_mart_files_are_in_key_order(spark, sf001, tmp_path):
     result = marts.user_sales(store.orders(spark, sf001), store.users(spark, sf001))
     refresh.replace_mart(result.repartition(3), str(tmp_path), "user_sales")
-    folder = store.current_version(str(tmp_path), spark)
+    folder = store.current_versions(str(tmp_path), spark)[None]
     for path in spark.read.parquet(folder).inputFiles()[:12]:
         tiers = [r.loyalty_status for r in spark.read.parquet(path).collect()]
         assert tiers == sorted(tiers)
