@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.rules import SPACE
 from orderlake.llm.scratch import stored
+from orderlake.llm.sketches import may_hold, raised
 
 #: When a document fails each filter.  The last one is settled across all documents.
 FILTERS: dict[str, str] = {
@@ -28,8 +29,6 @@ FILTERS: dict[str, str] = {
     "D": "has_symbol",
     "E": "repeated",
 }
-#: Counters in a bucket: as many as Spark's bitmaps have bits.
-BUCKET = 1 << 15
 
 
 def measure(text: Column) -> list[Column]:
@@ -41,35 +40,6 @@ def measure(text: Column) -> list[Column]:
             text.rlike("[#$%&*|]").alias("has_symbol")]
 
 
-def _cells(hash: Column, buckets: int) -> list[Column]:
-    """The bucket of a text and its two counters there."""
-    more = F.xxhash64(hash, F.lit("counters"))
-    return [F.pmod(hash, F.lit(buckets)).alias("bucket"), more.bitwiseAND(F.lit(BUCKET - 1)).alias("one"),
-            F.shiftright(more, 20).bitwiseAND(F.lit(BUCKET - 1)).alias("two")]
-
-
-def raised_twice(hashes: DataFrame, buckets: int) -> DataFrame:
-    """``bucket, bits``: the counters that more than one row of ``hashes`` raises.
-
-    Counters are added up within each task first, so a text with very many copies sends
-    one row a task.
-    """
-    counters = (hashes.select(*_cells(F.col("hash"), buckets))
-                .select("bucket", F.explode(F.array_distinct(F.array("one", "two"))).alias("counter"))
-                .groupBy("bucket", "counter").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
-    return counters.groupBy("bucket").agg(F.bitmap_construct_agg("counter").alias("bits"))
-
-
-def _maybe_repeated(rows: DataFrame, sketch: DataFrame, buckets: int) -> DataFrame:
-    """Add ``maybe``: whether another row may have the text of ``hash``."""
-    def up(counter: str) -> Column:
-        return F.expr(f"getbit(conv(hex(substring(bits, int({counter} div 8) + 1, 1)), 16, 10)::int, int({counter} % 8)) = 1")
-
-    # The sketch has at most 4 kB for each bucket, however many documents there are.
-    return (rows.select("*", *_cells(F.col("hash"), buckets)).join(F.broadcast(sketch), "bucket", "left")
-            .withColumn("maybe", F.coalesce(up("one") & up("two"), F.lit(False))).drop("bucket", "one", "two", "bits"))
-
-
 def filter_masks(documents: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source",
                  buckets: int = 4096) -> DataFrame:
     """``doc_id, part, mask``: the filters of :data:`FILTERS` that each row fails, a bit for each.
@@ -85,10 +55,10 @@ def filter_masks(documents: DataFrame, id: str = "doc_id", text: str = "text", s
     for bit, condition in enumerate([*FILTERS.values()][:-1]):
         mask = mask.bitwiseOR(F.when(F.expr(condition), F.lit(1 << bit)).otherwise(F.lit(0)))
     rows = stored(texts.select("doc_id", "part", "hash", *measure(F.col("text"))).select("doc_id", "part", "hash", mask.alias("mask")), "measured")
-    sketch = stored(raised_twice(rows, buckets), "sketch")
-    first = (_maybe_repeated(texts.select("doc_id", "hash", "text"), sketch, buckets).where("maybe")
+    sketch = stored(raised(rows, buckets, least=2), "sketch")
+    first = (may_hold(texts.select("doc_id", "hash", "text"), sketch, buckets).where("maybe")
              .groupBy("text", "hash").agg(F.min("doc_id").alias("id")).select("id", F.col("hash").alias("of")))
-    judged = _maybe_repeated(rows, sketch, buckets).join(first, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("of")), "left")
+    judged = may_hold(rows, sketch, buckets).join(first, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("of")), "left")
     repeated = F.col("maybe") & F.col("of").isNull()
     return judged.select("doc_id", "part", F.col("mask").bitwiseOR(F.when(repeated, F.lit(1 << (len(FILTERS) - 1))).otherwise(F.lit(0))).alias("mask"))
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.components import components
 from orderlake.llm.scratch import stored
+from orderlake.llm.sketches import may_hold, raised
 from orderlake.llm.texts import Words, mix, slices
 
 SHINGLE = 5
@@ -191,6 +192,18 @@ def near_duplicates(documents: DataFrame, percent: int = 80, id: str = "doc_id",
                     .otherwise(F.col("doc_id")).alias("component_id")))
 
 
+def _shared_texts(rows: DataFrame, members: DataFrame, buckets: int = 4096) -> DataFrame:
+    """The rows whose node is in a region.
+
+    A sketch of these nodes drops nearly all other texts before any is moved.  The join
+    then compares the nodes themselves, by sorting at every size.
+    """
+    nodes = members.select("node").distinct()
+    sketch = stored(raised(nodes.select(F.col("node").alias("hash")), buckets), "sketch")
+    near = may_hold(rows.withColumn("hash", F.col("node")), sketch, buckets).where("maybe").drop("hash", "maybe")
+    return near.join(nodes.hint("merge"), "node")
+
+
 def _region_links(members: DataFrame, rows: DataFrame, percent: int, largest: int) -> DataFrame:
     """Links ``a, b`` that connect what is connected within each region.
 
@@ -202,8 +215,8 @@ def _region_links(members: DataFrame, rows: DataFrame, percent: int, largest: in
     other = F.explode(F.when(parts == 1, F.array(F.lit(0).cast("long"))).otherwise(F.sequence(F.lit(0).cast("long"), parts - 1)))
     tasks = (members.select("region", "node", own.alias("own"), other.alias("other"))
              .select("node", F.struct("region", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("task")))
-    texts = rows.join(members.select("node").distinct(), "node").dropDuplicates(["node"])
-    full = tasks.join(texts, "node").select("task", "node", "doc_id", "text")
+    texts = _shared_texts(rows, members).dropDuplicates(["node"])
+    full = tasks.join(texts.hint("merge"), "node").select("task", "node", "doc_id", "text")
 
     def join(table: pa.Table) -> pa.Table:
         nodes, ids = table["node"].to_numpy(), table["doc_id"].to_numpy()

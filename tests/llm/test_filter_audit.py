@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.llm import filter_audit, jobs
+from orderlake.llm.sketches import may_hold, raised
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -70,7 +71,7 @@ def test_every_order(spark, texts, buckets):
 
 def test_only_possible_repeats_are_compared(spark, texts):
     hashes = spark.createDataFrame([(t or "",) for t in texts], "text string").select(F.xxhash64("text").alias("hash"))
-    maybe = filter_audit._maybe_repeated(hashes, filter_audit.raised_twice(hashes, 4096), 4096).groupBy("hash").agg(F.count("*").alias("n"), F.max("maybe").alias("m"))
+    maybe = may_hold(hashes, raised(hashes, 4096, least=2), 4096).groupBy("hash").agg(F.count("*").alias("n"), F.max("maybe").alias("m"))
     assert maybe.where("n > 1 and not m").isEmpty() and maybe.where("n = 1 and m").count() <= 2
 
 

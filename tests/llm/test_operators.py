@@ -95,6 +95,16 @@ def test_near_duplicates(docs, texts, empty, repeated, largest):
     assert sorted(jaccard.near_duplicates(repeated).collect(), key=str) == sorted([(7, 46, 7)] * 2 + [(None, 46, None)] * 2, key=str)
 
 
+def test_only_texts_in_a_region_are_compared(spark):
+    rows = spark.range(5_000).select(F.col("id").alias("node"), F.lit("text").alias("text"))
+    members = rows.where("node % 50 = 0").select("node", F.lit(1).alias("region"))
+    moved = jaccard._shared_texts(rows, members)
+    assert sorted(r.node for r in moved.collect()) == list(range(0, 5_000, 50))
+    # What reaches the join has passed the sketch: hardly more than the members.
+    sketch = jaccard.raised(members.select(F.col("node").alias("hash")), 4096)
+    assert jaccard.may_hold(rows.withColumn("hash", F.col("node")), sketch, 4096).where("maybe").count() <= 105
+
+
 def test_texts_that_share_an_id_keep_their_own_links(spark):
     one, two = (" ".join(f"{name}{k}" for k in range(100)) for name in "ab")
     docs = spark.createDataFrame([(7, one), (7, two), (3, one + " end"), (5, two + " end"), (9, two + " stop")], "doc_id long, text string")
@@ -168,6 +178,16 @@ def test_mix_reaches_its_targets(spark, empty, repeated):
     assert mixing.mix_sources(empty).count() == 0 and mixing.mix_sources(repeated).count() == 4
 
 
+def test_each_document_is_drawn_by_its_share(spark):
+    """2,000 sources of two documents each; the weights give every document the same share."""
+    docs = spark.createDataFrame([(k, "w " * 10, f"s{k // 2:04}") for k in range(4_000)], "doc_id long, text string, source string")
+    mix = mixing.mix_sources(docs, weights=(3, 7), block=1, fan_in=2).collect()
+    for weight in (0, 1):  # sources take 0.6 and 1.4 of their words
+        for place in (0, 1):
+            copies = [r.copies for r in mix if r.doc_id // 2 % 2 == weight and r.doc_id % 2 == place]
+            assert np.mean(copies) == pytest.approx([0.6, 1.4][weight], abs=0.06)
+
+
 def test_pivot_keeps_sum_and_expectation():
     draw, share = np.random.default_rng(0), np.array([0.2, 0.7, 0.5, 0.9, 0.7])
     rounded = np.array([mixing.pivot(share, draw.random(5))[0].round() for _ in range(4000)])
