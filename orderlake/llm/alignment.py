@@ -19,8 +19,6 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +40,7 @@ def align(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
     """
     at_a, at_b, i, shift, n = [], [], 0, 0, len(a)
     while i < n:
-        k, width = i, 1
+        k, width = i, 4
         while k < n and a[k:k + width] == b[k + shift:k + shift + width]:
             k += width
             width *= 2
@@ -97,9 +95,10 @@ class Vocabularies:
         for k in range(self.pieces.get_piece_size()):
             piece = self.pieces.id_to_piece(k)
             self.bytes_b.append(bytes([int(piece[3:5], 16)]) if self.pieces.is_byte(k) else piece.replace("▁", " ").encode())
-        self.lengths_a, self.lengths_b = [*map(len, self.bytes_a)], [*map(len, self.bytes_b)]
-        self.names = [str(k) for k in range(max(len(self.bytes_a), len(self.bytes_b)))]
-        self.opened = [f"{k}|" for k in range(len(self.bytes_a))]
+        self.lengths_a, self.lengths_b = (np.array([*map(len, x)]) for x in (self.bytes_a, self.bytes_b))
+        # Each entry's number as it stands within a group, and after these as it stands at its side's end.
+        self.names_a, self.names_b = (np.array([f"{k}{mark}" for mark in "," + end for k in range(len(x))], object)
+                                      for x, end in ((self.bytes_a, "|"), (self.bytes_b, ";")))
 
     def encode(self, text: str) -> tuple[list[int], list[int]]:
         """Entries of both for a space and the text; none if they don't spell exactly that."""
@@ -115,14 +114,17 @@ class Vocabularies:
             return [], []
         return a, b
 
-    def groups(self, a: list[int], b: list[int], at_a: list[int], at_b: list[int]) -> str:
+    def groups(self, a: np.ndarray, b: np.ndarray, at_a: np.ndarray, at_b: np.ndarray) -> str:
         """The groups as ``a1,a2|b1;a3|b2``."""
-        single = [*map(add, map(self.opened.__getitem__, map(a.__getitem__, at_a)), map(self.names.__getitem__, map(b.__getitem__, at_b)))]
-        cut_a, cut_b = np.array(at_a), np.array(at_b)
-        for g in np.flatnonzero((np.diff(cut_a, prepend=-1) > 1) | (np.diff(cut_b, prepend=-1) > 1)).tolist():
-            i, j = (at_a[g - 1] + 1, at_b[g - 1] + 1) if g else (0, 0)
-            single[g] = ",".join(map(self.names.__getitem__, a[i:at_a[g] + 1])) + "|" + ",".join(map(self.names.__getitem__, b[j:at_b[g] + 1]))
-        return ";".join(single)
+        last_a, last_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        last_a[at_a] = last_b[at_b] = 1
+        # A token stands after the tokens of its own side and those of the other side's earlier groups.
+        before_a = np.concatenate([[0], at_b + 1])[np.cumsum(last_a) - last_a]
+        before_b = at_a[np.cumsum(last_b) - last_b] + 1
+        shown = np.empty(len(a) + len(b), object)
+        shown[np.arange(len(a)) + before_a] = self.names_a[a + last_a * len(self.bytes_a)]
+        shown[np.arange(len(b)) + before_b] = self.names_b[b + last_b * len(self.bytes_b)]
+        return "".join(shown.tolist())[:-1]
 
 
 @lru_cache(maxsize=1)
@@ -137,11 +139,11 @@ def _aligned(documents: DataFrame, first: str, second: str) -> DataFrame:
         for batch in batches:
             counts, digests, offsets, pairs, times = [], [], [0], [], []
             for text in batch.column("text"):
-                a, b = known.encode(text.as_py())
-                at_a, at_b = align([*accumulate(map(known.lengths_a.__getitem__, a))], [*accumulate(map(known.lengths_b.__getitem__, b))])
-                digests.append(hashlib.sha256(known.groups(a, b, at_a, at_b).encode()).hexdigest() if a else "")
-                linked = np.array([*map(a.__getitem__, at_a)], np.int64) << 32 | np.array([*map(b.__getitem__, at_b)], np.int64)
-                pair, n = np.unique(linked, return_counts=True)
+                a, b = (np.array(x, np.int64) for x in known.encode(text.as_py()))
+                ends = known.lengths_a[a].cumsum(), known.lengths_b[b].cumsum()
+                at_a, at_b = (np.array(x, np.int64) for x in align(*(x.tolist() for x in ends)))
+                digests.append(hashlib.sha256(known.groups(a, b, at_a, at_b).encode()).hexdigest() if len(a) else "")
+                pair, n = np.unique(a[at_a] << 32 | b[at_b], return_counts=True)
                 pairs.append(pair)
                 times.append(n)
                 offsets.append(offsets[-1] + len(pair))
