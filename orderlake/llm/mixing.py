@@ -115,20 +115,24 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), li
                   F.col("source").eqNullSafe(F.col("s"))).drop("s")
             .withColumn("whole", F.floor(F.least("rate", F.lit(limit))))
             .withColumn("share", F.least("rate", F.lit(limit)) - F.col("whole"))
-            .withColumn("draw", F.pmod(F.xxhash64("key", F.lit(1)), F.lit(1 << 52)) / float(1 << 52))
             .withColumn("block", F.pmod(F.xxhash64("key", F.lit(2)), F.ceil(F.col("n") / block))))
-    keep = rows.select("doc_id", "source", "size", "source_size", "target", "whole", "share", "key", "draw", "block")
-    schema = keep.withColumn("settled", F.lit(True)).schema
+    keep = rows.select("doc_id", "source", "size", "source_size", "target", "whole", "share", "key", "block")
+
+    def drawn(rows: DataFrame, level: int) -> DataFrame:
+        """A draw has decided a pair once it was used, so whoever is left over gets a new one."""
+        return rows.withColumn("draw", F.pmod(F.xxhash64("key", F.lit("draw"), F.lit(level)), F.lit(1 << 52)) / float(1 << 52))
+
+    schema = drawn(keep, 0).withColumn("settled", F.lit(True)).schema
     largest = plan.agg(F.max("n")).first()[0] or 0
     blocks, done = math.ceil(largest / block), []
     while True:
-        level = stored(keep.groupBy("source", "block").applyInPandas(_rounded, schema), "rounded")
+        level = stored(drawn(keep, len(done)).groupBy("source", "block").applyInPandas(_rounded, schema), "rounded")
         done.append(level.where("settled"))
-        keep = level.where("not settled").drop("settled").withColumn("block", F.floor(F.col("block") / fan_in))
+        keep = level.where("not settled").drop("settled", "draw").withColumn("block", F.floor(F.col("block") / fan_in))
         if blocks <= 1:
             break
         blocks = math.ceil(blocks / fan_in)
-    last = keep.withColumn("share", F.when(F.col("draw") < F.col("share"), 1.0).otherwise(0.0))
+    last = drawn(keep, len(done)).withColumn("share", F.when(F.col("draw") < F.col("share"), 1.0).otherwise(0.0))
     settled = last.withColumn("settled", F.lit(True))
     for part in done:
         settled = settled.unionByName(part)
