@@ -46,8 +46,8 @@ def filter_masks(documents: DataFrame, id: str = "doc_id", text: str = "text", s
 
     A null text counts as empty and a null source as an empty one.  Rows that repeat an
     id and its text are not earlier copies of each other.  A null id comes after any
-    other.  ``buckets`` of 4 kB make up the sketch that tells unique texts; with more
-    than about 500 documents for each bucket, raise it, or most texts are compared in full.
+    other.  ``buckets`` of 4 kB make up the sketch that tells unique texts; beyond
+    about 20,000 documents for each bucket most texts are compared in full, so raise it.
     """
     texts = documents.select(F.col(id).alias("doc_id"), F.coalesce(F.col(source).cast("string"), F.lit("")).alias("part"),
                              F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("hash", F.xxhash64("text"))
