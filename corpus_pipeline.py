@@ -25,7 +25,7 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """
     id, keys = F.col("doc_id"), ["_join_id", "_join_null"]
     keyed = [F.coalesce(id, F.lit(0)).alias(keys[0]), id.isNull().alias(keys[1])]
-    found = docs.select("*", *keyed).join(ids.select(*keyed), keys, "left_semi")
+    found = docs.select("*", *keyed).join(ids.select(*keyed).hint("merge"), keys, "left_semi")
     return found.dropDuplicates([*keys, "text"]).select(*docs.columns)
 
 
@@ -51,7 +51,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as its source's target asks for; copies are repeated rows."""
     mix = mixing.mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    taken = docs.join(mix, docs["doc_id"].eqNullSafe(mix["_id"]))
+    taken = docs.join(mix.hint("merge"), docs["doc_id"].eqNullSafe(mix["_id"]))
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
 
 
