@@ -33,7 +33,7 @@ from orderlake.llm.texts import mix
 BLANK, NEWLINE, END = 0x2581, 0x0A, 0x110000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Characters of text that are searched at a time.
-_CHARS = 1 << 21
+_CHARS = 1 << 20
 
 
 @dataclass
