@@ -17,7 +17,7 @@ from orderlake import session as _session
 from orderlake.operators import (analytics, approx, categories, keys, marts, messages, models,
                                  offsets, quality, recommend, replication)
 from orderlake.plans import backlog, refresh
-from orderlake.sources import store, topics
+from orderlake.sources import buckets, store, topics
 from orderlake.streaming import incremental
 from orderlake.streaming import monitor
 from orderlake.streaming import replicate as replicate_stream
@@ -233,6 +233,20 @@ def refresh_product_sales(spark: SparkSession, store_dir: str) -> DataFrame:
     return refresh.read_mart(spark, folder, "product_sales")
 
 
+def bucketed_product_sales(spark: SparkSession, store_dir: str) -> DataFrame:
+    """product_sales from orders and lines that are stored in common buckets, which joins them without a shuffle."""
+    _ready(spark)
+    folder = _session.new_work_dir(spark, "buckets")
+    stored = buckets.OrderBuckets(spark, folder, f"orders_{folder.rsplit('-', 1)[-1]}",
+                                  int(spark.conf.get("spark.sql.shuffle.partitions"))).attach()
+    try:
+        stored.append(store.orders(spark, store_dir), store.order_details(spark, store_dir))
+        return marts.product_sales(stored.table(S.ORDER_DETAILS), stored.table(S.ORDERS),
+                                   store.products(spark, store_dir), store.categories(spark, store_dir))
+    finally:
+        stored.detach()
+
+
 def refresh_marts(spark: SparkSession, store_dir: str) -> DataFrame:
     _ready(spark)
     return refresh.refresh_marts(spark, store_dir, _session.new_work_dir(spark, "marts"))

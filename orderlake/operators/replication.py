@@ -153,6 +153,10 @@ def replicate(messages: DataFrame, spec: S.TableSpec) -> Classified:
     return classify(parsed_topic(messages, spec.topic), spec)
 
 
+#: Up to this many keys are looked up one by one.
+FEW_KEYS = 200
+
+
 @dataclass
 class Merged:
     """A store table after a merge, the rows it gained, and stored-key conflicts."""
@@ -161,6 +165,20 @@ class Merged:
     quarantine: DataFrame
 
 
+def may_hold(keys: DataFrame, key: str) -> Column | None:
+    """A condition on ``key`` that holds for all of ``keys`` and that the Parquet reader can use.
+
+    It lists the keys if they are few, so that statistics and Bloom filters rule out row
+    groups one by one; otherwise it is their range.  None if there is no key.
+    """
+    low, high, count = keys.agg(F.min(key), F.max(key), F.count(key)).first()
+    if low is None:
+        return None
+    if count <= FEW_KEYS:
+        return F.col(key).isin([r[0] for r in keys.select(key).where(F.col(key).isNotNull()).distinct().collect()])
+    return F.col(key).between(low, high)
+
+
 def merge_into(stored: DataFrame, accepted: DataFrame, spec: S.TableSpec,
                target: str | None = None, prune: bool = False) -> Merged:
     """Idempotently apply accepted backlog rows to a stored table.
@@ -168,20 +186,17 @@ def merge_into(stored: DataFrame, accepted: DataFrame, spec: S.TableSpec,
     Only stored rows whose keys occur in the backlog are compared (a semi join
     that adaptive execution turns into a broadcast when the backlog's keys are
     small); the table itself is the stored rows plus the new ones, a union with
-    no shuffle of the stored side.  With ``prune`` the backlog's key range is
-    computed first (two numbers) and applied to the stored side as a literal
-    range, so a table appended in key order is read only where the keys can match.
+    no shuffle of the stored side.  With ``prune`` the backlog's keys, or their range
+    if they are many, are looked up first, so that the stored side is read only
+    where they can be (see :func:`may_hold`).
     """
     key = spec.key
     target = target or spec.name
     touched = stored.join(accepted.select(key), key, "left_semi")
     if prune:
-        lo, hi = accepted.agg(F.min(key), F.max(key)).first()
-        if lo is not None:
-            # literal bounds reach the Parquet reader: files and row groups whose key
-            # statistics fall outside the backlog's key range are skipped
-            touched = stored.where(F.col(key).between(lo, hi)).join(
-                accepted.select(key), key, "left_semi")
+        within = may_hold(accepted, key)
+        if within is not None:
+            touched = stored.where(within).join(accepted.select(key), key, "left_semi")
     a, s = accepted.alias("a"), touched.alias("b")
     j = a.join(s, F.col(f"a.{key}") == F.col(f"b.{key}"), "left")
     added = j.where(F.col(f"b.{key}").isNull()).select(*[F.col(f"a.{c}") for c in spec.names])

@@ -144,7 +144,7 @@ def apply_backlog(spark, store_dir: str, out_root: str, table: str) -> DataFrame
         c = R.classify(parsed, spec)
         accepted = c.accepted.persist()
         merged = R.merge_into(wh.table(spec), accepted, spec, prune=True)
-        merged.added.write.mode("append").parquet(wh.path(spec.name))
+        store.keyed_writer(merged.added, spec.key).mode("append").parquet(wh.path(spec.name))
         quarantined += [c.quarantine, merged.quarantine]
         held.append(accepted)  # the quarantine still reads it
     q = quarantined[0]

@@ -15,10 +15,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on.  Dynamic partition overwrite lets a mart
-#: replace single months; ANSI stays on so overflows fail loudly.
+#: replace single months; ANSI stays on so overflows fail loudly.  Lists of up to
+#: 200 keys reach the Parquet reader one by one, where Bloom filters can rule them out.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.parquet.pushdown.inFilterThreshold": "200",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 

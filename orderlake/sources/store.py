@@ -16,7 +16,7 @@ import os
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schemas as S
@@ -87,7 +87,16 @@ def exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def replace_folder(df: DataFrame, path: str, aside: str) -> None:
+def keyed_writer(df: DataFrame, key: str) -> DataFrameWriter:
+    """A writer that adds a Bloom filter on the unique column ``key`` to each row group.
+
+    A search for few keys then skips most row groups, also where keys are in no order.
+    """
+    return (df.write.option(f"parquet.bloom.filter.enabled#{key}", "true").option("parquet.bloom.filter.adaptive.enabled", "true")
+            .option(f"parquet.enable.dictionary#{key}", "false"))  # a dictionary would take the filter's place
+
+
+def replace_folder(df: DataFrame, path: str, aside: str, key: str | None = None) -> None:
     """Write ``df`` and put it in the place of the folder ``path``, which is moved to ``aside``.
 
     ``df`` may read ``path``.  Readers find the old files or all new ones; only between two
@@ -95,7 +104,7 @@ def replace_folder(df: DataFrame, path: str, aside: str) -> None:
     for those who still read it.
     """
     name = uuid.uuid4().hex
-    df.write.parquet(f"{aside}/{name}-new")
+    (keyed_writer(df, key) if key else df.write).parquet(f"{aside}/{name}-new")
     jvm = df.sparkSession.sparkContext._jvm
     new, old, target = (jvm.org.apache.hadoop.fs.Path(p) for p in (f"{aside}/{name}-new", f"{aside}/{name}-old", path))
     files = target.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())

@@ -133,7 +133,8 @@ class Replica(Warehouse):
                 self._create(self.received_path(spec), T.StructType([*spec.schema.fields, *R.ORIGIN.fields]))
                 self._create(self.conflict_path(spec), R.QUARANTINE_SCHEMA)
                 if not store.exists(self.spark, self.path(spec.name)):
-                    self._not_in_base(R.earliest(self.received(spec), spec), spec).write.mode("ignore").parquet(self.path(spec.name))
+                    rows = self._not_in_base(R.earliest(self.received(spec), spec), spec)
+                    store.keyed_writer(rows, spec.key).mode("ignore").parquet(self.path(spec.name))
             self._create(self.quarantine_path(topic), R.QUARANTINE_SCHEMA)
         return self
 
@@ -168,14 +169,12 @@ class Replica(Warehouse):
     def changes(self, spec: S.TableSpec, news: DataFrame) -> Changes | None:
         """What the received rows ``news`` change; None if there are none.
 
-        Only keys that ``news`` names are looked up.  Literal bounds of these let Parquet
-        statistics skip files and row groups with older keys.
+        Only keys that ``news`` names are looked up, and only row groups read that may hold them.
         """
         key = spec.key
-        low, high = news.agg(F.min(key), F.max(key)).first()
-        if low is None:
+        within, named = R.may_hold(news, key), news.select(key)
+        if within is None:
             return None
-        within, named = F.col(key).between(low, high), news.select(key)
         table = self.appended(spec)
         if table.isEmpty():
             touched, held = news, table
@@ -196,10 +195,11 @@ class Replica(Warehouse):
         """Bring a table up to date; doing so again changes nothing."""
         table = self.appended(spec)
         if lost.isEmpty():
-            gained.join(table.select(spec.key), spec.key, "left_anti").write.mode("append").parquet(self.path(spec.name))
+            fresh = gained.join(table.select(spec.key), spec.key, "left_anti")
+            store.keyed_writer(fresh, spec.key).mode("append").parquet(self.path(spec.name))
         else:
             kept = table.join(gained.select(spec.key), spec.key, "left_anti")
-            store.replace_folder(kept.unionByName(gained), self.path(spec.name), self.path("_replaced"))
+            store.replace_folder(kept.unionByName(gained), self.path(spec.name), self.path("_replaced"), spec.key)
 
     def settle(self, spec: S.TableSpec, news: DataFrame) -> None:
         """Take received rows into the table and the conflicts."""
@@ -241,7 +241,7 @@ def append_received(replica: Replica, spec: S.TableSpec, parsed: DataFrame) -> R
     if low is not None:
         # literal bounds let Parquet statistics skip what was received long before
         known = replica.received(spec).where(F.col("offset").between(low, high))
-        _not_in(decoded.valid, known, R.POSITION).write.mode("append").parquet(replica.received_path(spec))
+        store.keyed_writer(_not_in(decoded.valid, known, R.POSITION), spec.key).mode("append").parquet(replica.received_path(spec))
     return decoded
 
 
