@@ -20,7 +20,9 @@ def duckdb_rows(sql: str, folder: str) -> pd.DataFrame:
         path = os.path.join(folder, f"{v}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {v} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    found = con.execute(sql)
+    # Fetched row by row, as a frame would turn money into floats.
+    return pd.DataFrame(found.fetchall(), columns=[c[0] for c in found.description], dtype=object)
 
 
 def _norm(v):
@@ -30,8 +32,6 @@ def _norm(v):
         return None
     if v is pd.NaT or v is pd.NA:
         return None
-    if isinstance(v, decimal.Decimal):
-        return float(v)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -58,7 +58,9 @@ def _key(row):
 def _close(a, b) -> bool:
     if a is None or b is None:
         return a is None and b is None
-    if isinstance(a, (int, float)) and isinstance(b, (int, float)) \
+    if isinstance(a, decimal.Decimal) and isinstance(b, decimal.Decimal):
+        return a == b
+    if isinstance(a, (int, float, decimal.Decimal)) and isinstance(b, (int, float, decimal.Decimal)) \
             and not isinstance(a, bool) and not isinstance(b, bool):
         return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
     if hasattr(a, "timestamp") and hasattr(b, "timestamp"):

@@ -37,7 +37,21 @@ def test_forecast_beats_nothing_and_covers_catalogue(spark, sf01):
     f = models.product_demand_forecast(d, before, p)
     actual = (d.join(o.where(F.date_trunc("month", "order_date") == F.lit(last)), "order_id")
               .groupBy("product_id").agg(F.sum("quantity").alias("q")))
+    miss = F.col("forecast_quantity") - F.col("q")
     err = (f.join(actual, "product_id", "left").fillna(0, ["q"])
-           .agg(F.avg(F.abs(F.col("forecast_quantity") - F.col("q"))).alias("mae"),
-                F.avg(F.col("q")).alias("zero_mae")).first())
+           .agg(F.avg(miss * miss).alias("squared"), F.avg(F.col("q") * F.col("q")).alias("zero_squared"),
+                F.avg(F.abs(miss)).alias("mae"), F.avg("q").alias("zero_mae")).first())
+    # an average is judged by its squared error: most products sell nothing in a month, so zeros have the least absolute one
+    assert err.squared < 0.6 * err.zero_squared
     assert err.mae <= err.zero_mae * 1.5
+
+
+def test_abort_risk_tells_risky_orders_apart(spark, sf01):
+    u, _, _, o, d = jobs._tables(spark, sf01)
+    # made up for the test: orders over a certain total are aborted
+    risky = F.col("log_total") > 7
+    feats = models.order_features(o, u, d).withColumn("status", F.when(risky, "Aborted").otherwise("Paid"))
+    train, test = feats.randomSplit([0.8, 0.2], seed=7)
+    scored = models.score_abort_risk(models.train_abort_model(train), test).join(test.select("order_id", risky.alias("risky")), "order_id")
+    p = {r.risky: r.p for r in scored.groupBy("risky").agg(F.avg("abort_probability").alias("p")).collect()}
+    assert p[True] > p[False] + 0.3
