@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from orderlake import schemas as S
 from orderlake import session as _session
-from orderlake.operators import (analytics, approx, categories, keys, marts, messages, models,
-                                 offsets, quality, recommend, replication)
+from orderlake.operators import (analytics, approx, buyers, categories, keys, marts, messages, models,
+                                 offsets, quality, recommend, replication, stock)
 from orderlake.plans import backlog, refresh
 from orderlake.sources import buckets, store, topics
 from orderlake.streaming import incremental
@@ -349,6 +349,24 @@ def user_order_gaps(spark: SparkSession, store_dir: str) -> DataFrame:
     return analytics.user_order_gaps(o)
 
 
+def order_history_features(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Each order's checkout and its buyer's history as known when it was placed."""
+    _ready(spark)
+    return buyers.order_history_features(store.orders(spark, store_dir), store.checkouts(spark, store_dir))
+
+
+def active_buyers(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Buyers active in the twelve months up to each month, and those gained, won back and lost."""
+    u, _, _, o, _ = _tables(spark, store_dir)
+    return buyers.active_buyers(o, u)
+
+
+def allocate_stock(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The stock that each line of a pending order gets, oldest orders first."""
+    _, p, _, o, d = _tables(spark, store_dir)
+    return stock.allocate_stock(d, o, p)
+
+
 def running_monthly_revenue(spark: SparkSession, store_dir: str) -> DataFrame:
     _, _, _, o, _ = _tables(spark, store_dir)
     return analytics.running_monthly_revenue(o)

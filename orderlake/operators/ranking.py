@@ -1,14 +1,14 @@
-"""Exact positions of rows in a total order, computed without a single-task window.
+"""Exact positions and running totals in a total order, computed without a single-task window.
 
 A window with no ``partitionBy`` -- or partitioned by a key that holds a third
-of the rows -- runs on one task.  ``positions`` instead range-partitions the rows
-by (group, order), numbers rows inside each range partition, and adds the
-number of rows of the same group in all earlier range partitions (a prefix sum
-over a small table of per-partition counts).  A hot group is spread over as
-many range partitions as its size needs.
+of the rows -- runs on one task.  ``running_totals`` instead range-partitions the rows
+by (group, order), adds up values inside each range partition, and adds the
+total of the same group in all earlier range partitions (a prefix sum
+over a small table of per-partition totals).  A hot group is spread over as
+many range partitions as its size needs.  A position is a running count.
 
 The range-partitioned rows are checkpointed to the shared checkpoint folder
-before they are counted and numbered, so both branches see the same partition
+before they are added up, so both branches see the same partition
 boundaries even when an executor is lost and work is recomputed.
 """
 
@@ -20,29 +20,40 @@ from pyspark.sql import functions as F
 BUCKET = "_range_bucket"
 
 
-def positions(df: DataFrame, order: list[str], group: list[str] | None = None,
-              name: str = "pos", buckets: int | None = None) -> DataFrame:
-    """Add ``name``: the 1-based position of each row within its group by ``order``.
+def running_totals(df: DataFrame, order: list[str], totals: dict[str, Column],
+                   group: list[str] | None = None, buckets: int | None = None) -> DataFrame:
+    """Add, for each name in ``totals``, the sum of its expression up to and including each row.
 
-    ``order`` must be unique within a group (add a key as a tie-breaker), so
-    positions are dense and the same for any partitioning of the input.
+    Sums run by ``order`` within ``group``.  ``order`` must be unique within a group (add
+    a key as a tie-breaker), so they are the same for any partitioning of the input.
     """
     group = group or []
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *group, *order)
               .withColumn(BUCKET, F.spark_partition_id())
+              .withColumns({f"_value_{name}": value for name, value in totals.items()})
               .checkpoint(eager=True))
-    counts = ranged.groupBy(*group, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    sums = ranged.groupBy(*group, BUCKET).agg(*[F.sum(f"_value_{name}").alias(f"_sum_{name}") for name in totals])
     before = Window.partitionBy(*group).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*group, BUCKET,
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local = Window.partitionBy(BUCKET, *group).orderBy(*order)
-    numbered = ranged.withColumn("_local", F.row_number().over(local))
-    keys = [*group, BUCKET]
-    return (numbered.join(offsets, keys, "inner")
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop(BUCKET, "_offset", "_local"))
+    offsets = sums.select(*group, BUCKET, *[F.coalesce(F.sum(f"_sum_{name}").over(before), F.lit(0)).alias(f"_offset_{name}")
+                                            for name in totals])
+    local = Window.partitionBy(BUCKET, *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = ranged.withColumns({f"_local_{name}": F.coalesce(F.sum(f"_value_{name}").over(local), F.lit(0)) for name in totals})
+    helpers = [f"_{part}_{name}" for name in totals for part in ("value", "offset", "local")]
+    return (within.join(offsets, [*group, BUCKET], "inner")
+            .withColumns({name: F.col(f"_offset_{name}") + F.col(f"_local_{name}") for name in totals})
+            .drop(BUCKET, *helpers))
+
+
+def positions(df: DataFrame, order: list[str], group: list[str] | None = None,
+              name: str = "pos", buckets: int | None = None) -> DataFrame:
+    """Add ``name``: the 1-based position of each row within its group by ``order``.
+
+    ``order`` must be unique within a group, so positions are dense and the same for
+    any partitioning of the input.
+    """
+    return running_totals(df, order, {name: F.lit(1).cast("bigint")}, group, buckets)
 
 
 def nearest_rank(n: Column, numerator: int, denominator: int) -> Column:

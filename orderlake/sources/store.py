@@ -60,6 +60,11 @@ def categories(spark, root):
     return read_table(spark, root, S.CATEGORIES)
 
 
+def checkouts(spark: SparkSession, root: str) -> DataFrame:
+    """How each order was placed: device, payment attempts and seconds at the checkout."""
+    return spark.read.parquet(table_path(root, "order_checkouts"))
+
+
 def backlog(spark: SparkSession, root: str, name: str = BACKLOG) -> DataFrame:
     """The raw topic backlog: topic, partition, offset, timestamp, key, value."""
     df = spark.read.parquet(table_path(root, name))

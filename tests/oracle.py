@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 VIEWS = ("product_categories", "products", "shop_users", "shop_orders", "order_details",
-         "topic_messages")
+         "topic_messages", "order_checkouts")
 
 
 def duckdb_rows(sql: str, folder: str) -> pd.DataFrame:

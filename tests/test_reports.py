@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from orderlake import jobs
-from orderlake.operators import analytics, categories, keys, quality, recommend
+from orderlake.operators import analytics, buyers, categories, keys, quality, recommend, stock
 from tests.oracle import assert_same
 
 CASES = [
@@ -34,6 +34,9 @@ CASES = [
     ("product_sales_by_root_category", categories.PRODUCT_SALES_BY_ROOT_CATEGORY_SQL,
      ["order_month", "root_id"]),
     ("recommend_products", recommend.RECOMMEND_PRODUCTS_SQL, ["user_id", "rank"]),
+    ("order_history_features", buyers.ORDER_HISTORY_FEATURES_SQL, ["order_id"]),
+    ("active_buyers", buyers.ACTIVE_BUYERS_SQL, ["order_month"]),
+    ("allocate_stock", stock.ALLOCATE_STOCK_SQL, ["order_detail_id"]),
     ("assign_keys", keys.ASSIGN_KEYS_SQL, ["order_id"]),
 ]
 
