@@ -16,7 +16,7 @@ from orderlake import schemas as S
 from orderlake import session as _session
 from orderlake.operators import (analytics, approx, buyers, categories, keys, marts, messages, models,
                                  offsets, quality, recommend, replication, stock)
-from orderlake.plans import backlog, refresh
+from orderlake.plans import backlog, corrections, refresh
 from orderlake.sources import buckets, store, topics
 from orderlake.streaming import incremental
 from orderlake.streaming import monitor
@@ -284,6 +284,12 @@ def backlog_conflicts(spark: SparkSession, store_dir: str) -> DataFrame:
         S.USERS.name: u, S.PRODUCTS.name: p, S.CATEGORIES.name: c, S.ORDERS.name: o, S.ORDER_DETAILS.name: d})
 
 
+def apply_corrections(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Values that change when stored rows are replaced by the latest versions sent for them."""
+    sent = _backlog(spark, store_dir).unionByName(store.backlog(spark, store_dir, store.REPLAY))
+    return corrections.apply_corrections(spark, sent, store_dir, _session.new_work_dir(spark, "corrected"))
+
+
 # ------------------------------------------------------------------ reports
 
 def _tables(spark: SparkSession, store_dir: str):
