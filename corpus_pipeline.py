@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import exact, jaccard, language, mixing, pieces
+from orderlake.llm import exact, jaccard, language, mixing, pieces, stage_report
 from orderlake.llm.scratch import stored
 
 #: Below this cosine with every language a text is no prose of any of them.  With fewer letters
@@ -74,3 +74,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, sf_dir), "corpus")
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+def report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows, words and tokens after each stage, by source and language; stage 0 is the input.
+
+    Encoding keeps every document, so the source mix is the last stage listed.  Texts are
+    measured once; the stages carry the counts along.
+    """
+    docs = stored(stage_report.measured(spark.read.parquet(f"{sf_dir}/documents.parquet")), "corpus")
+    kept = [("input", docs)]
+    for name, stage in STAGES[:-1]:
+        docs = stored(stage(spark, docs, sf_dir), "corpus")
+        kept.append((name, docs))
+    return stage_report.by_stage(kept)
