@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from orderlake import schemas as S
 from orderlake import session as _session
-from orderlake.operators import (analytics, approx, buyers, categories, keys, marts, messages, models,
-                                 offsets, quality, recommend, replication, stock)
+from orderlake.operators import (analytics, approx, buyer_counts, buyers, categories, keys, marts, messages,
+                                 models, offsets, quality, recommend, replication, stock)
 from orderlake.plans import backlog, corrections, refresh
 from orderlake.sources import buckets, store, topics
 from orderlake.streaming import incremental
@@ -270,6 +270,19 @@ def refresh_product_sales_after_backlog(spark: SparkSession, store_dir: str) ->
     return _mart_after_backlog(spark, store_dir, "product_sales", product_sales(spark, store_dir))
 
 
+def buyers_by_period(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Different buyers per month, quarter and year once the backlog is in, without counting stored orders again."""
+    _ready(spark)
+    folder = _session.new_work_dir(spark, "buyers")
+    orders, users = store.orders(spark, store_dir), store.users(spark, store_dir)
+    buyer_counts.add_parts(buyer_counts.buyer_parts(orders, users), folder, "stored")
+    merged = backlog.merge_backlog(spark, store_dir)
+    # New orders, and stored ones whose buyer was missing until now.
+    news = merged.orders.added.unionByName(orders.join(merged.users.added.select("user_id"), "user_id", "left_semi"))
+    buyer_counts.add_parts(buyer_counts.buyer_parts(news, merged.users.table), folder, "backlog")
+    return buyer_counts.buyers_by_period(buyer_counts.stored_parts(spark, folder))
+
+
 def lost_messages(spark: SparkSession, store_dir: str) -> DataFrame:
     """Ranges of topic offsets that never arrived or can't be read."""
     _ready(spark)

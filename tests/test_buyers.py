@@ -3,8 +3,14 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from orderlake.operators import buyers, stock
+from pyspark.sql import functions as F
+
+from orderlake import jobs
+from orderlake.operators import buyer_counts, buyers, stock
 from orderlake.operators.ranking import running_totals
+from orderlake.plans import backlog
+from orderlake.sources import store
+from tests.oracle import assert_same
 
 ORDERS = "order_id long, user_id long, order_date timestamp, total_amount decimal(19,2), status string, delivery_date timestamp"
 UTC = dt.timezone.utc
@@ -75,3 +81,28 @@ def test_stock_goes_to_the_oldest_orders(spark):
     products = spark.createDataFrame([(10, 5), (11, -3), (13, 9)], "product_id long, stock_quantity int")
     found = {r.order_detail_id: (r.allocated, r.order_ready) for r in stock.allocate_stock(lines, orders, products).collect()}
     assert found == {2: (3, True), 5: (0, True), 1: (2, False), 7: (1, False), 4: (0, False), 6: (0, False)}
+
+
+def test_buyer_counts_stay_exact_as_orders_are_added(spark, odd, tmp_path):
+    """Parts of three deliveries, one of them stored twice, against a plain distinct count."""
+    orders, users = store.orders(spark, odd), store.users(spark, odd)
+    for k in range(3):
+        parts = buyer_counts.buyer_parts(orders.where(F.col("order_id") % 3 == k), users)
+        for _ in range(1 + (k == 1)):
+            buyer_counts.add_parts(parts, str(tmp_path), f"d{k}")
+    found = buyer_counts.buyers_by_period(buyer_counts.stored_parts(spark, str(tmp_path)))
+    assert_same(found, """
+        SELECT period, date_trunc(period, o.order_date) AS period_start, u.loyalty_status, count(*) AS orders_cnt,
+               count(DISTINCT o.user_id) AS unique_buyers,
+               coalesce(sum(o.total_amount) FILTER (o.status <> 'Aborted'), 0)::DECIMAL(29, 2) AS revenue
+        FROM shop_orders o JOIN shop_users u ON u.user_id = o.user_id, (VALUES ('month'), ('quarter'), ('year')) p(period)
+        GROUP BY ALL""", odd, ["period", "period_start", "loyalty_status"])
+
+
+def test_buyers_by_period_takes_in_the_backlog(spark, odd):
+    """The same as counting the merged tables, among them buyers whose orders came first."""
+    merged = backlog.merge_backlog(spark, odd)
+    joined = merged.orders.table.join(merged.users.table, "user_id")
+    want = joined.groupBy(F.date_trunc("year", "order_date"), "loyalty_status").agg(F.count(F.lit(1)), F.count_distinct("user_id"))
+    found = jobs.buyers_by_period(spark, odd).where("period = 'year'").select("period_start", "loyalty_status", "orders_cnt", "unique_buyers")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want.collect()))
