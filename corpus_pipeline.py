@@ -84,7 +84,9 @@ def report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = stored(stage_report.measured(spark.read.parquet(f"{sf_dir}/documents.parquet")), "corpus")
     kept = [("input", docs)]
-    for name, stage in STAGES[:-1]:
+    *filters, (last, mix) = STAGES[:-1]
+    for name, stage in filters:
         docs = stored(stage(spark, docs, sf_dir), "corpus")
         kept.append((name, docs))
-    return stage_report.by_stage(kept)
+    # Only counted, so that none of its texts is moved or written.
+    return stage_report.by_stage([*kept, (last, mix(spark, docs, sf_dir))])
