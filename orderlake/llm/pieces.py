@@ -44,7 +44,7 @@ class Vocabulary:
     """
 
     pieces: dict[str, int]
-    byte_ids: list[int]
+    byte_ids: np.ndarray
     tables: list = field(default_factory=list)
     spellings: list = field(default_factory=list)
 
@@ -57,7 +57,7 @@ class Vocabulary:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         ids = range(model.get_piece_size())
         plain = {model.id_to_piece(i): i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
-        return cls(plain, [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
+        return cls(plain, np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]))
 
     def lookup(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """For each length: the first hash of each 20-bit prefix, the sorted hashes, ids and log-probabilities."""
@@ -330,10 +330,9 @@ def _ids(path: Path, codes: np.ndarray, lattice: Lattice, vocabulary: Vocabulary
     spelled = np.abs(codes[path.place[unknown]])
     lengths = np.ones(len(ids), np.int64)
     lengths[unknown] = 1 + (spelled > 0x7F) + (spelled > 0x7FF) + (spelled > 0xFFFF)
-    starts, ids = (np.cumsum(lengths) - lengths)[unknown], np.repeat(ids, lengths)
-    for code in np.unique(spelled):
-        for n, byte in enumerate(chr(code).encode("utf-8", "surrogatepass")):
-            ids[starts[spelled == code] + n] = vocabulary.byte_ids[byte]
+    ids = np.repeat(ids, lengths)
+    utf8 = spelled.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass").encode("utf-8", "surrogatepass")
+    ids[ids < 0] = vocabulary.byte_ids[np.frombuffer(utf8, np.uint8)]
     return ids
 
 
