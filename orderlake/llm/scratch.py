@@ -4,19 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from orderlake.session import new_work_dir
+from orderlake.session import stored
 
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once under ``spark.checkpoint.dir`` and read it back.
-
-    Later steps then start from files that outlive a lost executor, and steps that
-    use the rows twice don't compute them twice.  The folder is new for each call;
-    whoever owns the checkpoint folder removes it once the result has been saved.
-    """
-    path = f"{new_work_dir(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored", "text_bytes"]
 
 
 def text_bytes(df: DataFrame, text: str) -> int:

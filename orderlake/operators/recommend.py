@@ -6,6 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.analytics import products_together
+from orderlake.operators.dealing import deal, partitions
+from orderlake.session import stored
+
+#: Of a catalogue up to this size, every task can hold all products' partners.
+SMALL_CATALOGUE = 50_000
+#: A buyer's product leads to some twenty others, so a task takes fewer of these rows.
+BUYERS_PRODUCTS = 100_000
 
 
 def recommend_products(orders: DataFrame, lines: DataFrame, products: DataFrame,
@@ -17,26 +24,29 @@ def recommend_products(orders: DataFrame, lines: DataFrame, products: DataFrame,
     that count it as a partner.  Ties go to the lower id.  Lines of unknown orders or
     products don't count; a buyer without a scored product has no row.
 
-    What a buyer has and what their products suggest meet in one aggregate by (buyer,
-    product), so a buyer with very many orders is spread over the tasks.
+    Buyers' products are moved to their buyer once.  Partners are looked up and scored
+    there, unless the catalogue is too large for every task to hold its partners.
     """
-    buyers = orders.select("order_id", "user_id").distinct()
-    baskets = (lines.select("order_id", "product_id").distinct()
-               .join(products.select("product_id"), "product_id", "left_semi")
-               .join(buyers, "order_id", "left_semi"))
-    together = products_together(baskets)
+    lines, orders = deal("order_id", lines.select("order_id", "product_id"), orders.select("order_id", "user_id"))
+    bought = stored(lines.distinct().join(products.select("product_id"), "product_id", "left_semi")
+                    .join(orders.groupBy("order_id").agg(F.collect_set("user_id").alias("users")).hint("merge"), "order_id"), "bought")
+    together = products_together(bought.select("order_id", "product_id"))
     both_ways = (together.select(F.col("product_a").alias("product_id"), F.col("product_b").alias("partner"), "orders_together")
                  .unionByName(together.select(F.col("product_b").alias("product_id"), F.col("product_a").alias("partner"),
                                               "orders_together")))
     closest = Window.partitionBy("product_id").orderBy(F.desc("orders_together"), "partner")
     best = both_ways.withColumn("n", F.row_number().over(closest)).where(F.col("n") <= partners).drop("n")
-    owned = (baskets.join(buyers.where(F.col("user_id").isNotNull()), "order_id")
-             .select("user_id", "product_id").distinct())
-    suggested = owned.join(best, "product_id").select(
-        "user_id", F.col("partner").alias("product_id"), F.col("orders_together").alias("score"), F.lit(False).alias("owned"))
-    scored = (suggested.unionByName(owned.select("user_id", "product_id", F.lit(0).cast("bigint").alias("score"),
-                                                 F.lit(True).alias("owned")))
-              .groupBy("user_id", "product_id").agg(F.sum("score").alias("score"), F.max("owned").alias("owned"))
+    # Each product also leads to itself, which tells what a buyer has.
+    catalogue = products.select("product_id").distinct()
+    leads = (best.withColumn("owned", F.lit(False))
+             .unionByName(catalogue.select("product_id", F.col("product_id").alias("partner"),
+                                           F.lit(0).cast("bigint").alias("orders_together"), F.lit(True).alias("owned"))))
+    if catalogue.count() <= SMALL_CATALOGUE:
+        leads = F.broadcast(leads)
+    tasks = max(partitions(bought.count(), BUYERS_PRODUCTS), orders.sparkSession.sparkContext.defaultParallelism)
+    owned = bought.select(F.explode("users").alias("user_id"), "product_id").distinct().repartition(tasks, "user_id")
+    scored = (owned.join(leads, "product_id").groupBy("user_id", F.col("partner").alias("product_id"))
+              .agg(F.sum("orders_together").alias("score"), F.max("owned").alias("owned"))
               .where(~F.col("owned")))
     top = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     return (scored.withColumn("rank", F.row_number().over(top)).where(F.col("rank") <= suggestions)
