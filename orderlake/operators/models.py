@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from orderlake import schemas as S
 from orderlake.functions.dates import floor_days, hours_between, month_start
 from orderlake.operators.marts import ABORTED
+from orderlake.session import stored
 
 FEATURES = ["log_total", "lines", "products", "units", "delivery_hours", "account_days",
             *[f"tier_{t.lower()}" for t in S.LOYALTY_TIERS], "tier_other"]
@@ -78,8 +79,11 @@ def score_abort_risk(model, features: DataFrame) -> DataFrame:
 
 def order_abort_risk(stored_orders: DataFrame, users: DataFrame, stored_lines: DataFrame,
                      new_orders: DataFrame, new_lines: DataFrame) -> DataFrame:
-    """Train on stored orders, score ``new_orders`` (with their own lines)."""
-    model = train_abort_model(order_features(stored_orders, users, stored_lines))
+    """Train on stored orders, score ``new_orders`` (with their own lines).
+
+    Scaling and fitting each read the features again, so these are written once.
+    """
+    model = train_abort_model(stored(order_features(stored_orders, users, stored_lines), "features"))
     return score_abort_risk(model, order_features(new_orders, users, new_lines))
 
 

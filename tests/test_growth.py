@@ -31,3 +31,13 @@ def test_suggestions_are_scored_where_the_buyers_products_are(spark, monkeypatch
     assert [r[:3] for r in rows] == [(0, 1, 4), (2, 1, 4), (3, 1, 4)]
     monkeypatch.setattr(recommend, "SMALL_CATALOGUE", 0)
     assert sorted(map(tuple, recommend.recommend_products(*args).collect())) == rows
+
+
+def test_abort_model_learns_from_stored_features(spark, monkeypatch):
+    lines, orders, _, _ = _store(spark)
+    users = spark.createDataFrame([], "user_id long, loyalty_status string, registration_date timestamp")
+    seen = []
+    monkeypatch.setattr(models, "train_abort_model", seen.append)
+    monkeypatch.setattr(models, "score_abort_risk", lambda model, features: features)
+    models.order_abort_risk(orders, users, lines, orders, lines)
+    assert "Exchange" not in _plan(seen[0]) and seen[0].count() == 40
