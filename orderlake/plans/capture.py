@@ -30,22 +30,32 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlake import schemas as S
 from orderlake.operators import messages as M
 from orderlake.operators.categories import resolve_categories
 from orderlake.operators.quality import price_order_lines
-from orderlake.operators.ranking import positions
+from orderlake.operators.ranking import positions, running_totals
 from orderlake.sources import store
 from orderlake.sources.topics import write_messages
 
 
 @dataclass
 class Captured:
-    headers: DataFrame      # new order rows plus source_order_id and line_count
-    lines: DataFrame        # new, priced order_details rows
+    documents: DataFrame    # new order rows with source_order_id, line_count and their priced lines in order_details
     rejected: DataFrame     # source_order_id, product_id of unknown products
 
+    @property
+    def headers(self) -> DataFrame:
+        """New order rows plus source_order_id and line_count."""
+        return self.documents.drop("order_details")
+
+    @property
+    def lines(self) -> DataFrame:
+        """New, priced order_details rows."""
+        return self.documents.select(F.inline("order_details"))
+
 
 def capture_orders(requests: DataFrame, request_lines: DataFrame, products: DataFrame,
                    last_order_id, last_line_id) -> Captured:
@@ -59,25 +69,27 @@ def capture_orders(requests: DataFrame, request_lines: DataFrame, products: Data
     known = products.select("product_id")
     rejected = (request_lines.join(known, "product_id", "left_anti")
                 .select("source_order_id", "product_id"))
-    accepted = requests.join(rejected.select("source_order_id"), "source_order_id", "left_anti")
-    numbered = positions(accepted, ["source_order_id"], name="seq").checkpoint(eager=True)
-    headers_ids = numbered.select("source_order_id", (F.coalesce(F.lit(last_order_id), F.lit(0)) + F.col("seq"))
-                                  .cast("bigint").alias("order_id"))
-    lines_in = (request_lines.join(headers_ids, "source_order_id", "inner"))
-    lines_seq = positions(lines_in, ["source_order_id", "source_line_id"], name="seq")
-    with_ids = lines_seq.select(
-        (F.coalesce(F.lit(last_line_id), F.lit(0)) + F.col("seq")).cast("bigint").alias("order_detail_id"),
-        "order_id", "product_id", "quantity", "source_order_id")
-    priced = price_order_lines(with_ids, products)
-    totals = priced.groupBy("order_id").agg(F.sum("total_amount").alias("t"),
-                                            F.count(F.lit(1)).alias("n"))
-    headers = (numbered.join(headers_ids, "source_order_id")
-               .join(totals, "order_id", "left")
-               .select("order_id", "source_order_id", "user_id", "order_date",
-                       F.coalesce("t", F.lit(0)).cast(S.MONEY).alias("total_amount"),
-                       "status", "delivery_date",
-                       F.coalesce("n", F.lit(0)).cast("int").alias("line_count")))
-    return Captured(headers, priced.select(*S.ORDER_DETAILS.names), rejected)
+    # Only ids and counts are put in order; each order's columns and lines then meet once.
+    counts = request_lines.groupBy("source_order_id").agg(F.count(F.lit(1)).alias("n"))
+    accepted = (requests.select("source_order_id").join(rejected.select("source_order_id"), "source_order_id", "left_anti")
+                .join(counts, "source_order_id", "left").na.fill(0, ["n"]))
+    numbered = running_totals(accepted, ["source_order_id"], {"seq": F.lit(1).cast("bigint"), "lines_so_far": F.col("n")}).select(
+        "source_order_id", F.col("n").cast("int").alias("line_count"),
+        (F.coalesce(F.lit(last_order_id), F.lit(0)) + F.col("seq")).cast("bigint").alias("order_id"),
+        (F.coalesce(F.lit(last_line_id), F.lit(0)) + F.col("lines_so_far") - F.col("n")).cast("bigint").alias("last_line"))
+    priced = price_order_lines(request_lines.select(F.col("source_line_id").alias("order_detail_id"), F.col("source_order_id").alias("order_id"),
+                                                    "product_id", "quantity"), products)
+    nested = priced.groupBy(F.col("order_id").alias("source_order_id")).agg(
+        F.sum("total_amount").alias("t"),
+        F.sort_array(F.collect_list(F.struct("order_detail_id", "product_id", "quantity", "price_per_unit", "total_amount"))).alias("own"))
+    own_lines = F.transform("own", lambda line, n: F.struct(
+        (F.col("last_line") + n + 1).alias("order_detail_id"), F.col("order_id"),
+        *[line[name].alias(name) for name in S.ORDER_DETAILS.names[2:]]))
+    documents = (requests.join(numbered.hint("merge"), "source_order_id").join(nested.hint("merge"), "source_order_id", "left")
+                 .select("order_id", "source_order_id", "user_id", "order_date",
+                         F.coalesce("t", F.lit(0)).cast(S.MONEY).alias("total_amount"), "status", "delivery_date", "line_count",
+                         F.coalesce(own_lines, F.array().cast(T.ArrayType(M.LINE_STRUCT))).alias("order_details")))
+    return Captured(documents, rejected)
 
 
 #: One row for each run whose orders are priced: the ids it continues from and how many it takes.
@@ -101,7 +113,7 @@ class CaptureStore:
         """The priced orders of a run, as they were written; None before that."""
         if self.ledger().where(F.col("run") == run).isEmpty():
             return None
-        return Captured(*[self.spark.read.parquet(f"{self.root}/_captures/{run}/{part}") for part in ("headers", "lines", "rejected")])
+        return Captured(*[self.spark.read.parquet(f"{self.root}/_captures/{run}/{part}") for part in ("documents", "rejected")])
 
     def prepare(self, run: str, requests: DataFrame, request_lines: DataFrame, products: DataFrame,
                 last_order_id: int | None, last_line_id: int | None) -> Captured:
@@ -112,13 +124,12 @@ class CaptureStore:
         reserved = self.ledger().agg(F.max(F.col("last_order_id") + F.col("orders")), F.max(F.col("last_line_id") + F.col("lines"))).first()
         last_order, last_line = (max(a or 0, b or 0) for a, b in zip((last_order_id, last_line_id), reserved))
         captured = capture_orders(requests, request_lines, products, last_order, last_line)
-        counts = []
-        for part in ("headers", "lines", "rejected"):
+        for part in ("documents", "rejected"):
             # The ledger doesn't know the run, so whatever an earlier attempt left here was never used.
-            path = f"{self.root}/_captures/{run}/{part}"
-            getattr(captured, part).write.mode("overwrite").parquet(path)
-            counts.append(self.spark.read.parquet(path).count())
-        (self.spark.createDataFrame([(run, last_order, last_line, *counts[:2])], LEDGER_SCHEMA).coalesce(1)
+            getattr(captured, part).write.mode("overwrite").parquet(f"{self.root}/_captures/{run}/{part}")
+        counts = (self.spark.read.parquet(f"{self.root}/_captures/{run}/documents")
+                  .agg(F.count(F.lit(1)), F.coalesce(F.sum("line_count"), F.lit(0))).first())
+        (self.spark.createDataFrame([(run, last_order, last_line, *counts)], LEDGER_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_captures/ledger"))
         return self.prepared(run)
 
@@ -148,9 +159,11 @@ class CaptureStore:
         return sent.select(F.col("key").cast("string").cast("long").alias("order_id"))
 
     def publish(self, captured: Captured) -> None:
-        unsent = captured.headers.join(self.messages(), "order_id", "left_anti").select(*S.ORDERS.names)
+        unsent = captured.documents
+        if store.exists(self.spark, self.topic_path):
+            unsent = unsent.join(self.messages(), "order_id", "left_anti")
         if not unsent.isEmpty():
-            write_messages(M.publish_order_documents(unsent, captured.lines), self.topic_path)
+            write_messages(M.to_messages(unsent, S.ORDERS, ["order_details"]), self.topic_path)
 
     def report(self, run: str) -> DataFrame:
         """The run's orders in the store: ``order_id, source_order_id, total_amount, stored_lines, messages``."""

@@ -41,3 +41,13 @@ def test_abort_model_learns_from_stored_features(spark, monkeypatch):
     monkeypatch.setattr(models, "score_abort_risk", lambda model, features: features)
     models.order_abort_risk(orders, users, lines, orders, lines)
     assert "Exchange" not in _plan(seen[0]) and seen[0].count() == 40
+
+
+def test_captured_orders_are_stored_with_their_lines(spark, tmp_path):
+    lines, orders, products, _ = _store(spark)
+    target = capture.CaptureStore(spark, f"{tmp_path}/store", f"{tmp_path}/topic")
+    captured = target.prepare("a", orders.withColumnRenamed("order_id", "source_order_id"),
+                              lines.withColumnsRenamed({"order_id": "source_order_id", "order_detail_id": "source_line_id"}),
+                              products.withColumn("price", F.lit(2).cast("decimal(19,2)")), None, None)
+    for part in (captured.documents, captured.headers, captured.lines):  # so storing and publishing them moves no row
+        assert "Exchange" not in _plan(part) and part.count() == 40
