@@ -142,6 +142,8 @@ class CaptureStore:
                 return
             # New ids follow the stored ones, so statistics skip nearly all of the table.
             have = self.spark.read.schema(spec.schema).parquet(path).where(F.col(spec.key).between(low, high))
+            if rows.select(spec.key).join(have.select(spec.key), spec.key, "left_anti").isEmpty():
+                return
             rows = rows.join(have.select(spec.key), spec.key, "left_anti")
         rows.select(*spec.names).write.mode("append").parquet(path)
 
