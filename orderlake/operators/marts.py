@@ -16,8 +16,8 @@ Plan shape: the only fact-to-fact join (lines to orders) is a shuffle join on
 ``order_id``; products and categories are small dimensions that adaptive
 execution broadcasts once their runtime size is known.  user_sales adds orders up by buyer
 and month before it joins the buyers, so a hot buyer does not land on one task;
-product_sales joins on the order, and its distinct count is shuffled by (group
-keys, order).
+product_sales joins on the order, over more partitions the more lines there are, and
+counts an order's groups where the join left them.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import calendar_days, month_start
+from orderlake.operators.dealing import deal
 
 ABORTED = "Aborted"
 
@@ -144,8 +145,14 @@ def product_sales_from_enriched(enriched: DataFrame) -> DataFrame:
 
 
 def product_sales(lines: DataFrame, orders: DataFrame, products: DataFrame,
-                  categories: DataFrame) -> DataFrame:
-    """Eight line measures per month, direct category name and product name."""
+                  categories: DataFrame, bucketed: bool = False) -> DataFrame:
+    """Eight line measures per month, direct category name and product name.
+
+    ``bucketed`` lines and orders are stored together by order and stay where they are.
+    """
+    if not bucketed:
+        lines, orders = deal("order_id", lines.select("order_detail_id", "order_id", "product_id", "quantity", "total_amount"),
+                             orders.select("order_id", "order_date", "status"))
     return product_sales_from_enriched(order_lines_enriched(lines, orders, products, categories))
 
 

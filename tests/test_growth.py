@@ -20,6 +20,16 @@ def _store(spark, orders=40):
             spark.createDataFrame([(1, "all", None)], "category_id long, name string, parent_category_id long"))
 
 
+def test_order_joins_take_more_partitions_for_more_lines(spark, monkeypatch):
+    tables = _store(spark)
+    few = sorted(map(tuple, marts.product_sales(*tables).collect()))
+    monkeypatch.setattr(dealing, "ROWS", 2)
+    for mart in (marts.product_sales,):
+        assert _plan(mart(*tables)).count("hashpartitioning(order_id") >= 2
+        assert ", 20), REPARTITION_BY_NUM" in _plan(mart(*tables))
+    assert sorted(map(tuple, marts.product_sales(*tables).collect())) == few
+
+
 def test_suggestions_are_scored_where_the_buyers_products_are(spark, monkeypatch):
     lines, orders, products, _ = _store(spark)
     # made up for the test: product 4 is in each of buyer 1's orders with product 2
