@@ -24,7 +24,7 @@ def test_order_joins_take_more_partitions_for_more_lines(spark, monkeypatch):
     tables = _store(spark)
     few = sorted(map(tuple, marts.product_sales(*tables).collect()))
     monkeypatch.setattr(dealing, "ROWS", 2)
-    for mart in (marts.product_sales,):
+    for mart in (marts.product_sales, categories.product_sales_by_root_category):
         assert _plan(mart(*tables)).count("hashpartitioning(order_id") >= 2
         assert ", 20), REPARTITION_BY_NUM" in _plan(mart(*tables))
     assert sorted(map(tuple, marts.product_sales(*tables).collect())) == few
