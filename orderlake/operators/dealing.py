@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Rows that a task can sort, join and group at once within a few hundred MB.
 ROWS = 250_000
+#: Of a catalogue up to this size, every task can hold all entries.
+SMALL_CATALOGUE = 50_000
 
 
 def partitions(rows: int, each: int | None = None) -> int:
@@ -24,3 +27,25 @@ def deal(key: str, rows: DataFrame, *others: DataFrame) -> tuple[DataFrame, ...]
     if n <= rows.sparkSession.sparkContext.defaultParallelism:
         return rows, *others
     return tuple(df.repartition(n, key) for df in (rows, *others))
+
+
+def look_up(key: str, rows: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Inner join of ``rows`` to a catalogue, some of whose entries may belong to a large share of them.
+
+    A small catalogue goes to every task, and no row moves.  For a larger one, rows are
+    dealt out by their key, those of a common key over several partitions.
+    """
+    if catalogue.count() <= SMALL_CATALOGUE:
+        return rows.join(F.broadcast(catalogue), key)
+    rows = rows.where(F.col(key).isNotNull())
+    n = partitions(rows.count())
+    if n <= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.join(catalogue, key)
+    # Each common key stands for more than ROWS rows, so there are fewer of them than partitions.
+    common = F.broadcast(rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / ROWS).alias("_shares")).where("_shares > 1"))
+    shares = F.coalesce("_shares", F.lit(1))
+    dealt = rows.withColumn("_row", F.xxhash64(*rows.columns)).join(common, key, "left").withColumn("_share", F.pmod("_row", shares))
+    entries = catalogue.join(common, key, "left").withColumn("_share", F.explode(F.sequence(F.lit(0).cast("bigint"), shares - 1)))
+    on = [key, "_share"]
+    return (dealt.drop("_row", "_shares").repartition(n, *on)
+            .join(entries.drop("_shares").repartition(n, *on).hint("merge"), on).drop("_share"))

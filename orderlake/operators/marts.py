@@ -13,9 +13,10 @@ Semantics kept on purpose:
 * inner joins drop orphans, differently in each mart.
 
 Plan shape: the only fact-to-fact join (lines to orders) is a shuffle join on
-``order_id``; products and categories are small dimensions that adaptive
-execution broadcasts once their runtime size is known.  user_sales adds orders up by buyer
-and month before it joins the buyers, so a hot buyer does not land on one task;
+``order_id``; before it, lines get the names of their product and category, without a
+shuffle unless the catalogue is large, as one product can be on a tenth of all lines.
+user_sales adds orders up by buyer and month before it joins the buyers, so a hot buyer
+does not land on one task;
 product_sales joins on the order, over more partitions the more lines there are, and
 counts an order's groups where the join left them.
 """
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import calendar_days, month_start
-from orderlake.operators.dealing import deal
+from orderlake.operators.dealing import deal, look_up
 
 ABORTED = "Aborted"
 
@@ -71,13 +72,20 @@ def order_lines_enriched(lines: DataFrame, orders: DataFrame, products: DataFram
 
     ``total_amount`` and ``quantity`` are the line's own.
     """
-    o = orders.select("order_id", month_start("order_date").alias("order_month"), "status")
+    return _with_orders(_named(lines, products, categories), orders)
+
+
+def _named(lines: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Lines with the names of their product and its direct category."""
     p = products.select("product_id", F.col("name").alias("product_name"), "category_id")
     c = categories.select("category_id", F.col("name").alias("product_category"))
-    return (lines.select("order_detail_id", "order_id", "product_id", "quantity", "total_amount")
-            .join(o.hint(FACT_JOIN), "order_id", "inner")
-            .join(p, "product_id", "inner")
-            .join(c, "category_id", "inner")
+    return look_up("product_id", lines.select("order_detail_id", "order_id", "product_id", "quantity", "total_amount"),
+                   p.join(c, "category_id", "inner").drop("category_id"))
+
+
+def _with_orders(named: DataFrame, orders: DataFrame) -> DataFrame:
+    o = orders.select("order_id", month_start("order_date").alias("order_month"), "status")
+    return (named.join(o.hint(FACT_JOIN), "order_id", "inner")
             .select("order_detail_id", "order_id", "order_month", "status", "product_category",
                     "product_name", "quantity", "total_amount"))
 
@@ -150,10 +158,10 @@ def product_sales(lines: DataFrame, orders: DataFrame, products: DataFrame,
 
     ``bucketed`` lines and orders are stored together by order and stay where they are.
     """
+    named = _named(lines, products, categories)
     if not bucketed:
-        lines, orders = deal("order_id", lines.select("order_detail_id", "order_id", "product_id", "quantity", "total_amount"),
-                             orders.select("order_id", "order_date", "status"))
-    return product_sales_from_enriched(order_lines_enriched(lines, orders, products, categories))
+        named, orders = deal("order_id", named.drop("product_id"), orders.select("order_id", "order_date", "status"))
+    return product_sales_from_enriched(_with_orders(named, orders))
 
 
 # DuckDB statements stating what the marts return, over the store tables

@@ -30,6 +30,27 @@ def test_order_joins_take_more_partitions_for_more_lines(spark, monkeypatch):
     assert sorted(map(tuple, marts.product_sales(*tables).collect())) == few
 
 
+def test_lines_of_one_product_do_not_land_on_one_task(spark, monkeypatch):
+    """However large the catalogue is; lines without a product and products listed twice are joined as ever."""
+    lines, orders, products, tree = _store(spark, 60)
+    lines = lines.withColumn("product_id", F.when(F.col("order_id") % 10 == 0, F.lit(None)).when(F.col("order_id") % 5 == 1, 2).otherwise(1).cast("long"))
+    tables = lines, orders, products.unionByName(products.where("product_id = 2")), tree
+    queries = marts.product_sales, marts.order_lines_enriched, categories.product_sales_by_root_category
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = [sorted(map(tuple, query(*tables).collect())) for query in queries]
+        for query in queries:
+            assert "hashpartitioning(product_id" not in _plan(query(*tables))
+        monkeypatch.setattr(dealing, "SMALL_CATALOGUE", 0)
+        monkeypatch.setattr(dealing, "ROWS", 8)
+        assert [sorted(map(tuple, query(*tables).collect())) for query in queries] == small
+        found = dealing.look_up("product_id", lines, products)
+        assert found.count() == 54 and found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 42
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
 def test_suggestions_are_scored_where_the_buyers_products_are(spark, monkeypatch):
     lines, orders, products, _ = _store(spark)
     # made up for the test: product 4 is in each of buyer 1's orders with product 2
