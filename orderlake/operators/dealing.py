@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +19,27 @@ def partitions(rows: int, each: int | None = None) -> int:
     return max(1, -(-rows // (each or ROWS)))
 
 
-def deal(key: str, rows: DataFrame, *others: DataFrame) -> tuple[DataFrame, ...]:
-    """Deal tables out by a common key, over as many partitions as ``rows`` needs.
+@contextmanager
+def sized_shuffles(*tables: DataFrame) -> Iterator[None]:
+    """What runs inside shuffles into as many partitions as the rows of ``tables`` need.
+
+    For jobs of many steps.  Adaptive execution still joins small partitions, up to a size
+    that a task can sort within a few hundred MB.
+    """
+    conf = tables[0].sparkSession.conf
+    shuffle, size = "spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = {name: conf.get(name) for name in (shuffle, size)}
+    conf.set(shuffle, str(max(int(before[shuffle]), partitions(sum(table.count() for table in tables)))))
+    conf.set(size, "8m")
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            conf.set(name, value)
+
+
+def deal(key: str | list[str], rows: DataFrame, *others: DataFrame) -> tuple[DataFrame, ...]:
+    """Deal tables out by a common key, of one or more columns, over as many partitions as ``rows`` needs.
 
     Joins and groups that include the key then find their rows together, and a task's
     memory stays the same however long the tables are.  Tables that need no more
@@ -26,7 +48,8 @@ def deal(key: str, rows: DataFrame, *others: DataFrame) -> tuple[DataFrame, ...]
     n = partitions(rows.count())
     if n <= rows.sparkSession.sparkContext.defaultParallelism:
         return rows, *others
-    return tuple(df.repartition(n, key) for df in (rows, *others))
+    keys = [key] if isinstance(key, str) else key
+    return tuple(df.repartition(n, *keys) for df in (rows, *others))
 
 
 def look_up(key: str, rows: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -118,8 +118,8 @@ def user_sales(orders: DataFrame, users: DataFrame) -> DataFrame:
     """
     amount = F.col("total_amount")
     statuses = {"paid_orders": "Paid", "completed_orders": "Completed", "pending_orders": "Pending", "aborted_orders": ABORTED}
-    monthly = (order_calendar(orders.select("order_id", "user_id", "order_date", "delivery_date", "status", "total_amount"))
-               .groupBy("user_id", "order_month").agg(
+    calendar = order_calendar(orders.select("order_id", "user_id", "order_date", "delivery_date", "status", "total_amount"))
+    monthly = (deal(["user_id", "order_month"], calendar)[0].groupBy("user_id", "order_month").agg(
         F.count("order_id").alias("orders_cnt"),
         *[F.count(F.when(_status_is(status), 1)).alias(name) for name, status in statuses.items()],
         F.sum(amount).alias("total_order_amount"), F.count(amount).alias("amounts"),

@@ -5,12 +5,15 @@ into the stored tables (batch); the streaming replication applies the very same
 functions per micro-batch.  ``refresh_after_backlog`` then recomputes only the
 mart months the merge can change and overwrites just those month partitions.
 
-Touched months are found with semi joins against the (small) set of added keys:
+Touched months are found by looking up the (small) set of added keys:
 
 * user_sales: months of added orders, and months holding an order of an added user;
 * product_sales: months of added orders, of orders of added lines, and of lines
   whose product or whose product's category was added.
 
+Orders and lines are not moved to their buyer or product for this, as one of them can
+have a large share of the rows, and steps take more partitions the longer the tables are.
+
 Distinct counts do not add across batches, so each touched month is recomputed
 whole from the merged tables; other months are left as they are.
 """
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 
 from orderlake import schemas as S
 from orderlake.functions.dates import month_start
-from orderlake.operators import marts
+from orderlake.operators import dealing, marts
 from orderlake.operators import replication as R
 from orderlake.plans import refresh
 from orderlake.sources import store
@@ -71,8 +74,7 @@ def _months_of(orders: DataFrame) -> DataFrame:
 
 def user_sales_touched_months(m: MergedStore) -> DataFrame:
     """Mart months that the merge can change for user_sales."""
-    orders = m.orders.table
-    via_users = orders.join(m.users.added.select("user_id"), "user_id", "left_semi")
+    via_users = dealing.look_up("user_id", m.orders.table.select("user_id", "order_date"), m.users.added.select("user_id").distinct())
     return _months_of(m.orders.added).unionByName(_months_of(via_users)).distinct()
 
 
@@ -84,7 +86,7 @@ def product_sales_touched_months(m: MergedStore) -> DataFrame:
                                  "left_semi").select("product_id")
     touched_products = new_products.unionByName(via_category)
     touched_orders = (m.order_details.added.select("order_id")
-                      .unionByName(lines.join(touched_products, "product_id", "left_semi")
+                      .unionByName(dealing.look_up("product_id", lines.select("product_id", "order_id"), touched_products.distinct())
                                    .select("order_id")))
     via_lines = orders.join(touched_orders, "order_id", "left_semi")
     return _months_of(m.orders.added).unionByName(_months_of(via_lines)).distinct()
@@ -138,22 +140,23 @@ def apply_backlog(spark, store_dir: str, out_root: str, table: str) -> DataFrame
     specs = APPLIED_TOGETHER[table]
     wh = Warehouse(spark, out_root, {s.name: read[s.name](spark, store_dir) for s in specs})
     messages = store.backlog(spark, store_dir)
-    quarantined, held = [], []
-    parsed = R.parsed_topic(messages, specs[0].topic).persist()
-    for spec in specs:
-        c = R.classify(parsed, spec)
-        accepted = c.accepted.persist()
-        merged = R.merge_into(wh.table(spec), accepted, spec, prune=True)
-        store.keyed_writer(merged.added, spec.key).mode("append").parquet(wh.path(spec.name))
-        quarantined += [c.quarantine, merged.quarantine]
-        held.append(accepted)  # the quarantine still reads it
-    q = quarantined[0]
-    for part in quarantined[1:]:
-        q = q.unionByName(part)
-    append_quarantine(wh, "backlog", q)
-    for rows in held:
-        rows.unpersist()
-    parsed.unpersist()
+    with dealing.sized_shuffles(messages, *[wh.table(s) for s in specs]):
+        quarantined, held = [], []
+        parsed = R.parsed_topic(messages, specs[0].topic).persist()
+        for spec in specs:
+            c = R.classify(parsed, spec)
+            accepted = c.accepted.persist()
+            merged = R.merge_into(wh.table(spec), accepted, spec, prune=True)
+            store.keyed_writer(merged.added, spec.key).mode("append").parquet(wh.path(spec.name))
+            quarantined += [c.quarantine, merged.quarantine]
+            held.append(accepted)  # the quarantine still reads it
+        q = quarantined[0]
+        for part in quarantined[1:]:
+            q = q.unionByName(part)
+        append_quarantine(wh, "backlog", q)
+        for rows in held:
+            rows.unpersist()
+        parsed.unpersist()
     return wh.table(S.BY_NAME[table])
 
 
@@ -184,10 +187,11 @@ def refresh_after_backlog(spark, store_dir: str, out_root: str, marts_root: str,
     merged = MergedStore(*[R.Merged(wh.table(s), wh.delta(s), wh.quarantine("backlog")) for s in every])
     steps = {"user_sales": (user_sales_touched_months, user_sales_for_months),
              "product_sales": (product_sales_touched_months, product_sales_for_months)}
-    for name in names:
-        touched, recompute = steps[name]
-        folder, months = f"{marts_root}/{name}", touched(merged).checkpoint(eager=True)
-        rows = refresh.read_mart(spark, folder, name).count()
-        changed = refresh.update_months(recompute(merged, months), months, folder, name)
-        report.append((name, rows, refresh.read_mart(spark, folder, name).count(), changed))
+    with dealing.sized_shuffles(*[wh.table(s) for s in specs]):
+        for name in names:
+            touched, recompute = steps[name]
+            folder, months = f"{marts_root}/{name}", touched(merged).checkpoint(eager=True)
+            rows = refresh.read_mart(spark, folder, name).count()
+            changed = refresh.update_months(recompute(merged, months), months, folder, name)
+            report.append((name, rows, refresh.read_mart(spark, folder, name).count(), changed))
     return spark.createDataFrame(report, "target string, rows_before bigint, rows_after bigint, months_changed bigint")

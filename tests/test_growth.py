@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from orderlake.operators import categories, dealing, marts, models, recommend
-from orderlake.plans import capture
+from orderlake.operators.replication import Merged
+from orderlake.plans import backlog, capture
 from tests.test_plans import _plan
 
 
@@ -30,6 +31,40 @@ def test_order_joins_take_more_partitions_for_more_lines(spark, monkeypatch):
     assert sorted(map(tuple, marts.product_sales(*tables).collect())) == few
 
 
+def test_buyers_months_take_more_partitions_for_more_orders(spark, monkeypatch):
+    _, orders, _, _ = _store(spark)
+    users = spark.createDataFrame([(k, "Gold") for k in range(3)], "user_id long, loyalty_status string")
+    few = marts.user_sales(orders, users).collect()
+    monkeypatch.setattr(dealing, "ROWS", 2)
+    many = marts.user_sales(orders, users)
+    assert ", 20), REPARTITION_BY_NUM" in _plan(many) and many.collect() == few and few[0].orders_cnt == 30
+
+
+def test_merges_shuffle_into_more_partitions_for_longer_tables(spark, monkeypatch):
+    lines, orders, _, _ = _store(spark)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(dealing, "ROWS", 2)
+    with dealing.sized_shuffles(lines, orders):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_touched_months_are_found_where_orders_and_lines_are(spark):
+    lines, orders, products, tree = _store(spark)
+    users = spark.createDataFrame([(1, "Gold")], "user_id long, loyalty_status string")
+    merged = backlog.MergedStore(Merged(users, users, None), Merged(products, products.where("product_id = 2"), None),
+                                 *[Merged(t, t.where("false"), None) for t in (tree, orders, lines)])
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for touched, key in ((backlog.user_sales_touched_months, "user_id"), (backlog.product_sales_touched_months, "product_id")):
+            months = touched(merged)
+            assert [str(r.order_month)[:7] for r in months.collect()] == ["2026-01"]
+            assert f"SortMergeJoin [{key}" not in _plan(months)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
 def test_lines_of_one_product_do_not_land_on_one_task(spark, monkeypatch):
     """However large the catalogue is; lines without a product and products listed twice are joined as ever."""
     lines, orders, products, tree = _store(spark, 60)
