@@ -32,6 +32,8 @@ from orderlake.llm.texts import mix
 
 BLANK, NEWLINE, END = 0x2581, 0x0A, 0x110000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Hashes are found by the bits above these; a table of 2^16 places stays in a core's cache.
+_SHIFT = 48
 #: Characters of text that are searched at a time.
 _CHARS = 1 << 20
 
@@ -60,7 +62,7 @@ class Vocabulary:
         return cls(plain, np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]))
 
     def lookup(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each length: the first hash of each 20-bit prefix, the sorted hashes, ids and log-probabilities."""
+        """For each length: the first hash of each 16-bit prefix, the sorted hashes, ids and log-probabilities."""
         if not self.tables:
             ranks = {i: r for r, i in enumerate(sorted(self.pieces.values()))}
             total = np.log(np.sum(1 / np.arange(10, len(ranks) + 10)))
@@ -68,8 +70,8 @@ class Vocabulary:
                 own = [(p, i) for p, i in self.pieces.items() if len(p) == size]
                 hashes = rolled(np.array([[ord(c) for c in p] for p, _ in own], np.uint64).reshape(-1, size))
                 ids = np.array([i for _, i in own], np.int32)
-                order, near = np.argsort(hashes), np.full(1 << 20, -1, np.int32)
-                near[(hashes[order] >> np.uint64(44))[::-1]] = np.arange(len(order))[::-1]
+                order, near = np.argsort(hashes), np.full(1 << (64 - _SHIFT), -1, np.int32)
+                near[(hashes[order] >> np.uint64(_SHIFT))[::-1]] = np.arange(len(order))[::-1]
                 logp = -np.log(np.array([ranks[i] + 10 for i in ids], float)) - total
                 self.tables.append((near, np.append(hashes[order], np.uint64(2**64 - 1)), ids[order], logp[order]))
         return self.tables
@@ -110,27 +112,30 @@ class Lattice:
 
     def __init__(self, codes: np.ndarray, left: np.ndarray, vocabulary: Vocabulary):
         """``codes`` holds the words, each followed by END; ``left`` the characters left in its word."""
-        n, value, self.left = len(codes), np.zeros(len(codes), np.uint64), left
-        self.edges, found = np.zeros(n, np.int32), []
+        n, self.left, letters = len(codes), left, codes.astype(np.uint64)
+        # Places lie by the characters left, so that those with enough for a piece are the last ones.
+        order = np.argsort(left.astype(np.uint16) if left.max(initial=0) < 1 << 16 else left, kind="stable")
+        short = np.searchsorted(left[order], np.arange(len(vocabulary.lookup()) + 1) + 1)
+        value, self.edges, found = np.zeros(n, np.uint64), np.zeros(n, np.int32), []
         for size, (near, hashes, ids, logp) in enumerate(vocabulary.lookup(), 1):
-            value = _roll(value[:max(0, n - size + 1)], codes[size - 1:].astype(np.uint64))
-            slot = near[value >> np.uint64(44)]
-            at = np.flatnonzero((slot >= 0) & (left[:len(slot)] >= size))
-            slot = slot[at]
-            behind = np.flatnonzero(hashes[slot] < value[at])
+            places = order[short[size - 1]:]
+            value = _roll(value[len(value) - len(places):], letters[places + (size - 1)])
+            slot = near[value >> np.uint64(_SHIFT)]
+            at = np.flatnonzero(slot >= 0)
+            slot, wanted = slot[at], value[at]
+            behind = np.flatnonzero(hashes[slot] < wanted)
             while len(behind):
                 slot[behind] += 1
-                behind = behind[hashes[slot[behind]] < value[at[behind]]]
-            hit = hashes[slot] == value[at]
-            at, slot = at[hit], slot[hit]
+                behind = behind[hashes[slot[behind]] < wanted[behind]]
+            hit = hashes[slot] == wanted
+            at, slot = places[at[hit]], slot[hit]
             found.append((size, at, ids[slot], logp[slot]))
             self.edges[at] += 1
             if size == 1:  # a character without a piece is written as bytes
                 alone = np.flatnonzero((self.edges == 0) & (left > 0))
                 found.append((1, alone, np.full(len(alone), -1, np.int32), np.full(len(alone), -20.0)))
                 self.edges[alone] = 1
-        # Edges lie by place, places by the characters left, so that word ends come first.
-        order = np.argsort(left.astype(np.uint16) if left.max(initial=0) < 1 << 16 else left, kind="stable")
+        # Edges lie by place in the same order, so that word ends come first.
         counts = self.edges[order]
         self.first = np.zeros(n, np.int64)
         self.first[order] = np.cumsum(counts) - counts

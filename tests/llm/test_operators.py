@@ -292,6 +292,16 @@ def test_unknown_and_missing_ids_are_skipped(spark):
     assert [r.text for r in pieces.decode_ids(rows.coalesce(1), vocabulary).collect()] == ["ba a", "ba", "é", "", None, ""]
 
 
+def test_pieces_are_looked_up_only_where_a_word_is_long_enough(monkeypatch):
+    vocabulary = pieces.Vocabulary({"▁": 0, "a": 1, "▁a": 2, "aaaa": 3}, np.arange(100, 356))
+    vocabulary.lookup()
+    roll, hashed = pieces._roll, []
+    monkeypatch.setattr(pieces, "_roll", lambda value, code: hashed.append(len(value)) or roll(value, code))
+    codes, left, *_ = pieces._words(["a aaa"])  # words of two and four characters with their blanks
+    lattice = pieces.Lattice(codes, left, vocabulary)
+    assert hashed == [6, 4, 2, 1] and lattice.edges.sum() == 8
+
+
 def test_segmentations_are_drawn_by_their_probability():
     vocabulary = pieces.Vocabulary({"▁": 0, "a": 1, "b": 2, "▁a": 3, "ab": 4, "▁ab": 5, "ba": 6}, list(range(100, 356)))
     runs = [pieces.sample(["abab"], np.array([key]), 3, vocabulary)[0] for key in range(3000)]
