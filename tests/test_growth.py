@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from orderlake import session
 from orderlake.operators import categories, dealing, marts, models, recommend
 from orderlake.operators.replication import Merged
 from orderlake.plans import backlog, capture
@@ -49,6 +50,19 @@ def test_merges_shuffle_into_more_partitions_for_longer_tables(spark, monkeypatc
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
+def test_tasks_read_no_more_from_longer_tables(spark, tmp_path):
+    session.prepare(spark)
+    # Numbers that don't compress, 40 MB in one file.
+    spark.range(0, 5_000_000, 1, 1).select(F.xxhash64("id").alias("id")).write.option("parquet.block.size", 4 << 20).parquet(f"{tmp_path}/rows")
+    few = "spark.sql.files.minPartitionNum"  # as if the table was long for the number of cores
+    spark.conf.set(few, "1")
+    try:
+        per_task = spark.read.parquet(f"{tmp_path}/rows").groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+        assert per_task < 3_000_000
+    finally:
+        spark.conf.unset(few)
+
+
 def test_touched_months_are_found_where_orders_and_lines_are(spark):
     lines, orders, products, tree = _store(spark)
     users = spark.createDataFrame([(1, "Gold")], "user_id long, loyalty_status string")
