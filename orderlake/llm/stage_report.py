@@ -10,8 +10,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.mixing import word_count
-
 WORDS, TOKENS = "_report_words", "_report_tokens"
 
 
@@ -22,13 +20,16 @@ def _encoder(model: str):
     return sentencepiece.SentencePieceProcessor(model_file=model)
 
 
-def token_count(text: Column, model: str) -> Column:
-    """Tokens of each text by the SentencePiece file ``model``; 0 for a null or empty text."""
-    @F.pandas_udf("long")
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def sizes(text: Column, model: str) -> Column:
+    """``words, tokens`` of each text, by the SentencePiece file ``model``; 0 for a null or empty text."""
+    @F.pandas_udf("words long, tokens long")
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(model)
         for texts in batches:
-            yield pd.Series([len(encoder.encode(text)) if text else 0 for text in texts], dtype="int64")
+            texts = texts.fillna("")
+            # In bytes, white space is the six characters that part words, and no others.
+            yield pd.DataFrame({"words": [len(text.encode().split()) for text in texts],
+                                "tokens": [len(encoder.encode(text)) if text else 0 for text in texts]}, dtype="int64")
 
     return count(text)
 
@@ -39,7 +40,8 @@ def measured(documents: DataFrame, model: str | None = None, text: str = "text")
     ``model`` is a SentencePiece file, by default that of the folder TOKENIZER_DIR.
     """
     model = model or f"{os.environ.get('TOKENIZER_DIR', '')}/piece_bpe_32k.model"
-    return documents.withColumns({WORDS: word_count(F.col(text)).cast("long"), TOKENS: token_count(F.col(text), model)})
+    sized = documents.withColumn("_sizes", sizes(F.col(text), model))
+    return sized.withColumns({WORDS: F.col("_sizes.words"), TOKENS: F.col("_sizes.tokens")}).drop("_sizes")
 
 
 def by_stage(kept: list[tuple[str, DataFrame]], source: str = "source", language: str = "lang") -> DataFrame:

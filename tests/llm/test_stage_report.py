@@ -9,6 +9,7 @@ import sentencepiece
 
 import corpus_pipeline
 from orderlake.llm import stage_report
+from tests.test_plans import _plan
 
 ODD = [(None, None, None), (-1, "", "a"), (-1, " \t\n", "a"), (-2, "two  words", None), (-2, "two  words", None), (-3, "Ünïcode ☃ " * 30_000, "b")]
 
@@ -30,6 +31,14 @@ def test_report_counts_odd_rows(spark):
     assert {(r.source, r.lang): tuple(r)[4:] for r in found} == _counted([(s, "en", t) for _, t, s in ODD])
 
 
+def test_words_and_tokens_are_counted_in_one_pass(spark):
+    """Only the six ASCII white-space characters part words."""
+    texts = ["a\u00a0b\u2003c\x85d\x1ce", "a\tb\nc\x0bd\x0ce\rf g", "  ", None]
+    found = stage_report.measured(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert [r[stage_report.WORDS] for r in found.collect()] == [1, 7, 0, 0]
+    assert "split(" not in _plan(found) and _plan(found).count("+- ArrowEvalPython") == 1
+
+
 def test_pipeline_report(spark, sf001):
     """The input is counted whole; each filter keeps no more than it got, and some of every source."""
     found = corpus_pipeline.report(spark, sf001).collect()
